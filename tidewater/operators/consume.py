@@ -30,6 +30,7 @@ class OffsetLog:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.path = f"{self.folder}/_offsets"
+        self._last = None
 
     def entries(self) -> DataFrame:
         try:
@@ -38,12 +39,20 @@ class OffsetLog:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def last(self):
-        """The newest committed run as a Row, or None."""
-        return self.entries().orderBy(F.col("to_version").desc()).limit(1).first()
+        """The newest committed run as a Row, or None.
+
+        Read from storage once, then kept current by this object's commits
+        (one writer per consumer).
+        """
+        if self._last is None:
+            self._last = self.entries().orderBy(F.col("to_version").desc()).limit(1).first()
+        return self._last
 
     def commit(self, run_at, from_version, to_version, output, counts=(None, None, None)) -> None:
         row = [(run_at, from_version, to_version, output, *counts)]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        df = self.spark.createDataFrame(row, LOG_SCHEMA)
+        df.coalesce(1).write.mode("append").parquet(self.path)
+        self._last = df.first()
 
 
 class DimensionSync:

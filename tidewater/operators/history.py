@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.timestamps import ntz
+
 OPS = ("INSERT", "UPDATE", "DELETE")
 
 
@@ -87,7 +89,7 @@ def versions(
 
 def version_at(history: DataFrame, at, version: str = "version", committed: str = "committed_at"):
     """Greatest version committed at or before ``at``; None before the first."""
-    row = history.where(F.col(committed) <= F.lit(at)).agg(F.max(version)).first()
+    row = history.where(F.col(committed) <= ntz(at)).agg(F.max(version)).first()
     return row[0]
 
 

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timestamps import ntz
 from ..operators import consume as C
 from ..operators import dml
 from ..operators import history as H
@@ -179,7 +180,7 @@ def change_offset_staleness(spark: SparkSession, folder: str) -> DataFrame:
     }
     aggs = [F.max("committed_at").alias("now")]
     for name, at in consumers.items():
-        hit = F.col("committed_at") <= F.lit(at)
+        hit = F.col("committed_at") <= ntz(at)
         aggs += [F.max(F.when(hit, F.col("version"))).alias(f"{name}_v"), F.max(F.when(hit, F.col("committed_at"))).alias(f"{name}_t")]
     one = hist.agg(*aggs)
     oldest = F.least(*[F.col(f"{n}_t") for n in consumers])
