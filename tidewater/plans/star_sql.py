@@ -130,8 +130,13 @@ GROUP BY ALL
 """
 
 ORDERS_DEDUP_SQL = """
-SELECT order_id, order_date, product_id, quantity, shop_id, loaded_at, min(file_name) AS file_name
-FROM shop_orders
+WITH g AS (SELECT order_id, order_date, product_id, quantity, shop_id, loaded_at, min(file_name) AS file_name
+           FROM shop_orders GROUP BY ALL)
+SELECT * FROM g
 QUALIFY loaded_at = min(loaded_at) OVER (PARTITION BY order_id, order_date, product_id, quantity, shop_id)
-GROUP BY ALL
+"""
+
+SHOP_UNITS_DEDUP_SQL = """
+WITH d AS (SELECT DISTINCT order_id, order_date, product_id, quantity, shop_id FROM shop_orders)
+SELECT shop_id, sum(quantity) AS units, count(*) AS order_rows FROM d GROUP BY shop_id
 """
