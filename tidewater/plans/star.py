@@ -493,3 +493,13 @@ def shop_distinct_products_approx(spark: SparkSession, folder: str) -> DataFrame
     return orders.groupBy("shop_id").agg(
         F.approx_count_distinct("product_id", rsd=0.01).cast("double").alias("distinct_products")
     )
+
+
+def unload_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the raw order table to staged CSV files and read them back."""
+    from ..sources.unload import read_unloaded, unload_csv
+
+    orders = read_table(spark, folder, "shop_orders")
+    stage_folder = f"{run_folder(spark, 'unload')}/orders"
+    unload_csv(orders, stage_folder)
+    return read_unloaded(spark, stage_folder, orders.schema)

@@ -140,3 +140,5 @@ SHOP_UNITS_DEDUP_SQL = """
 WITH d AS (SELECT DISTINCT order_id, order_date, product_id, quantity, shop_id FROM shop_orders)
 SELECT shop_id, sum(quantity) AS units, count(*) AS order_rows FROM d GROUP BY shop_id
 """
+
+UNLOADED_ORDERS_SQL = "SELECT * FROM shop_orders"
