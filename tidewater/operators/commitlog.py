@@ -1,0 +1,76 @@
+"""A small append-only log of JSON records on the job's shared storage.
+
+Each record is one file named by its sequence number, written under a
+temporary name and renamed into place, so a record is either whole or
+absent. Creating a sequence number that already exists fails, which keeps
+two writers from committing the same step. These are metadata writes of a
+few bytes made from the driver through Hadoop's FileSystem API, the same
+way Spark keeps its own streaming offset logs; no Spark job runs for them.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import uuid
+
+from pyspark.sql import SparkSession
+
+_TS = "%Y-%m-%dT%H:%M:%S.%f"
+
+
+def _encode(value):
+    if isinstance(value, dt.datetime):
+        return {"$ts": value.strftime(_TS)}
+    return value
+
+
+def _decode(value):
+    if isinstance(value, dict) and "$ts" in value:
+        return dt.datetime.strptime(value["$ts"], _TS)
+    return value
+
+
+class CommitLog:
+    def __init__(self, spark: SparkSession, folder: str):
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._io = jvm.org.apache.commons.io.IOUtils
+        self.dir = self._path(folder.rstrip("/"))
+        self.fs = self.dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _sequence(self) -> list[int]:
+        if not self.fs.exists(self.dir):
+            return []
+        names = [s.getPath().getName() for s in self.fs.listStatus(self.dir)]
+        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+
+    def records(self) -> list[dict]:
+        return [self._read(n) for n in self._sequence()]
+
+    def latest(self) -> dict | None:
+        seq = self._sequence()
+        return self._read(seq[-1]) if seq else None
+
+    def _read(self, n: int) -> dict:
+        stream = self.fs.open(self._path(self.dir, f"{n:020d}.json"))
+        try:
+            text = self._io.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return {k: _decode(v) for k, v in json.loads(text).items()}
+
+    def append(self, record: dict) -> int:
+        seq = self._sequence()
+        n = seq[-1] + 1 if seq else 0
+        final = self._path(self.dir, f"{n:020d}.json")
+        tmp = self._path(self.dir, f".{n:020d}.{uuid.uuid4().hex}.tmp")
+        out = self.fs.create(tmp, False)
+        try:
+            out.write(bytearray(json.dumps({k: _encode(v) for k, v in record.items()}).encode("utf-8")))
+        finally:
+            out.close()
+        if not self.fs.rename(tmp, final):
+            self.fs.delete(tmp, False)
+            raise RuntimeError(f"commit {n} already exists in {self.dir}")
+        return n

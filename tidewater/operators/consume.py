@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from . import history as H
+from .commitlog import CommitLog
 from .merge import merge_changes
 
 LOG_SCHEMA = "run_at timestamp_ntz, from_version bigint, to_version bigint, output string, inserts bigint, updates bigint, deletes bigint"
@@ -29,14 +29,14 @@ class OffsetLog:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.path = f"{self.folder}/_offsets"
+        self.log = CommitLog(spark, f"{self.folder}/_offsets")
         self._last = None
 
     def entries(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        """Committed runs as a DataFrame (one row per run: metadata only)."""
+        names = [f.split()[0] for f in LOG_SCHEMA.split(", ")]
+        rows = [tuple(r.get(n) for n in names) for r in self.log.records()]
+        return self.spark.createDataFrame(rows, LOG_SCHEMA)
 
     def last(self):
         """The newest committed run as a Row, or None.
@@ -45,14 +45,15 @@ class OffsetLog:
         (one writer per consumer).
         """
         if self._last is None:
-            self._last = self.entries().orderBy(F.col("to_version").desc()).limit(1).first()
+            rec = self.log.latest()
+            self._last = None if rec is None else Row(**rec)
         return self._last
 
     def commit(self, run_at, from_version, to_version, output, counts=(None, None, None)) -> None:
-        row = [(run_at, from_version, to_version, output, *counts)]
-        df = self.spark.createDataFrame(row, LOG_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(self.path)
-        self._last = df.first()
+        names = [f.split()[0] for f in LOG_SCHEMA.split(", ")]
+        record = dict(zip(names, (run_at, from_version, to_version, output, *counts)))
+        self.log.append(record)
+        self._last = Row(**record)
 
 
 class DimensionSync:

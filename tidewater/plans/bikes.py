@@ -75,15 +75,15 @@ def _month_starts(first: dt.datetime, last: dt.datetime) -> list[dt.datetime]:
 def bike_dim_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Type 1 bike dimension: seeded at version 1, then merged run by run.
 
-    Runs fall at each month start; a last run takes the dimension to the
-    latest version, so nothing is left pending. The result equals the table
+    Runs fall at every other month start; a last run takes the dimension
+    to the latest version, so nothing is left pending. The result equals the table
     at the latest version whatever the run boundaries are.
     """
     hist = history(spark, folder).persist()
     sync = C.DimensionSync(spark, run_folder(spark, "bike_dim_sync"), KEY, PAYLOAD)
     sync.seed(hist, 1)
     span = hist.agg(F.min("committed_at"), F.max("committed_at")).first()
-    C.run_schedule(hist, _month_starts(span[0], span[1]), lambda at, v: sync.run(hist, v, at))
+    C.run_schedule(hist, _month_starts(span[0], span[1])[1::2], lambda at, v: sync.run(hist, v, at))
     sync.run(hist, H.latest_version(hist))
     hist.unpersist()
     return sync.table()

@@ -94,19 +94,29 @@ class AppendOnlyRefresh:
         raw.where(F.col("loaded_at") < ntz(SEED_END)).select(*self.feed.columns).write.mode("overwrite").parquet(out)
         self.log.commit(SEED_END, None, 0, out)
 
-    def run(self, raw: DataFrame, until: dt.datetime) -> bool:
+    def run(self, raw: DataFrame, until: dt.datetime | None = None) -> bool:
+        """Apply the rows loaded since the last run (and before ``until``).
+
+        One aggregation tells whether anything is pending and how far the
+        pending rows reach; with nothing pending the run writes nothing.
+        """
         last = self.log.last()
         if last is None:
             raise RuntimeError("target is not seeded")
         since = last["run_at"]
-        pending = raw.where((F.col("loaded_at") >= ntz(since)) & (F.col("loaded_at") < ntz(until)))
-        if pending.isEmpty():
+        cond = F.col("loaded_at") >= ntz(since)
+        if until is not None:
+            cond = cond & (F.col("loaded_at") < ntz(until))
+        pending = raw.where(cond)
+        n, top = pending.agg(F.count(F.lit(1)), F.max("loaded_at")).first()
+        if n == 0:
             return False
+        reach = until or top + dt.timedelta(microseconds=1)
         batch = earliest_batch_rows(pending, self.feed.key, batch_slot(F.col("loaded_at"), self.feed.minutes))
         current = self.spark.read.parquet(last["output"])
-        out = f"{self.folder}/target/{until:%Y%m%dT%H%M%S}"
+        out = f"{self.folder}/target/{reach:%Y%m%dT%H%M%S%f}"
         insert_new_keys(current, batch.select(*self.feed.columns), self.feed.key).write.mode("overwrite").parquet(out)
-        self.log.commit(until, None, last["to_version"] + 1, out)
+        self.log.commit(reach, None, last["to_version"] + 1, out)
         return True
 
     def table(self) -> DataFrame:
@@ -122,10 +132,7 @@ def refreshed(spark: SparkSession, folder: str, feed: Feed, runs: Sequence[dt.da
     raw = read_table(spark, folder, feed.raw)
     job = AppendOnlyRefresh(spark, run_folder(spark, feed.task), feed)
     job.seed(raw)
-    if runs is None:
-        top = raw.agg(F.max("loaded_at")).first()[0]
-        runs = [] if top is None else [top + dt.timedelta(microseconds=1)]
-    for until in runs:
+    for until in runs or [None]:
         job.run(raw, until)
     return job.table()
 

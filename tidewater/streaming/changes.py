@@ -23,12 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
-
 from ..functions.timestamps import ntz
-
-COMMIT_SCHEMA = "batch_id bigint, state string, pending string, applied_version bigint"
-
+from ..operators.commitlog import CommitLog
 
 class ChangeApplyStream:
     def __init__(
@@ -42,18 +38,15 @@ class ChangeApplyStream:
     ):
         self.spark, self.out, self.key, self.payload = spark, out.rstrip("/"), key, list(payload)
         self.lateness, self.change_id = lateness, change_id
-        self.commits = f"{self.out}/_commits"
+        self.commits = CommitLog(spark, f"{self.out}/_commits")
 
     # -- committed state ---------------------------------------------------
 
     def _last(self, before: int | None = None):
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits)
-        except AnalysisException:
-            return None
+        records = self.commits.records()
         if before is not None:
-            log = log.where(F.col("batch_id") < before)
-        return log.orderBy(F.col("batch_id").desc()).limit(1).first()
+            records = [r for r in records if r["batch_id"] < before]
+        return records[-1] if records else None
 
     def _state(self, last, like: DataFrame) -> DataFrame:
         if last is None:
@@ -100,9 +93,7 @@ class ChangeApplyStream:
         state.write.mode("overwrite").parquet(state_path)
         left_path = f"{self.out}/pending/batch={batch_id}"
         pending.where(F.col("version") > frontier).write.mode("overwrite").parquet(left_path)
-        self.spark.createDataFrame([(batch_id, state_path, left_path, frontier)], COMMIT_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.commits)
+        self.commits.append({"batch_id": batch_id, "state": state_path, "pending": left_path, "applied_version": frontier})
 
     def run(self, source: DataFrame, checkpoint: str) -> StreamingQuery:
         """Consume ``source`` (a streaming change log) until caught up."""
