@@ -111,15 +111,27 @@ def numbered_lines(scan: DataFrame, root: str) -> DataFrame:
     )
 
 
+LINES_SCHEMA = "file_path string, line_no bigint, line string, uri string"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (one metadata call from the driver)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_lines(spark: SparkSession, root: str, files: DataFrame | None = None, prefix: str | None = None) -> DataFrame:
     """Numbered lines of the stage's files (all, under ``prefix``, or the
-    listed ``files``)."""
+    listed ``files``); empty when there are none."""
     if files is not None:
         uris = [r["uri"] for r in files.select("uri").collect()]
         if not uris:
-            return spark.createDataFrame([], "file_path string, line_no bigint, line string, uri string")
+            return spark.createDataFrame([], LINES_SCHEMA)
         return numbered_lines(text_scan(spark, uris), root)
     path = root.rstrip("/") + ("/" + prefix.strip("/") if prefix else "")
+    if not exists(spark, path):
+        return spark.createDataFrame([], LINES_SCHEMA)
     return numbered_lines(text_scan(spark, path), root)
 
 
