@@ -28,3 +28,18 @@ def micros_since(origin: dt.datetime, ts: Column) -> Column:
 def plus_micros(origin: dt.datetime, micros: Column) -> Column:
     """``origin`` plus a number of microseconds, as ``timestamp_ntz``."""
     return F.timestamp_add("MICROSECOND", micros, ntz(origin))
+
+
+def minutes_since(origin: dt.datetime, ts: Column) -> Column:
+    """Whole minutes from ``origin`` to ``ts`` (seconds dropped).
+
+    Computed from the calendar date, hour and minute, so it is exact and
+    needs no time zone.
+    """
+    day = F.date_diff(F.to_date(ts), F.lit(origin.date()))
+    return day.cast("bigint") * 1440 + F.hour(ts) * 60 + F.minute(ts) - (origin.hour * 60 + origin.minute)
+
+
+def plus_minutes(origin: dt.datetime, minutes: Column) -> Column:
+    """``origin`` plus whole minutes, as ``timestamp_ntz``."""
+    return ntz(origin) + F.make_dt_interval(mins=minutes.cast("int"))

@@ -20,7 +20,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.timestamps import micros_since, ntz, plus_micros
+from ..functions.timestamps import minutes_since, ntz, plus_minutes
 from ..operators.keys import assign_sequence, extend_keys
 from ..operators.merge import insert_new_keys
 from ..session import read_table, run_folder, write_table
@@ -45,8 +45,7 @@ ORDERS = Feed("fct_orders", "shop_orders", "order_id", ["order_id", "order_date"
 def batch_slot(loaded_at: Column, minutes: int) -> Column:
     """Batch of a raw row: -1 for the seed, else its slot of ``minutes``
     counted from the slot origin."""
-    width = minutes * 60_000_000
-    slot = F.floor(micros_since(SLOT_ORIGIN, loaded_at) / F.lit(width))
+    slot = F.floor(minutes_since(SLOT_ORIGIN, loaded_at) / F.lit(minutes))
     return F.when(loaded_at < ntz(SEED_END), F.lit(-1)).otherwise(slot).cast("bigint")
 
 
@@ -54,9 +53,8 @@ def run_tick(loaded_at: Column, minutes: int) -> Column:
     """The scheduled tick that consumes a row loaded after the seed: the
     first whole multiple of the interval after the schedule start that lies
     after the row."""
-    width = minutes * 60_000_000
-    k = F.floor(micros_since(SEED_END, loaded_at) / F.lit(width)) + 1
-    return plus_micros(SEED_END, k * F.lit(width))
+    k = F.floor(minutes_since(SEED_END, loaded_at) / F.lit(minutes)) + 1
+    return plus_minutes(SEED_END, k * F.lit(minutes))
 
 
 def earliest_batch_rows(rows: DataFrame, key: str, slot: Column) -> DataFrame:
@@ -64,11 +62,14 @@ def earliest_batch_rows(rows: DataFrame, key: str, slot: Column) -> DataFrame:
 
     The per-key minimum is a partial aggregation; joining it back lets
     adaptive execution split a hot key's partition instead of sending the
-    key's rows to one task.
+    key's rows to one task. The minimum table has one row per key and grows
+    with the data, so the join is a sort-merge join, never a broadcast.
     """
     tagged = rows.withColumn("_slot", slot)
     first = tagged.groupBy(key).agg(F.min("_slot").alias("_first"))
-    return tagged.join(first, key).where(F.col("_slot") == F.col("_first")).drop("_first")
+    # "<=" the minimum means "==" here; unlike "==" it does not become a
+    # second join key, so both sides stay partitioned by the key alone.
+    return tagged.join(first.hint("merge"), key).where(F.col("_slot") <= F.col("_first")).drop("_first")
 
 
 class AppendOnlyRefresh:
@@ -193,20 +194,29 @@ def revenue_by_shop(facts: DataFrame, shops: DataFrame, products: DataFrame) ->
     )
 
 
+def current_target(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """The refreshed target after every pending row is consumed, in closed
+    form: per key, every raw row of its earliest batch (the seed counts as
+    one batch). Equal to seeding and then running every refresh, without
+    writing the intermediate versions."""
+    raw = read_table(spark, folder, feed.raw)
+    return earliest_batch_rows(raw, feed.key, batch_slot(F.col("loaded_at"), feed.minutes)).select(*feed.columns)
+
+
 def mart_units_by_shop(spark: SparkSession, folder: str) -> DataFrame:
     """Units sold per shop from the refreshed fact and shop tables."""
     out = run_folder(spark, "mart_units_by_shop")
-    facts = fct_orders_refresh(spark, folder)
-    shops = dim_shops_refresh(spark, folder)
+    facts = current_target(spark, folder, ORDERS)
+    shops = write_table(current_target(spark, folder, SHOPS), f"{out}/dim_shops")
     return write_table(units_by_shop(facts, shops), f"{out}/mart")
 
 
 def mart_revenue_by_shop(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per shop from the refreshed fact and both dimensions."""
     out = run_folder(spark, "mart_revenue_by_shop")
-    facts = fct_orders_refresh(spark, folder)
-    shops = dim_shops_refresh(spark, folder)
-    products = dim_products_refresh(spark, folder)
+    facts = current_target(spark, folder, ORDERS)
+    shops = write_table(current_target(spark, folder, SHOPS), f"{out}/dim_shops")
+    products = write_table(current_target(spark, folder, PRODUCTS), f"{out}/dim_products")
     mart = write_table(revenue_by_shop(facts, shops, products), f"{out}/mart")
     return mart.orderBy(F.col("revenue").desc_nulls_last())
 
@@ -305,9 +315,15 @@ def orders_then_marts_chain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_rows(raw: DataFrame, key: str, at: str = "loaded_at") -> DataFrame:
-    """Per key, the distinct rows with its greatest ``at``."""
+    """Per key, the distinct rows with its greatest ``at``.
+
+    The per-key maximum (one row per key, growing with the data) is joined
+    back by sort-merge join, which adaptive execution can split for a hot
+    key; the distinct reuses the join's partitioning by key.
+    """
     top = raw.groupBy(key).agg(F.max(at).alias("_top"))
-    return raw.join(top, key).where(F.col(at) == F.col("_top")).drop("_top").distinct()
+    # ">=" the maximum means "==", without becoming a second join key.
+    return raw.join(top.hint("merge"), key).where(F.col(at) >= F.col("_top")).drop("_top").distinct()
 
 
 def dim_products_current(spark: SparkSession, folder: str) -> DataFrame:
