@@ -29,3 +29,15 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, duck, job, sql):
     assert_same(job(spark, data_dir()), duck, sql)
+
+
+def test_consume_runs_match_net_changes(spark, duck):
+    runs = bikes.bike_changes_consume(spark, data_dir()).orderBy("run_at").collect()
+    assert runs, "no run applied changes"
+    assert runs[0]["from_version"] == 1
+    for prev, cur in zip(runs, runs[1:]):
+        assert cur["from_version"] == prev["to_version"]
+        assert cur["run_at"] > prev["run_at"]
+    for r in runs:
+        want = dict(duck.execute(S.classify_between_sql(r["from_version"], r["to_version"])).fetchall())
+        assert (r["inserts"], r["updates"], r["deletes"]) == (want["insert"], want["update"], want["delete"])

@@ -81,3 +81,7 @@ def test_bound_params_reject_bad_text(spark):
 def test_dynamic_column_rejects_unknown(spark):
     with pytest.raises(ValueError):
         star.products_dynamic_column(spark, data_dir(), column="price; drop table x")
+
+
+def test_chain_matches_sql(spark, duck):
+    assert_same(star.orders_then_marts_chain(spark, data_dir()), duck, S.CHAIN_FACT_SIZES_SQL)

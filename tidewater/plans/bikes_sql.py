@@ -22,10 +22,10 @@ _DIFFERS = " OR ".join(
 )
 
 
-def _net(offset: str) -> str:
+def _net(offset: str, end: str = "SELECT max(version) FROM h") -> str:
     return f"""
 WITH {_HISTORY},
-p AS (SELECT ({offset}) AS a, (SELECT max(version) FROM h) AS b),
+p AS (SELECT ({offset}) AS a, ({end}) AS b),
 sa AS (SELECT * FROM {_latest('version <= (SELECT a FROM p)')} WHERE op <> 'DELETE'),
 sb AS (SELECT * FROM {_latest('version <= (SELECT b FROM p)')} WHERE op <> 'DELETE')
 SELECT b.bike_id, {', '.join('b.' + c for c in _PAYLOAD.split(', '))}, 'INSERT' AS action, false AS is_update
@@ -67,6 +67,11 @@ GROUP BY k.change_kind
 
 CLASSIFY_CHANGES_SQL = _classify(NET_CHANGES_SQL)
 
+
+def classify_between_sql(from_version: int, to_version: int) -> str:
+    """Net change counts between two given versions."""
+    return _classify(_net(f"SELECT {int(from_version)}", f"SELECT {int(to_version)}"))
+
 MULTI_CONSUMER_CHANGES_SQL = f"""
 SELECT 'early' AS consumer, * FROM ({_classify(_net("SELECT max(version) FROM h WHERE committed_at <= TIMESTAMP '2025-02-01 00:00:00'"))})
 UNION ALL
@@ -146,13 +151,21 @@ FROM t, n
 
 PRICE_INTERVALS_SQL = """
 WITH h AS (SELECT DISTINCT * FROM bike_changes),
-m AS (SELECT bike_id, version, price, op <> 'DELETE' AS present,
-             coalesce(lag(op <> 'DELETE') OVER w, false) AS prev_present,
-             lag(price) OVER w AS prev_price
-      FROM h WINDOW w AS (PARTITION BY bike_id ORDER BY version)),
-e AS (SELECT * FROM m WHERE present <> prev_present OR (present AND price IS DISTINCT FROM prev_price))
+v AS (SELECT DISTINCT version AS ver FROM h),
+k AS (SELECT DISTINCT bike_id FROM h),
+s AS (  -- every bike at every version: present or not, and its price
+  SELECT k.bike_id, v.ver,
+         (SELECT x.op <> 'DELETE' FROM h x WHERE x.bike_id = k.bike_id AND x.version <= v.ver
+          ORDER BY x.version DESC LIMIT 1) AS present,
+         (SELECT x.price FROM h x WHERE x.bike_id = k.bike_id AND x.version <= v.ver
+          ORDER BY x.version DESC LIMIT 1) AS price
+  FROM k, v),
+g AS (SELECT *, coalesce(present, false) AS here,
+             coalesce(lag(coalesce(present, false)) OVER w, false) AS was_here,
+             lag(price) OVER w AS was_price
+      FROM s WINDOW w AS (PARTITION BY bike_id ORDER BY ver)),
+e AS (SELECT * FROM g WHERE here <> was_here OR (here AND price IS DISTINCT FROM was_price))
 SELECT bike_id, valid_from, valid_to, price FROM (
-  SELECT bike_id, version AS valid_from,
-         lead(version) OVER (PARTITION BY bike_id ORDER BY version) AS valid_to, price, present
-  FROM e) WHERE present
+  SELECT bike_id, ver AS valid_from, lead(ver) OVER (PARTITION BY bike_id ORDER BY ver) AS valid_to, price, here FROM e)
+WHERE here
 """

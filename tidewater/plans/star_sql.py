@@ -142,3 +142,27 @@ SELECT shop_id, sum(quantity) AS units, count(*) AS order_rows FROM d GROUP BY s
 """
 
 UNLOADED_ORDERS_SQL = "SELECT * FROM shop_orders"
+
+_TICK3 = (
+    "TIMESTAMP '2025-01-02 00:00:00' + to_microseconds(CAST((floor(epoch_us(loaded_at - TIMESTAMP '2025-01-02 00:00:00') "
+    "/ (3 * 60000000)) + 1) * 3 * 60000000 AS BIGINT))"
+)
+
+CHAIN_FACT_SIZES_SQL = f"""
+WITH kept AS (
+  SELECT quantity, CASE WHEN loaded_at < TIMESTAMP '2025-01-02 00:00:00' THEN NULL ELSE {_TICK3} END AS tick FROM (
+    SELECT *, CASE WHEN loaded_at < TIMESTAMP '2025-01-02 00:00:00' THEN -1
+                   ELSE floor(epoch_us(loaded_at - TIMESTAMP '2025-01-01 00:00:00') / 180000000) END AS slot
+    FROM shop_orders)
+  QUALIFY slot = min(slot) OVER (PARTITION BY order_id)),
+runs AS ({_runs("shop_orders", "fct_orders", 3)}),
+seed AS (SELECT count(*) AS n, sum(quantity) AS u FROM kept WHERE tick IS NULL),
+added AS (SELECT tick AS run_at, count(*) AS n, sum(quantity) AS u FROM kept WHERE tick IS NOT NULL GROUP BY 1),
+cum AS (SELECT r.run_at, sum(coalesce(a.n, 0)) OVER w AS n, sum(a.u) OVER w AS u
+        FROM runs r LEFT JOIN added a USING (run_at)
+        WINDOW w AS (ORDER BY r.run_at ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT cum.run_at, CAST(cum.n + seed.n AS BIGINT) AS fact_rows,
+       CAST(CASE WHEN cum.u IS NULL AND seed.u IS NULL THEN NULL ELSE coalesce(cum.u, 0) + coalesce(seed.u, 0) END
+            AS DECIMAL(38,0)) AS total_units
+FROM cum, seed
+"""
