@@ -100,7 +100,8 @@ class DimensionSync:
             return False
         # The net changes are stored once, then counted and merged from the files.
         staged = f"{self.folder}/changes/version={to_version}"
-        H.net_changes(history, start, to_version, self.key, self.payload).write.mode("overwrite").parquet(staged)
+        touched = H.changed_since(history, start, to_version, self.key)
+        H.net_changes(touched, start, to_version, self.key, self.payload).write.mode("overwrite").parquet(staged)
         changes = self.spark.read.parquet(staged)
         counts = (None, None, None)
         if count:

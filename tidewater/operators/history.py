@@ -137,6 +137,20 @@ def _same(payload: Sequence[str], a: str, b: str) -> Column:
     return cond
 
 
+def changed_since(history: DataFrame, from_version, to_version, key: str, version: str = "version") -> DataFrame:
+    """Rows of the keys changed in (from_version, to_version], up to
+    to_version.
+
+    A consumer that runs often sees few changed keys: the semi-join keeps
+    only those keys' rows, so the shuffle that follows carries them instead
+    of the whole history, and adaptive execution broadcasts the key set
+    when it is small.
+    """
+    window = (F.col(version) > F.lit(from_version)) & (F.col(version) <= F.lit(to_version))
+    keys = history.where(window).select(key).distinct()
+    return history.where(F.col(version) <= F.lit(to_version)).join(keys, key, "left_semi")
+
+
 def net_changes(
     history: DataFrame,
     from_version,

@@ -79,13 +79,13 @@ def bike_dim_sync(spark: SparkSession, folder: str) -> DataFrame:
     to the latest version, so nothing is left pending. The result equals the table
     at the latest version whatever the run boundaries are.
     """
-    hist = history(spark, folder).persist()
-    sync = C.DimensionSync(spark, run_folder(spark, "bike_dim_sync"), KEY, PAYLOAD)
+    out = run_folder(spark, "bike_dim_sync")
+    hist = write_table(history(spark, folder), f"{out}/history")
+    sync = C.DimensionSync(spark, out, KEY, PAYLOAD)
     sync.seed(hist, 1)
     span = hist.agg(F.min("committed_at"), F.max("committed_at")).first()
     C.run_schedule(hist, _month_starts(span[0], span[1])[1::2], lambda at, v: sync.run(hist, v, at))
     sync.run(hist, H.latest_version(hist))
-    hist.unpersist()
     return sync.table()
 
 
@@ -99,12 +99,12 @@ def weekly_runs(first: dt.datetime, until: dt.datetime) -> list[dt.datetime]:
 
 def bike_changes_consume(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly consumer runs: what each applied run merged into the dimension."""
-    hist = history(spark, folder).persist()
-    sync = C.DimensionSync(spark, run_folder(spark, "bike_changes_consume"), KEY, PAYLOAD)
+    out = run_folder(spark, "bike_changes_consume")
+    hist = write_table(history(spark, folder), f"{out}/history")
+    sync = C.DimensionSync(spark, out, KEY, PAYLOAD)
     sync.seed(hist, 1)
     runs = weekly_runs(dt.datetime(2025, 1, 8), dt.datetime(2025, 7, 6))
     C.run_schedule(hist, runs, lambda at, v: sync.run(hist, v, at, count=True))
-    hist.unpersist()
     return sync.log.entries().where(F.col("from_version").isNotNull()).select(
         "run_at", "from_version", "to_version", "inserts", "updates", "deletes"
     )
