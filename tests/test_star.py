@@ -5,7 +5,7 @@ import pytest
 from tidewater.plans import star
 from tidewater.plans import star_sql as S
 
-from .conftest import assert_same, data_dir
+from .conftest import assert_same, data_dir, rows_of
 
 CASES = [
     (star.dim_products_refresh, S.DIM_PRODUCTS_REFRESHED_SQL),
@@ -85,3 +85,15 @@ def test_dynamic_column_rejects_unknown(spark):
 
 def test_chain_matches_sql(spark, duck):
     assert_same(star.orders_then_marts_chain(spark, data_dir()), duck, S.CHAIN_FACT_SIZES_SQL)
+
+
+@pytest.mark.parametrize(
+    "job", [star.star_refresh_runs, star.load_audit_append, star.fct_orders_refresh, star.orders_then_marts_chain]
+)
+def test_results_do_not_depend_on_session_time_zone(spark, job):
+    utc = rows_of(job(spark, data_dir()))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert rows_of(job(spark, data_dir())) == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

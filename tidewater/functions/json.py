@@ -6,7 +6,7 @@ keys, empty text, text cut short and trailing text after the value are
 invalid. Spark's JSON reader stops after the first value, so the check parses
 the document inside a two-element array whose second element is a marker: a
 document with trailing text cannot leave the marker intact in position 1.
-The one parse yields both the verdict and the value.
+The one parse yields both the validity and the value.
 """
 
 from __future__ import annotations

@@ -3,7 +3,7 @@
 Raw tables hold timestamps without zone. A Python ``datetime`` given to
 ``lit`` would become a zoned timestamp read in the session's zone, so
 literals are built as ``timestamp_ntz`` from their text, and slot arithmetic
-counts microseconds between zone-less timestamps.
+counts whole minutes from calendar dates, hours and minutes.
 """
 
 from __future__ import annotations
@@ -16,20 +16,15 @@ from pyspark.sql import functions as F
 
 def ntz(value: dt.datetime | dt.date | str) -> Column:
     """A ``timestamp_ntz`` literal."""
-    text = value if isinstance(value, str) else value.isoformat(sep=" ")
+    if isinstance(value, dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = value.isoformat() + " 00:00:00"
+    else:
+        text = value
     return F.lit(text).cast("timestamp_ntz")
 
 
-def micros_since(origin: dt.datetime, ts: Column) -> Column:
-    """Whole microseconds from ``origin`` to ``ts``."""
-    return F.timestamp_diff("MICROSECOND", ntz(origin), ts)
-
-
-def plus_micros(origin: dt.datetime, micros: Column) -> Column:
-    """``origin`` plus a number of microseconds, as ``timestamp_ntz``."""
-    return F.timestamp_add("MICROSECOND", micros, ntz(origin))
-
-
 def minutes_since(origin: dt.datetime, ts: Column) -> Column:
     """Whole minutes from ``origin`` to ``ts`` (seconds dropped).
 

@@ -364,7 +364,10 @@ def load_audit_append(spark: SparkSession, folder: str) -> DataFrame:
     )
     loaded = (
         read_table(spark, folder, "shop_orders")
-        .select((F.date_trunc("hour", "loaded_at") + F.expr("INTERVAL 1 HOUR")).cast("timestamp_ntz").alias("run_at"))
+        .select(
+            # The firing that counts a row: its hour's end, from date and hour (no time zone).
+            (F.to_date("loaded_at").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("loaded_at") + 1)).alias("run_at")
+        )
         .groupBy("run_at")
         .agg(F.count(F.lit(1)).alias("rows_loaded"))
     )
