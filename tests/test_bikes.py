@@ -23,6 +23,7 @@ CASES = [
     (bikes.bike_clone_before_statement, S.CLONE_BEFORE_STATEMENT_SQL),
     (bikes.bike_update_where, S.UPDATE_WHERE_SQL),
     (bikes.bike_delete_where, S.DELETE_WHERE_SQL),
+    (bikes.change_capture_lag, S.CAPTURE_LAG_SQL),
 ]
 
 

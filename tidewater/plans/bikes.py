@@ -232,3 +232,20 @@ def bike_delete_where(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "bike_delete_where")
     dml.as_version(deleted, latest + 1, "DELETE", KEY, PAYLOAD).write.mode("append").parquet(f"{out}/history_changes")
     return kept
+
+
+def change_capture_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each version's changes reached the change log.
+
+    A consumer that applies whole versions must wait for a version's last
+    change; this reports, per version, its distinct changes, how many were
+    captured more than an hour after the commit, and the largest delay in
+    seconds. One partial aggregation per version.
+    """
+    hist = history(spark, folder)
+    lag = F.timestamp_diff("SECOND", F.col("committed_at"), F.col("captured_at"))
+    return hist.groupBy("version").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count_if(F.col("captured_at") > F.col("committed_at") + F.expr("INTERVAL 1 HOUR")).cast("bigint").alias("captured_late"),
+        F.max(lag).cast("bigint").alias("max_lag_seconds"),
+    )

@@ -169,3 +169,11 @@ SELECT bike_id, valid_from, valid_to, price FROM (
   SELECT bike_id, ver AS valid_from, lead(ver) OVER (PARTITION BY bike_id ORDER BY ver) AS valid_to, price, here FROM e)
 WHERE here
 """
+
+CAPTURE_LAG_SQL = f"""
+WITH {_HISTORY}
+SELECT version, count(*) AS changes,
+       count(*) FILTER (WHERE captured_at > committed_at + INTERVAL 1 HOUR) AS captured_late,
+       max(CAST(trunc(epoch(captured_at - committed_at)) AS BIGINT)) AS max_lag_seconds
+FROM h GROUP BY version
+"""

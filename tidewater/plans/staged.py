@@ -226,3 +226,15 @@ def ingest_status(files: DataFrame, ledger: DataFrame) -> DataFrame:
         F.count_if(~loaded).cast("bigint").alias("files_pending"),
         F.max(F.when(loaded, F.col("modified"))).alias("last_loaded_at"),
     )
+
+
+def order_rejects_by_column(spark: SparkSession, root: str) -> DataFrame:
+    """Validation errors of the staged order files, per column and kind.
+
+    A dry run over every order file; width errors have no column. Shows
+    which source fields break loads most often, and in how many files.
+    """
+    errors = validate_orders_errors(spark, root)
+    return errors.groupBy("column_name", "error_kind").agg(
+        F.count(F.lit(1)).alias("errors"), F.countDistinct("file_path").alias("files")
+    )
