@@ -64,19 +64,11 @@ def bike_changes_classify(spark: SparkSession, folder: str) -> DataFrame:
     return H.classify_changes(bike_changes_net(spark, folder))
 
 
-def _month_starts(first: dt.datetime, last: dt.datetime) -> list[dt.datetime]:
-    out, cur = [], dt.datetime(first.year, first.month, 1)
-    while cur <= last:
-        cur = dt.datetime(cur.year + cur.month // 12, cur.month % 12 + 1, 1)
-        out.append(cur)
-    return out
-
-
 def bike_dim_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Type 1 bike dimension: seeded at version 1, then merged run by run.
 
-    Runs fall at every other month start; a last run takes the dimension
-    to the latest version, so nothing is left pending. The result equals the table
+    One run falls midway through the commit span; a last run takes the
+    dimension to the latest version, so nothing is left pending. The result equals the table
     at the latest version whatever the run boundaries are.
     """
     out = run_folder(spark, "bike_dim_sync")
@@ -84,7 +76,7 @@ def bike_dim_sync(spark: SparkSession, folder: str) -> DataFrame:
     sync = C.DimensionSync(spark, out, KEY, PAYLOAD)
     sync.seed(hist, 1)
     span = hist.agg(F.min("committed_at"), F.max("committed_at")).first()
-    C.run_schedule(hist, _month_starts(span[0], span[1])[1::2], lambda at, v: sync.run(hist, v, at))
+    C.run_schedule(hist, [span[0] + (span[1] - span[0]) / 2], lambda at, v: sync.run(hist, v, at))
     sync.run(hist, H.latest_version(hist))
     return sync.table()
 
