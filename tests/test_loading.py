@@ -121,3 +121,15 @@ def test_inventory_lists_sizes_and_lines(spark, tmp_path):
     inv = {r["file_path"]: r for r in stage.inventory(spark, str(root)).collect()}
     assert inv["a/x.csv"]["lines"] == 3 and inv["a/x.csv"]["size"] == 6
     assert inv["a/y.csv.gz"]["lines"] == 1 and inv["a/y.csv.gz"]["folder"] == "a"
+
+
+def test_other_separator_and_header_lines(spark, tmp_path):
+    root = tmp_path / "stage"
+    (root / "p").mkdir(parents=True)
+    # Made-up rows: two header lines, a pipe separator, a quoted pipe.
+    (root / "p" / "a.txt").write_text('title\nid|name\n1|"a|b"\n2|c\n')
+    out = load(
+        spark, str(root), csv.fields_for([("id", "bigint"), ("name", "string")]),
+        prefix="p/", sep="|", skip_header=2, width=2, scratch=str(tmp_path / "s"),
+    )
+    assert sorted((r["file_row_number"], r["id"], r["name"]) for r in out.accepted.collect()) == [(1, 1, "a|b"), (2, 2, "c")]

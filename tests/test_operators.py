@@ -206,3 +206,12 @@ def test_sequence_is_consecutive_and_ordered(spark):
     keyed = assign_sequence(df, "k", start=5, increment=2, order_by=["v"]).collect()
     by_v = sorted(keyed, key=lambda r: r["v"])
     assert [r["k"] for r in by_v] == list(range(5, 5 + 2 * 1000, 2))
+
+
+def test_record_as_one_variant(spark):
+    df = spark.createDataFrame([(1, "a", None)], "id bigint, name string, note string")
+    row = df.select(J.record().alias("v")).select(
+        J.number(F.col("v"), "$.id", "bigint").alias("id"), J.text(F.col("v"), "$.name").alias("name"), F.to_json("v").alias("j")
+    ).first()
+    assert (row.id, row.name) == (1, "a")
+    assert row.j.startswith('{"id":1,"name":"a"')

@@ -120,3 +120,10 @@ def boolean(value: Column, path: str) -> Column:
 def canonical(value: Column) -> Column:
     """Compact JSON text with object keys sorted; strings quoted and escaped."""
     return F.to_json(value)
+
+
+def record(*columns: str) -> Column:
+    """The named columns (all, when none are named) as one variant object,
+    such as a Parquet record queried as a single value."""
+    cols = [F.col(f"`{c}`") for c in columns] if columns else [F.col("*")]
+    return F.to_variant_object(F.struct(*cols))

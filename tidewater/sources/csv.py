@@ -1,6 +1,6 @@
 """Delimited text: splitting lines into fields and typing them.
 
-Fields are separated by commas; a double quote may enclose a field (commas
+Fields are separated by commas (or another one-character separator); a double quote may enclose a field (commas
 inside it, doubled quotes escaping a quote) and is removed; empty fields are
 NULL, and a blank line is one empty field. Splitting is one regular
 expression per line evaluated in the JVM, and it also yields the field
@@ -9,6 +9,7 @@ count, which Spark's own CSV reader does not report.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,15 +18,19 @@ from pyspark.sql import functions as F
 
 from ..functions.convert import converter
 
-# One field after its leading comma: a quoted field that ends at a comma or
-# at the end of the line, or any run of characters other than a comma.
-_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+def _field_pattern(sep: str) -> str:
+    # One field after its leading separator: a quoted field that ends at a
+    # separator or at the end of the line, or any run of other characters.
+    s = re.escape(sep)
+    return rf'{s}("(?:[^"]|"")*"(?={s}|$)|[^{s}]*)'
 
 
-def raw_fields(line: Column) -> Column:
+def raw_fields(line: Column, sep: str = ",") -> Column:
     """The line's fields as written (quotes kept); always at least one."""
+    if len(sep) != 1:
+        raise ValueError("the field separator must be one character")
     clean = F.regexp_replace(line, r"\r$", "")
-    return F.regexp_extract_all(F.concat(F.lit(","), clean), F.lit(_FIELD), F.lit(1))
+    return F.regexp_extract_all(F.concat(F.lit(sep), clean), F.lit(_field_pattern(sep)), F.lit(1))
 
 
 def unquote(field: Column) -> Column:
@@ -35,9 +40,9 @@ def unquote(field: Column) -> Column:
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
 
-def fields(line: Column) -> Column:
+def fields(line: Column, sep: str = ",") -> Column:
     """Field texts of a line: quotes removed, empty fields NULL."""
-    return F.transform(raw_fields(line), unquote)
+    return F.transform(raw_fields(line, sep), unquote)
 
 
 @dataclass(frozen=True)

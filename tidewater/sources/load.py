@@ -69,13 +69,15 @@ class LoadOutcome:
         return self.report.where(F.col("status") == "LOADED").join(self.files.select("file_path", "uri"), "file_path")
 
 
-def parse_lines(lines: DataFrame, columns: Sequence[csv.Field], width: int | None, skip_header: int = 1) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, columns: Sequence[csv.Field], width: int | None, skip_header: int = 1, sep: str = ","
+) -> DataFrame:
     """Rows after the header lines with record text, fields, types and errors."""
     rows = lines.where(F.col("line_no") > skip_header).select(
         "file_path",
         (F.col("line_no") - skip_header).alias("file_row_number"),
         F.regexp_replace("line", r"\r$", "").alias("record"),
-        csv.fields(F.col("line")).alias("fields"),
+        csv.fields(F.col("line"), sep).alias("fields"),
     )
     return csv.typed_rows(rows, columns, width)
 
@@ -119,6 +121,7 @@ def load(
     pattern: str | None = None,
     width: int | None = None,
     skip_header: int = 1,
+    sep: str = ",",
     policy: str = "continue",
     distinct: bool = False,
     target: str | None = None,
@@ -141,7 +144,7 @@ def load(
     files = spark.read.parquet(f"{scratch}/files")
 
     lines = stage.read_lines(spark, root, files=files)
-    parsed = parse_lines(lines, columns, width, skip_header)
+    parsed = parse_lines(lines, columns, width, skip_header, sep)
     if distinct:
         n = max(c.position for c in columns)
         # Records equal in their first n field texts (NULL equal to NULL) are one record.
