@@ -215,3 +215,24 @@ def test_record_as_one_variant(spark):
     ).first()
     assert (row.id, row.name) == (1, "a")
     assert row.j.startswith('{"id":1,"name":"a"')
+
+
+def test_counts_per_range_equal_net_changes_per_range(spark, hist):
+    bounds = [1, 2, 3, 5]
+    got = {r["segment"]: (r["inserts"], r["updates"], r["deletes"]) for r in H.net_change_counts(hist, bounds, "bike_id", PAYLOAD).collect()}
+    for k, (a, b) in enumerate(zip(bounds, bounds[1:]), start=1):
+        kinds = {r[0]: r[1] for r in H.classify_changes(H.net_changes(hist, a, b, "bike_id", PAYLOAD)).collect()}
+        assert got.get(k, (0, 0, 0)) == (kinds["insert"], kinds["update"], kinds["delete"])
+
+
+def test_catch_up_is_replay_safe(spark, hist, tmp_path):
+    from tidewater.operators import consume as C
+
+    sync = C.DimensionSync(spark, str(tmp_path / "dim"), "bike_id", PAYLOAD)
+    sync.seed(hist, 1)
+    runs = [(dt.datetime(2025, 1, k), v) for k, v in [(1, 1), (2, 3), (3, 3), (4, 5)]]
+    assert C.catch_up(sync, hist, runs)
+    assert not C.catch_up(C.DimensionSync(spark, str(tmp_path / "dim"), "bike_id", PAYLOAD), hist, runs)
+    records = sorted((r["from_version"], r["to_version"]) for r in C.run_records(sync).collect())
+    assert records == [(1, 3), (3, 5)]
+    assert rows_of(sync.table()) == rows_of(H.snapshot(hist, 5, "bike_id", PAYLOAD))

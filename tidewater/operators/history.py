@@ -217,6 +217,44 @@ def append_only_changes(
     )
 
 
+def net_change_counts(
+    history: DataFrame,
+    boundaries: Sequence[int],
+    key: str,
+    payload: Sequence[str],
+    version: str = "version",
+    op: str = "op",
+) -> DataFrame:
+    """Net change counts of consecutive version ranges, in one pass.
+
+    ``boundaries`` b0 < b1 < ... < bn define ranges (b0, b1], (b1, b2], ...;
+    the result has one row per range k = 1..n that changed anything:
+    ``segment``, ``inserts``, ``updates``, ``deletes``, counted as
+    ``classify_changes`` counts the net changes of that range. Each key's
+    last state per range comes from a partial aggregation, and the state
+    before a range is the previous range's state of the same key (a window
+    over a key's few ranges), so every range is classified without reading
+    the history once per range.
+    """
+    bounds = [int(b) for b in boundaries]
+    v = F.col(version)
+    seg = F.lit(0)
+    for k, b in enumerate(bounds[:-1], start=1):
+        seg = F.when(v > F.lit(b), F.lit(k)).otherwise(seg)
+    rows = history.where(v <= F.lit(bounds[-1])).withColumn("_seg", seg)
+    state = F.struct(F.col(op).alias("op"), *[F.col(c) for c in payload])
+    last = rows.groupBy(key, "_seg").agg(F.max_by(state, v).alias("_b"))
+    prev = last.withColumn("_a", F.lag("_b").over(Window.partitionBy(key).orderBy("_seg"))).where(F.col("_seg") > 0)
+    a_in = F.col("_a").isNotNull() & (F.col("_a.op") != "DELETE")
+    b_in = F.col("_b.op") != "DELETE"
+    differ = a_in & b_in & ~_same(payload, "_a", "_b")
+    return prev.groupBy(F.col("_seg").alias("segment")).agg(
+        F.count_if(~a_in & b_in).cast("bigint").alias("inserts"),
+        F.count_if(differ).cast("bigint").alias("updates"),
+        F.count_if(a_in & ~b_in).cast("bigint").alias("deletes"),
+    )
+
+
 def classify_changes(net: DataFrame) -> DataFrame:
     """Count net changes by kind; three rows, zeros included.
 

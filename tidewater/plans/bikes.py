@@ -90,16 +90,19 @@ def weekly_runs(first: dt.datetime, until: dt.datetime) -> list[dt.datetime]:
 
 
 def bike_changes_consume(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly consumer runs: what each applied run merged into the dimension."""
+    """Weekly consumer runs: what each applied run merged into the dimension.
+
+    The weekly schedule is caught up in one pass: each run's net change
+    counts come from one aggregation over the history, the dimension is
+    merged once, and each run's record is committed with the offset.
+    """
     out = run_folder(spark, "bike_changes_consume")
     hist = write_table(history(spark, folder), f"{out}/history")
     sync = C.DimensionSync(spark, out, KEY, PAYLOAD)
     sync.seed(hist, 1)
     runs = weekly_runs(dt.datetime(2025, 1, 8), dt.datetime(2025, 7, 6))
-    C.run_schedule(hist, runs, lambda at, v: sync.run(hist, v, at, count=True))
-    return sync.log.entries().where(F.col("from_version").isNotNull()).select(
-        "run_at", "from_version", "to_version", "inserts", "updates", "deletes"
-    )
+    C.catch_up(sync, hist, C.newest_versions(hist, runs))
+    return C.run_records(sync)
 
 
 def bike_changes_multi_consumer(spark: SparkSession, folder: str) -> DataFrame:
