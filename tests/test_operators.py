@@ -236,3 +236,12 @@ def test_catch_up_is_replay_safe(spark, hist, tmp_path):
     records = sorted((r["from_version"], r["to_version"]) for r in C.run_records(sync).collect())
     assert records == [(1, 3), (3, 5)]
     assert rows_of(sync.table()) == rows_of(H.snapshot(hist, 5, "bike_id", PAYLOAD))
+
+
+def test_broadcast_only_when_measured_small(spark):
+    from tidewater.operators.joins import fits_broadcast, row_bytes
+
+    df = spark.range(1000).selectExpr("id", "cast(id as string) as s", "cast(id as decimal(38,0)) as d")
+    assert row_bytes(df) == 8 + 20 + 16
+    assert fits_broadcast(df, max_bytes=1000 * 44)
+    assert not fits_broadcast(df, max_bytes=1000 * 44 - 1)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import minutes_since, ntz, plus_minutes
+from ..operators.joins import maybe_broadcast
 from ..operators.keys import assign_sequence, extend_keys
 from ..operators.merge import insert_new_keys
 from ..session import read_table, run_folder, write_table
@@ -155,16 +156,11 @@ def fct_orders_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 # Marts ------------------------------------------------------------------------
 
-# Largest dimension, in rows, that is broadcast to the fact side; larger
-# dimensions are joined by shuffle (with adaptive skew splitting).
-BROADCAST_ROWS = 2_000_000
-
-
 def join_dimension(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Inner join of facts to a stored dimension, broadcasting it only when
-    its row count is below ``BROADCAST_ROWS``."""
-    small = dim.count() <= BROADCAST_ROWS
-    return facts.join(F.broadcast(dim) if small else dim, key)
+    """Inner join of facts to a stored dimension, broadcasting the dimension
+    only when its measured size fits; larger dimensions are joined by
+    shuffle (with adaptive skew splitting)."""
+    return facts.join(maybe_broadcast(dim), key)
 
 
 def units_by_shop(facts: DataFrame, shops: DataFrame) -> DataFrame:

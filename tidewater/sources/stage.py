@@ -16,10 +16,7 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Most splits whose line-offset table is broadcast to the line rows; beyond
-# it the offsets are joined by shuffle.
-BROADCAST_SPLITS = 500_000
-
+from ..operators.joins import maybe_broadcast
 
 def _root_path(root: str) -> str:
     parsed = urlparse(root)
@@ -93,7 +90,7 @@ def numbered_lines(scan: DataFrame, root: str) -> DataFrame:
     its split is its row id minus the split's first row id. Splits of one
     file are then offset by the line counts of the file's earlier splits.
     The offset table has one row per split, not per line; it is broadcast
-    when it is small enough and shuffled otherwise.
+    when its measured size fits and joined by shuffle otherwise.
     """
     ided = scan.withColumn("_id", F.monotonically_increasing_id())
     splits = ided.groupBy("uri", "block_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
@@ -101,8 +98,7 @@ def numbered_lines(scan: DataFrame, root: str) -> DataFrame:
     offsets = splits.select(
         "uri", "block_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    small = offsets.count() <= BROADCAST_SPLITS
-    joined = ided.join(F.broadcast(offsets) if small else offsets, ["uri", "block_start"])
+    joined = ided.join(maybe_broadcast(offsets), ["uri", "block_start"])
     return joined.select(
         relative_path(F.col("uri"), root).alias("file_path"),
         (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
