@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import ntz
+from .joins import maybe_broadcast
 
 OPS = ("INSERT", "UPDATE", "DELETE")
 
@@ -59,18 +60,25 @@ def check_change_log(
         F.when((F.col("_n_stmt") != 1) | (F.col("_n_commit") != 1), F.lit("version has several statements or commit times"))
         .when(F.col("_first_commit") < F.max("_last_commit").over(running), F.lit("commit time falls as version rises")),
     ).select(version, "_version_violation")
-    per_key = Window.partitionBy(key, version)
+    # Keys changed more than once in a version: a partial aggregation, so a
+    # hot key is counted map-side; the (normally empty) result is joined back.
+    repeated = (
+        changes.groupBy(key, version).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(
+            key, version, F.lit("several changes of one key in one version").alias("_key_violation")
+        )
+    )
     checked = (
         changes.join(per_version, version, "left")
+        .join(maybe_broadcast(repeated), [key, version], "left")
         .withColumn(
             "violation",
             F.coalesce(
                 F.when(~F.col(op).isin(*OPS) | F.col(op).isNull(), F.lit("unknown op")),
-                F.when(F.count(F.lit(1)).over(per_key) > 1, F.lit("several changes of one key in one version")),
+                F.col("_key_violation"),
                 F.col("_version_violation"),
             ),
         )
-        .drop("_version_violation")
+        .drop("_version_violation", "_key_violation")
     )
     clean = checked.where(F.col("violation").isNull()).select(*log.columns)
     quarantine = checked.where(F.col("violation").isNotNull()).select(*log.columns, "violation")
