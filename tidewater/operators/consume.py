@@ -1,8 +1,8 @@
 """Change-feed consumers with a durable offset.
 
 A consumer owns a folder. Each applied run writes its output first (a new
-folder named for the version it reaches), then appends one row to the
-consumer's offset log naming that version and output. The log row is the
+folder named for the version it reaches), then appends one record to the
+consumer's offset log naming that version and output. The record is the
 commit: a run that dies before it leaves the old offset and output in force,
 and a replayed run finds the offset already past its versions and does
 nothing. Outputs are never overwritten in place, so a run never reads the
@@ -90,7 +90,7 @@ class DimensionSync:
             raise RuntimeError("dimension is not seeded")
         return self.spark.read.parquet(last["output"])
 
-    def run(self, history: DataFrame, to_version, run_at=None, count: bool = False) -> bool:
+    def run(self, history: DataFrame, to_version, run_at=None) -> bool:
         """Apply changes up to ``to_version``; False when nothing is pending."""
         last = self.log.last()
         if last is None:
@@ -98,19 +98,15 @@ class DimensionSync:
         start = last["to_version"]
         if to_version is None or to_version <= start:
             return False
-        # The net changes are stored once, then counted and merged from the files.
+        # The net changes are stored once and merged from the files.
         staged = f"{self.folder}/changes/version={to_version}"
         touched = H.changed_since(history, start, to_version, self.key)
         H.net_changes(touched, start, to_version, self.key, self.payload).write.mode("overwrite").parquet(staged)
         changes = self.spark.read.parquet(staged)
-        counts = (None, None, None)
-        if count:
-            kinds = {r["change_kind"]: r["bikes"] for r in H.classify_changes(changes).collect()}
-            counts = (kinds["insert"], kinds["update"], kinds["delete"])
         current = self.spark.read.parquet(last["output"])
         out = self._out(to_version)
         merge_changes(current, changes, self.key, self.payload).write.mode("overwrite").parquet(out)
-        self.log.commit(run_at, start, to_version, out, counts)
+        self.log.commit(run_at, start, to_version, out)
         return True
 
 
