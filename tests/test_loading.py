@@ -133,3 +133,20 @@ def test_other_separator_and_header_lines(spark, tmp_path):
         prefix="p/", sep="|", skip_header=2, width=2, scratch=str(tmp_path / "s"),
     )
     assert sorted((r["file_row_number"], r["id"], r["name"]) for r in out.accepted.collect()) == [(1, 1, "a|b"), (2, 2, "c")]
+
+
+def test_validate_first_rows_returns_them_when_clean(spark, tmp_path):
+    from tidewater.plans import staged
+
+    root = tmp_path / "stage"
+    (root / "orders").mkdir(parents=True)
+    # Made-up order files: the first ten rows (by file, then row) are clean.
+    good = "\n".join(f"{i},2025-03-0{1 + i % 9},{i},{i % 4},101" for i in range(1, 9))
+    (root / "orders" / "a.csv").write_text("OrderId,OrderDate,ProductId,Quantity,ShopId\n" + good + "\n")
+    (root / "orders" / "b.csv").write_text("OrderId,OrderDate,ProductId,Quantity,ShopId\n9,2025-03-01,9,1,102\n10,2025-03-02,1,1,103\nbad\n")
+    rows = staged.validate_orders_rows(spark, str(root)).collect()
+    assert [(r["file_path"], r["file_row_number"]) for r in rows] == [("orders/a.csv", i) for i in range(1, 9)] + [
+        ("orders/b.csv", 1), ("orders/b.csv", 2)
+    ]
+    with pytest.raises(ValueError):
+        staged.validate_orders_rows(spark, str(root), n=11)

@@ -61,3 +61,35 @@ def test_range_counts_equal_classified_net_changes(spark, case):
     for k, (lo, hi) in enumerate(zip(bounds, bounds[1:]), start=1):
         kinds = {r[0]: r[1] for r in H.classify_changes(H.net_changes(hist, lo, hi, "bike_id", PAYLOAD)).collect()}
         assert got.get(k, (0, 0, 0)) == (kinds["insert"], kinds["update"], kinds["delete"])
+
+
+FIELD_TEXT = st.sampled_from(["1", " 2 ", "2.5", "x", "", '"3"', '"a,b"', "1e2", "2025-02-30", "2025-01-31"])
+
+
+@st.composite
+def csv_lines(draw):
+    """Made-up CSV lines of 0 to 5 fields drawn from good and bad texts."""
+    lines = []
+    for _ in range(draw(st.integers(min_value=1, max_value=12))):
+        n = draw(st.integers(min_value=0, max_value=5))
+        lines.append(",".join(draw(FIELD_TEXT) for _ in range(n)))
+    return lines
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=csv_lines(), strict=st.booleans())
+def test_accepted_and_rejected_rows_partition_the_parsed_rows(spark, tmp_path_factory, lines, strict):
+    from tidewater.sources import csv
+    from tidewater.sources.load import load
+
+    root = tmp_path_factory.mktemp("stage")
+    (root / "f").mkdir()
+    (root / "f" / "x.csv").write_text("header\n" + "\n".join(lines) + "\n")
+    fields = csv.fields_for([("a", "bigint"), ("b", "decimal(38,0)"), ("c", "date")])
+    out = load(spark, str(root), fields, prefix="f/", width=3 if strict else None, scratch=str(root / "_s"), policy="validate")
+    accepted = {r["file_row_number"] for r in out.accepted.collect()}
+    rejected = {r["file_row_number"] for r in out.rejects.collect()}
+    assert not accepted & rejected
+    assert accepted | rejected == set(range(1, len(lines) + 1))
+    report = out.report.first()
+    assert report.rows_parsed == len(lines) and report.errors_seen == len(rejected)
