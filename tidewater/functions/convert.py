@@ -34,6 +34,7 @@ def to_boolean(text: Column, true_tokens=("true",), false_tokens=("false",)) ->
 
 
 def to_text(text: Column) -> Column:
+    """Text kept exactly as it is."""
     return text
 
 

@@ -32,6 +32,8 @@ def _decode(value):
 
 
 class CommitLog:
+    """Numbered JSON records in one folder; see the module notes."""
+
     def __init__(self, spark: SparkSession, folder: str):
         jvm = spark.sparkContext._jvm
         self._path = jvm.org.apache.hadoop.fs.Path
@@ -46,9 +48,11 @@ class CommitLog:
         return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
 
     def records(self) -> list[dict]:
+        """Every record, oldest first."""
         return [self._read(n) for n in self._sequence()]
 
     def latest(self) -> dict | None:
+        """The newest record, or None."""
         seq = self._sequence()
         return self._read(seq[-1]) if seq else None
 
@@ -61,6 +65,7 @@ class CommitLog:
         return {k: _decode(v) for k, v in json.loads(text).items()}
 
     def append(self, record: dict) -> int:
+        """Write ``record`` as the next record; returns its number."""
         seq = self._sequence()
         n = seq[-1] + 1 if seq else 0
         final = self._path(self.dir, f"{n:020d}.json")

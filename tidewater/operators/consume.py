@@ -50,6 +50,7 @@ class OffsetLog:
         return self._last
 
     def commit(self, run_at, from_version, to_version, output, counts=(None, None, None)) -> None:
+        """Record a committed run (written after its output)."""
         names = [f.split()[0] for f in LOG_SCHEMA.split(", ")]
         record = dict(zip(names, (run_at, from_version, to_version, output, *counts)))
         self.log.append(record)
@@ -74,6 +75,7 @@ class DimensionSync:
         return f"{self.folder}/dim/version={version}"
 
     def seed(self, history: DataFrame, version, run_at=None) -> None:
+        """Write the table at ``version`` as the first output, unless seeded."""
         if self.log.last() is not None:
             return
         out = self._out(version)
@@ -81,10 +83,12 @@ class DimensionSync:
         self.log.commit(run_at, None, version, out)
 
     def offset(self):
+        """The committed version, or None before seeding."""
         last = self.log.last()
         return None if last is None else last["to_version"]
 
     def table(self) -> DataFrame:
+        """The dimension as of the committed offset."""
         last = self.log.last()
         if last is None:
             raise RuntimeError("dimension is not seeded")

@@ -102,6 +102,7 @@ def version_at(history: DataFrame, at, version: str = "version", committed: str
 
 
 def latest_version(history: DataFrame, version: str = "version"):
+    """Greatest version in the history."""
     return history.agg(F.max(version)).first()[0]
 
 

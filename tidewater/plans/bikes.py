@@ -82,6 +82,7 @@ def bike_dim_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_runs(first: dt.datetime, until: dt.datetime) -> list[dt.datetime]:
+    """Run times one week apart from ``first`` up to ``until``."""
     out, cur = [], first
     while cur <= until:
         out.append(cur)

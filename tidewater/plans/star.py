@@ -90,6 +90,7 @@ class AppendOnlyRefresh:
         self.log = OffsetLog(spark, self.folder)
 
     def seed(self, raw: DataFrame) -> None:
+        """Write the rows loaded before the seed end as the first target."""
         if self.log.last() is not None:
             return
         out = f"{self.folder}/target/seed"
@@ -122,6 +123,7 @@ class AppendOnlyRefresh:
         return True
 
     def table(self) -> DataFrame:
+        """The target as of the last committed run."""
         return self.spark.read.parquet(self.log.last()["output"])
 
 

@@ -34,6 +34,7 @@ def raw_fields(line: Column, sep: str = ",") -> Column:
 
 
 def unquote(field: Column) -> Column:
+    """A field without its enclosing quotes (doubled quotes undone); empty is NULL."""
     quoted = field.rlike(r'^"[\s\S]*"$') & (F.length(field) >= 2)
     body = field.substr(F.lit(2), F.length(field) - 2)
     value = F.when(quoted, F.regexp_replace(body, '""', '"')).otherwise(field)
@@ -55,6 +56,7 @@ class Field:
 
 
 def fields_for(names_types: Sequence[tuple[str, str]], positions: Sequence[int] | None = None) -> list[Field]:
+    """Fields from (name, type) pairs, at positions 1.. or the given ones."""
     pos = list(positions) if positions is not None else list(range(1, len(names_types) + 1))
     return [Field(n, t, p) for (n, t), p in zip(names_types, pos)]
 

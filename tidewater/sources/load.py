@@ -44,12 +44,14 @@ class Ledger:
         self.spark, self.path = spark, path
 
     def entries(self) -> DataFrame:
+        """Every ledger row."""
         try:
             return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
         except AnalysisException:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
     def record(self, report: DataFrame, files: DataFrame, load_id: str) -> None:
+        """Append one ledger row per reported file."""
         rows = report.join(files.select("file_path", "size", "modified"), "file_path").select(
             "file_path", "size", "modified", *REPORT_COLUMNS[1:], F.lit(load_id).alias("load_id")
         )
@@ -58,6 +60,8 @@ class Ledger:
 
 @dataclass
 class LoadOutcome:
+    """What a load read, accepted, rejected and reported."""
+
     files: DataFrame
     rows: DataFrame
     accepted: DataFrame

@@ -29,6 +29,7 @@ def relative_path(uri: Column, root: str) -> Column:
 
 
 def folder_of(path: Column) -> Column:
+    """The text before the first slash of a stage-relative path."""
     return F.substring_index(path, "/", 1)
 
 
@@ -76,6 +77,7 @@ def text_scan(spark: SparkSession, paths: str | Sequence[str], whole_text: bool
 
 
 def scan_columns(df: DataFrame) -> DataFrame:
+    """A text scan's line with its file URI and split start."""
     return df.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("uri"),

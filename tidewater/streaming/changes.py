@@ -27,6 +27,8 @@ from ..functions.timestamps import ntz
 from ..operators.commitlog import CommitLog
 
 class ChangeApplyStream:
+    """A streaming change log kept applied to a type 1 dimension."""
+
     def __init__(
         self,
         spark: SparkSession,

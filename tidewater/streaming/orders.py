@@ -57,6 +57,7 @@ class OrderDedupStream:
         delta.write.mode("overwrite").parquet(f"{self.out}/units_delta/batch={batch_id}")
 
     def run(self, source: DataFrame, checkpoint: str, within: str | None = None) -> StreamingQuery:
+        """Consume ``source`` until caught up; state lives in ``checkpoint``."""
         return (
             first_arrivals(source, within=within)
             .writeStream.outputMode("update")
@@ -67,6 +68,7 @@ class OrderDedupStream:
         )
 
     def orders(self) -> DataFrame:
+        """Every first arrival emitted so far."""
         return self.spark.read.parquet(f"{self.out}/orders").select(*BUSINESS, "loaded_at", "file_name")
 
     def units(self) -> DataFrame:
