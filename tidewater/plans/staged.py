@@ -238,3 +238,41 @@ def order_rejects_by_column(spark: SparkSession, root: str) -> DataFrame:
     return errors.groupBy("column_name", "error_kind").agg(
         F.count(F.lit(1)).alias("errors"), F.countDistinct("file_path").alias("files")
     )
+
+
+def file_fingerprints(lines: DataFrame) -> DataFrame:
+    """Per file: line count and a content fingerprint of its numbered lines.
+
+    The fingerprint is two sums of 64-bit hashes of (line number, line) with
+    different seeds. Sums combine map-side, so a file's lines are never
+    gathered in one place, and two files with the same lines in the same
+    order get the same fingerprint.
+    """
+    h1 = F.xxhash64(F.col("line_no"), F.col("line"))
+    h2 = F.xxhash64(F.col("line"), F.col("line_no"), F.lit("second seed"))
+    return lines.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(h1.cast("decimal(38,0)")).alias("_f1"),
+        F.sum(h2.cast("decimal(38,0)")).alias("_f2"),
+    )
+
+
+def staged_file_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Staged files whose lines repeat an earlier file's lines exactly.
+
+    A copy sent under a new name would load its rows a second time. Files
+    are compared by content fingerprint; among files with equal content the
+    earliest (by modification time, then path) is the original, and every
+    later one is listed with ``copy_of`` naming it.
+    """
+    prints = file_fingerprints(stage.read_lines(spark, root))
+    files = stage.list_files(spark, root).select("file_path", "modified")
+    tagged = prints.join(files, "file_path")
+    first = tagged.groupBy("lines", "_f1", "_f2").agg(
+        F.min(F.struct("modified", "file_path")).alias("_orig"), F.count(F.lit(1)).alias("_n")
+    ).where(F.col("_n") > 1)
+    return (
+        tagged.join(first, ["lines", "_f1", "_f2"])
+        .where(F.col("file_path") != F.col("_orig.file_path"))
+        .select("file_path", F.col("_orig.file_path").alias("copy_of"), F.col("lines").cast("bigint").alias("lines"))
+    )
