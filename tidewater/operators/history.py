@@ -264,6 +264,52 @@ def net_change_counts(
     )
 
 
+def net_change_counts_by_offset(
+    history: DataFrame,
+    offsets: dict[str, int],
+    to_version,
+    key: str,
+    payload: Sequence[str],
+    version: str = "version",
+    op: str = "op",
+) -> DataFrame:
+    """Net change counts from several consumers' offsets to one version.
+
+    One aggregation per key yields the state at ``to_version`` and the state
+    at every offset, so each consumer's inserts, updates and deletes (as
+    ``classify_changes`` counts them) come from a single pass over the
+    history. Rows: ``consumer``, ``change_kind``, ``bikes``.
+    """
+    v = F.col(version)
+    state = F.struct(F.col(op).alias("op"), *[F.col(c) for c in payload])
+    names = list(offsets)
+    aggs = [F.max_by(state, v).alias("_b")]
+    for i, name in enumerate(names):
+        before = v <= F.lit(offsets[name])
+        aggs.append(F.max_by(F.when(before, state), F.when(before, v)).alias(f"_a{i}"))
+    per_key = history.where(v <= F.lit(to_version)).groupBy(key).agg(*aggs)
+    b_in = F.col("_b").isNotNull() & (F.col("_b.op") != "DELETE")
+    counts = []
+    for i in range(len(names)):
+        a = f"_a{i}"
+        a_in = F.col(a).isNotNull() & (F.col(f"{a}.op") != "DELETE")
+        differ = a_in & b_in & ~_same(payload, a, "_b")
+        counts += [
+            F.count_if(~a_in & b_in).alias(f"i{i}"),
+            F.count_if(differ).alias(f"u{i}"),
+            F.count_if(a_in & ~b_in).alias(f"d{i}"),
+        ]
+    one = per_key.agg(*counts)
+    rows = F.array(
+        *[
+            F.struct(F.lit(n).alias("consumer"), F.lit(kind).alias("change_kind"), F.col(f"{c}{i}").cast("bigint").alias("bikes"))
+            for i, n in enumerate(names)
+            for kind, c in (("insert", "i"), ("update", "u"), ("delete", "d"))
+        ]
+    )
+    return one.select(F.inline(rows))
+
+
 def classify_changes(net: DataFrame) -> DataFrame:
     """Count net changes by kind; three rows, zeros included.
 

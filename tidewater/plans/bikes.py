@@ -107,18 +107,21 @@ def bike_changes_consume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bike_changes_multi_consumer(spark: SparkSession, folder: str) -> DataFrame:
-    """Two consumers, each with its own offset, reading to the latest version."""
+    """Two consumers, each with its own offset, reading to the latest version.
+
+    Each consumer keeps its own offset record; reading never moves either
+    offset. Both consumers' counts come from one pass over the history.
+    """
     hist = history(spark, folder)
     end = H.latest_version(hist)
-    offsets = {"early": dt.datetime(2025, 2, 1), "late": dt.datetime(2025, 5, 1)}
+    times = {"early": dt.datetime(2025, 2, 1), "late": dt.datetime(2025, 5, 1)}
     out = run_folder(spark, "bike_changes_multi_consumer")
-    parts = []
-    for name, at in offsets.items():
+    offsets = {}
+    for name, at in times.items():
         start = H.version_at(hist, at)
         C.OffsetLog(spark, f"{out}/{name}").commit(at, None, start, None)
-        net = H.net_changes(hist, start if start is not None else 0, end, KEY, PAYLOAD)
-        parts.append(H.classify_changes(net).select(F.lit(name).alias("consumer"), "change_kind", "bikes"))
-    return parts[0].unionByName(parts[1])
+        offsets[name] = start if start is not None else 0
+    return H.net_change_counts_by_offset(hist, offsets, end, KEY, PAYLOAD)
 
 
 def _statement_version(hist: DataFrame) -> int:
