@@ -93,3 +93,14 @@ def test_accepted_and_rejected_rows_partition_the_parsed_rows(spark, tmp_path_fa
     assert accepted | rejected == set(range(1, len(lines) + 1))
     report = out.report.first()
     assert report.rows_parsed == len(lines) and report.errors_seen == len(rejected)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(case=histories())
+def test_counts_by_offset_equal_classified_net_changes(spark, case):
+    rows, a, b = case
+    hist = spark.createDataFrame(rows, SCHEMA)
+    got = {(r[0], r[1]): r[2] for r in H.net_change_counts_by_offset(hist, {"c": a, "z": 0}, b, "bike_id", PAYLOAD).collect()}
+    for name, start in (("c", a), ("z", 0)):
+        kinds = {r[0]: r[1] for r in H.classify_changes(H.net_changes(hist, start, b, "bike_id", PAYLOAD)).collect()}
+        assert {k: got[(name, k)] for k in kinds} == kinds

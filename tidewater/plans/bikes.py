@@ -60,8 +60,14 @@ def bike_changes_append_only(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bike_changes_classify(spark: SparkSession, folder: str) -> DataFrame:
-    """Pending net changes counted as inserted, updated and deleted bikes."""
-    return H.classify_changes(bike_changes_net(spark, folder))
+    """Pending net changes counted as inserted, updated and deleted bikes.
+
+    Counted straight from the per-key states, without building the change rows.
+    """
+    hist = history(spark, folder)
+    start, end = H.version_at(hist, CONSUMER_OFFSET_AT), H.latest_version(hist)
+    counts = H.net_change_counts_by_offset(hist, {"pending": start if start is not None else 0}, end, KEY, PAYLOAD)
+    return counts.select("change_kind", "bikes")
 
 
 def bike_dim_sync(spark: SparkSession, folder: str) -> DataFrame:
