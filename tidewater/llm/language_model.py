@@ -43,7 +43,7 @@ SEEDS = 500
 ROUNDS = 2
 DISCOUNT = 0.75
 FOLDS, HELD_OUT = 7, 2
-BLOCK_CHARS = 24_000_000
+BLOCK_CHARS = 10_000_000
 # The end token has class 0 to itself; words unknown in training have no class.
 END_CLASS, NO_CLASS = 0, -1
 
