@@ -251,12 +251,13 @@ def _with_words(blocks: DataFrame, words: DataFrame) -> DataFrame:
         .agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n"), F.collect_list("class").alias("class"))
     )
     stored = write_table(known, run_folder(blocks.sparkSession, "lm-known"))
-    return blocks.join(stored, F.col("block") == F.col("in"), "left").drop("in", "counts")
+    # Passes that need no keys then don't shuffle them.
+    return blocks.withColumn("n_keys", F.size("keys")).join(stored, F.col("block") == F.col("in"), "left").drop("in", "counts")
 
 
 def _known(b) -> tuple[np.ndarray, np.ndarray]:
     """Counts and classes of the vocabulary of a block from :func:`_with_words`."""
-    counts, classes = np.zeros(len(b.keys), np.int64), np.full(len(b.keys), NO_CLASS)
+    counts, classes = np.zeros(b.n_keys, np.int64), np.full(b.n_keys, NO_CLASS)
     if b.at is not None:
         counts[b.at], classes[b.at] = b.n, getattr(b, "class_")
     return counts, classes
@@ -308,6 +309,7 @@ def _class_bigrams(blocks: DataFrame) -> np.ndarray:
                 yield pd.DataFrame({"pair": np.arange(CLASSES**2), "n": n})
 
     out = np.zeros(CLASSES**2)
+    blocks = blocks.select("held_out", "lengths", "tokens", "n_keys", "at", "n", "class")
     for pair, n in blocks.mapInPandas(run, "pair int, n long").groupBy("pair").agg(F.sum("n")).collect():
         out[pair] = n
     return out.reshape(CLASSES, CLASSES)
@@ -334,7 +336,7 @@ def _scores(blocks: DataFrame, model: Model) -> DataFrame:
                 )
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.mapInPandas(run, schema)
+    return blocks.drop("block", "keys").mapInPandas(run, schema)
 
 
 def score_documents(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
