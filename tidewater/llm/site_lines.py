@@ -72,17 +72,12 @@ def drop_site_lines(pages: DataFrame, ratio: float = RATIO, least_pages: int = L
     """``pages`` (with host and text) with boilerplate dropped, and the counts of lines."""
     often = frequent_lines(pages, ratio, least_pages)
     joined = pages.join(often, pages["host"] == often["of_host"], "left")
-    drops = F.coalesce(F.col("often"), F.array().cast("array<struct<a:bigint,b:int>>"))
+    drops = F.coalesce(often["often"], F.array().cast("array<struct<a:bigint,b:int>>"))
     lines = _lines(pages["text"])
     kept = F.filter(lines, lambda x: ~F.array_contains(drops, _key(x)))
-    others = [pages[c] for c in pages.columns if c != "text"]
-    return joined.select(
-        *others, F.size(lines).cast("long").alias("n_lines"), kept.alias("kept")
-    ).select(
-        *[c for c in pages.columns if c != "text"],
-        "n_lines",
-        (F.col("n_lines") - F.size("kept")).alias("n_dropped"),
-        F.array_join("kept", "\n").alias("text"),
+    others = F.struct(*[pages[c] for c in pages.columns if c != "text"])
+    return joined.select(others.alias("row"), F.size(lines).cast("long").alias("n_lines"), kept.alias("kept")).select(
+        "row.*", "n_lines", (F.col("n_lines") - F.size("kept")).alias("n_dropped"), F.array_join("kept", "\n").alias("text")
     )
 
 

@@ -17,6 +17,7 @@ ties are ordered by their text's hash. Repeated rows are written each.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,7 @@ from tidewater.session import read_table, run_folder
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
 END_ID = 1
+STOP = re.compile(r"(?<=[A-Za-z])([.,]) ")
 # Distinct pieces a worker remembers before it starts anew.
 MOST_REMEMBERED = 400_000
 
@@ -60,8 +62,9 @@ def unpack(planes: list[bytes]) -> np.ndarray:
 class PieceEncoder:
     """Encodes texts by their space-separated pieces, each distinct piece once.
 
-    For tokenizers that drop white space and never join across it, this gives the
-    same ids as encoding the whole text, many times faster.
+    For tokenizers that drop white space and never join letters with other
+    characters, this gives the same ids as encoding the whole text, many times
+    faster. A comma or full stop between a letter and a space is a piece of its own.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -90,7 +93,7 @@ class PieceEncoder:
                 self.starts.append(self.starts[-1] + len(ids))
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+        split = [STOP.sub(r" \1 ", t.replace("\n", " ")).split(" ") for t in texts]
         if len(self.known) > MOST_REMEMBERED:
             self.forget()
         new = set().union(*split) - self.known.keys()

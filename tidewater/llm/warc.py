@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|head|noscript)\b.*?</\1\s*>", re.S | re.I)
+HIDDEN = re.compile(r"<!--.*?-->|<(script|style|head|noscript|title)\b.*?</\1\s*>", re.S | re.I)
 TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
 BLOCK = re.compile(
     r"</?(?:p|div|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|aside|main|body|html|blockquote|pre|form|br|hr)\b[^>]*>",
