@@ -22,6 +22,11 @@ PARSE_OPTIONS = {
     "allowComments": "false",
 }
 
+# What remains of a bare key with other characters than letters, digits and
+# underscores, once all strings are emptied.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_BAD_KEY = r'[^\p{L}\p{N}_\s"{}\[\],:][\p{L}\p{N}_]*\s*:'
+
 _MARKER = "tidewater:end-of-document:7c1f0e"
 
 
@@ -29,6 +34,10 @@ def _wrapped(text: Column) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')), "variant", PARSE_OPTIONS)
 
 
+def _has_bad_key(text: Column) -> Column:
+    return F.regexp_replace(text, _STRING, '""').rlike(_BAD_KEY)
+
+
 def parse_checked(text: Column) -> Column:
     """Struct ``(value variant, valid boolean)`` from one parse of ``text``.
 
@@ -39,6 +48,7 @@ def parse_checked(text: Column) -> Column:
         w.isNotNull()
         & (F.try_variant_get(w, "$[1]", "string") == F.lit(_MARKER))
         & F.try_variant_get(w, "$[2]", "variant").isNull()
+        & ~_has_bad_key(text)
     )
     valid = F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(ok, F.lit(False)))
     return F.struct(F.when(valid, F.try_variant_get(w, "$[0]", "variant")).alias("value"), valid.alias("valid"))
@@ -56,6 +66,7 @@ def check_error(text: Column, valid: Column) -> Column:
         F.when(valid, F.lit(None).cast("string"))
         .when(text.isNull(), F.lit(None).cast("string"))
         .when(F.trim(text) == "", F.lit("empty document"))
+        .when(_has_bad_key(text), F.lit("malformed JSON: object key with other characters needs quotes"))
         .when(alone.isNull(), F.lit("malformed JSON: cut short, bad token or duplicate object key"))
         .otherwise(F.lit("trailing text after the JSON value"))
     )

@@ -110,57 +110,30 @@ class DimensionSync:
         current = self.spark.read.parquet(last["output"])
         out = self._out(to_version)
         merge_changes(current, changes, self.key, self.payload).write.mode("overwrite").parquet(out)
-        self.log.commit(run_at, start, to_version, out)
+        updated, action = F.col("is_update"), F.col("action")
+        counts = changes.agg(
+            F.count_if((action == "INSERT") & ~updated),
+            F.count_if((action == "INSERT") & updated),
+            F.count_if((action == "DELETE") & ~updated),
+        ).first()
+        self.log.commit(run_at, start, to_version, out, tuple(counts))
         return True
 
 
-RUN_SCHEMA = "segment int, run_at timestamp_ntz, from_version bigint, to_version bigint"
-
-
 def catch_up(sync: "DimensionSync", history: DataFrame, runs: Sequence[tuple]) -> bool:
-    """Apply a backlog of scheduled runs in one pass.
-
-    ``runs`` are ``(run_at, newest_version)`` in time order. Runs that find
-    no version past the previous one do nothing. For the others the net
-    change counts of every run come from one pass over the history
-    (``history.net_change_counts``); the dimension gets one merge of the net
-    changes over the whole backlog, which equals applying the runs one by
-    one. The run records are written first and the offset commit names
-    them, so a replay rewrites the same records and a committed run is
-    never applied again.
+    """Apply scheduled runs ``(run_at, newest_version)`` in time order.
+
+    Each run merges its own changes and commits its own offset, so a backlog
+    that stops halfway goes on from the last applied run. Runs that find no new
+    version do nothing. Returns whether any run was applied.
     """
-    last = sync.log.last()
-    if last is None:
-        raise RuntimeError("dimension is not seeded")
-    start = offset = last["to_version"]
-    applied = []
-    for run_at, newest in runs:
-        if newest is not None and newest > offset:
-            applied.append((len(applied) + 1, run_at, offset, newest))
-            offset = newest
-    if not applied:
-        return False
-    spark = sync.spark
-    counts = H.net_change_counts(history, [start] + [r[3] for r in applied], sync.key, sync.payload)
-    schedule = spark.createDataFrame(applied, RUN_SCHEMA)
-    records = schedule.join(counts, "segment", "left").select(
-        "run_at",
-        "from_version",
-        "to_version",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("inserts", "updates", "deletes")],
-    )
-    records.write.mode("overwrite").parquet(f"{sync.folder}/runs/version={offset}")
-    sync.run(history, offset, applied[-1][1])
-    return True
+    return any([sync.run(history, newest, run_at) for run_at, newest in runs])
 
 
 def run_records(sync: "DimensionSync") -> DataFrame:
-    """The records of every committed catch-up, one row per applied run."""
-    paths = [f"{sync.folder}/runs/version={r['to_version']}" for r in sync.log.log.records() if r.get("from_version") is not None]
-    schema = "run_at timestamp_ntz, from_version bigint, to_version bigint, inserts bigint, updates bigint, deletes bigint"
-    if not paths:
-        return sync.spark.createDataFrame([], schema)
-    return sync.spark.read.schema(schema).parquet(*paths)
+    """One row per applied run: its versions and what it merged."""
+    runs = sync.log.entries().where("from_version is not null")
+    return runs.select("run_at", "from_version", "to_version", "inserts", "updates", "deletes")
 
 
 def newest_versions(history: DataFrame, run_times: Sequence, committed: str = "committed_at", version: str = "version") -> list[tuple]:

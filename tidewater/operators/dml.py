@@ -14,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.timestamps import ntz
+
 
 def _holds(predicate: Column) -> Column:
     return F.coalesce(predicate, F.lit(False))
@@ -54,7 +56,7 @@ def as_version(
     return rows.select(
         F.lit(version).cast("bigint").alias("version"),
         F.lit(stmt).alias("statement_id"),
-        F.lit(when).cast("timestamp_ntz").alias("committed_at"),
+        ntz(when).alias("committed_at"),
         F.lit(op).alias("op"),
         key,
         *payload,

@@ -42,14 +42,15 @@ def merge_changes(target: DataFrame, changes: DataFrame, key: str, columns: Sequ
     on_match = changes.where(((action == "DELETE") & ~upd) | ((action == "INSERT") & upd)).select(
         F.col(key).alias("_mk"), F.col("action").alias("_act"), *[F.col(c).alias(f"_new_{c}") for c in cols]
     )
+    # Counted among the changes alone: the target may hold a key several times.
+    on_match = on_match.withColumn("_fired", F.count(F.lit(1)).over(Window.partitionBy("_mk")))
     inserts = changes.where((action == "INSERT") & ~upd).select(key, *cols)
 
     matched = target.join(on_match, target[key] == on_match["_mk"], "left")
-    fired = F.count(F.col("_mk")).over(Window.partitionBy(target[key]))
     matched = matched.withColumn(
         "_act",
         F.when(
-            fired > 1,
+            F.col("_fired") > 1,
             F.raise_error(F.concat(F.lit("merge: several change rows for key "), target[key].cast("string"))),
         ).otherwise(F.col("_act")),
     )

@@ -17,13 +17,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.convert import to_boolean, to_decimal
+
 _VARCHAR = re.compile(r"^varchar\((\d+)\)$", re.IGNORECASE)
 
 
+def _converted(value: Column, target: str) -> Column:
+    """``value`` as ``target``: numbers round half away from zero, also from text."""
+    kind = target.replace(" ", "").lower()
+    if kind in ("tinyint", "smallint", "int", "bigint"):
+        return to_decimal(value.cast("string")).try_cast(kind)
+    if kind.startswith("decimal"):
+        return to_decimal(value.cast("string"), kind)
+    return to_boolean(value.cast("string")) if kind == "boolean" else value.try_cast(target)
+
+
 def _conform(value: Column, name: str, type_: str) -> Column:
     m = _VARCHAR.match(type_.replace(" ", ""))
     target = "string" if m else type_
-    cast = value.try_cast(target)
+    cast = _converted(value, target)
     bad = value.isNotNull() & cast.isNull()
     checked = F.when(bad, F.raise_error(F.concat(F.lit(f"value does not fit {type_} in column {name}: "), value.cast("string"))))
     if m:

@@ -73,20 +73,26 @@ def bike_changes_classify(spark: SparkSession, folder: str) -> DataFrame:
 def bike_dim_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Type 1 bike dimension: seeded at version 1, then merged run by run.
 
-    One run falls midway through the commit span; a last run takes the
-    dimension to the latest version, so nothing is left pending. The result equals the table
-    at the latest version whatever the run boundaries are.
+    A run falls on the first of every month within the commit span; a last run
+    takes the dimension to the latest version, so nothing is left pending. The
+    result equals the table at the latest version whatever the run boundaries are.
     """
     out = run_folder(spark, "bike_dim_sync")
     hist = write_table(history(spark, folder), f"{out}/history")
     sync = C.DimensionSync(spark, out, KEY, PAYLOAD)
     sync.seed(hist, 1)
     span = hist.agg(F.min("committed_at"), F.max("committed_at")).first()
-    C.run_schedule(hist, [span[0] + (span[1] - span[0]) / 2], lambda at, v: sync.run(hist, v, at))
+    C.run_schedule(hist, monthly_runs(*span), lambda at, v: sync.run(hist, v, at))
     sync.run(hist, H.latest_version(hist))
     return sync.table()
 
 
+def monthly_runs(first: dt.datetime, until: dt.datetime) -> list[dt.datetime]:
+    """The first of every month after ``first``, up to ``until``."""
+    months = range(first.year * 12 + first.month, until.year * 12 + until.month)
+    return [dt.datetime(m // 12, m % 12 + 1, 1) for m in months]
+
+
 def weekly_runs(first: dt.datetime, until: dt.datetime) -> list[dt.datetime]:
     """Run times one week apart from ``first`` up to ``until``."""
     out, cur = [], first
@@ -99,9 +105,7 @@ def weekly_runs(first: dt.datetime, until: dt.datetime) -> list[dt.datetime]:
 def bike_changes_consume(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly consumer runs: what each applied run merged into the dimension.
 
-    The weekly schedule is caught up in one pass: each run's net change
-    counts come from one aggregation over the history, the dimension is
-    merged once, and each run's record is committed with the offset.
+    Every run that finds new versions merges them and commits its offset.
     """
     out = run_folder(spark, "bike_changes_consume")
     hist = write_table(history(spark, folder), f"{out}/history")

@@ -21,10 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import minutes_since, ntz, plus_minutes
+from ..operators.commitlog import CommitLog
 from ..operators.joins import maybe_broadcast
 from ..operators.keys import assign_sequence, extend_keys
 from ..operators.merge import insert_new_keys
 from ..session import read_table, run_folder, write_table
+from ..sources.stage import exists
 
 SEED_END = dt.datetime(2025, 1, 2)
 SLOT_ORIGIN = dt.datetime(2025, 1, 1)
@@ -235,43 +237,15 @@ def scheduled_runs(raw: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def run_log(runs: DataFrame) -> DataFrame:
-    """Run-log rows: one succeeded run per scheduled run, numbered per task."""
-    numbered = runs.withColumn("run_id", F.row_number().over(Window.partitionBy("task").orderBy("run_at")).cast("bigint"))
-    return numbered.select(
-        "task",
-        "run_id",
-        F.lit("SUCCEEDED").alias("state"),
-        "run_at",
-        F.col("run_at").alias("completed_at"),
-        "rows_consumed",
-        F.lit(None).cast("string").alias("error_message"),
-    )
-
-
 def star_refresh_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Which ticks of the three refresh tasks ran, with rows consumed; the
-    runs are recorded in a run log."""
+    """Which ticks of the three refresh tasks find new rows, with the rows consumed."""
     runs = None
     for feed in (PRODUCTS, SHOPS, ORDERS):
         part = scheduled_runs(read_table(spark, folder, feed.raw), feed)
         runs = part if runs is None else runs.unionByName(part)
-    out = run_folder(spark, "star_refresh_runs")
-    logged = write_table(run_log(runs), f"{out}/run_log")
-    return logged.select("task", "run_at", "rows_consumed")
+    return runs.select("task", "run_at", "rows_consumed")
 
 
-def run_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs of the order-fact refresh task, in time order, from its run log.
-
-    Per task the run log is partitioned by task and numbered in time order,
-    so this is a filter and a sort.
-    """
-    runs = scheduled_runs(read_table(spark, folder, ORDERS.raw), ORDERS)
-    out = run_folder(spark, "run_history")
-    logged = write_table(run_log(runs), f"{out}/run_log")
-    return logged.where(F.col("task") == ORDERS.task).orderBy("run_at")
-
 
 def orders_then_marts_chain(spark: SparkSession, folder: str) -> DataFrame:
     """After each fact refresh run, the fact table's size and total units.
@@ -337,23 +311,30 @@ def orders_latest(spark: SparkSession, folder: str) -> DataFrame:
     return latest_rows(read_table(spark, folder, "shop_orders"), "order_id")
 
 
-def product_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Surrogate keys above a high-water mark; kept across runs.
+def product_surrogate_keys(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Surrogate keys above a high-water mark; kept across runs in ``state``.
 
     The key table is written before anything refers to it; a later run
     keeps every existing key and numbers only new products.
     """
     ids = read_table(spark, folder, "bike_products").select("product_id").distinct()
-    path = f"{run_folder(spark, 'product_keys')}/keys"
-    empty = spark.createDataFrame([], "product_id bigint, product_sk bigint")
-    return write_table(extend_keys(empty, ids, "product_id", "product_sk", 1_000_000), path)
-
-
-def load_audit_append(spark: SparkSession, folder: str) -> DataFrame:
+    schema = "product_id bigint, product_sk bigint"
+    runs = CommitLog(spark, f"{state or run_folder(spark, 'product_keys')}/runs")
+    last = runs.latest()
+    known = spark.read.schema(schema).parquet(last["keys"]) if last else spark.createDataFrame([], schema)
+    # Each run writes a table of its own; the record makes it the current one.
+    path = run_folder(spark, "product_keys")
+    keys = write_table(extend_keys(known, ids, "product_id", "product_sk", 1_000_000), path)
+    runs.append({"keys": path})
+    return keys
+
+
+def load_audit_append(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Hourly audit task: one row per firing with rows loaded in the hour.
 
     Firings already in the audit table are skipped, so a restarted task
-    appends each firing once; run ids continue the sequence.
+    appends each firing once; run ids continue the sequence. ``state`` is the
+    folder that holds the audit table between runs.
     """
     first, last = dt.datetime(2025, 1, 1, 1), dt.datetime(2025, 7, 1)
     hours = int((last - first).total_seconds() // 3600)
@@ -369,8 +350,9 @@ def load_audit_append(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("run_at")
         .agg(F.count(F.lit(1)).alias("rows_loaded"))
     )
-    audit_path = f"{run_folder(spark, 'load_audit')}/audit"
-    existing = spark.createDataFrame([], "run_id bigint, run_at timestamp_ntz, rows_loaded bigint")
+    audit_path = f"{state or run_folder(spark, 'load_audit')}/audit"
+    schema = "run_id bigint, run_at timestamp_ntz, rows_loaded bigint"
+    existing = spark.read.schema(schema).parquet(audit_path) if exists(spark, audit_path) else spark.createDataFrame([], schema)
     todo = firings.join(existing.select("run_at"), "run_at", "left_anti").join(loaded, "run_at", "left")
     start = (existing.agg(F.max("run_id")).first()[0] or 0) + 1
     rows = assign_sequence(todo.fillna(0, ["rows_loaded"]), "run_id", start=start, order_by=["run_at"])

@@ -20,9 +20,10 @@ from ..functions.convert import converter
 
 def _field_pattern(sep: str) -> str:
     # One field after its leading separator: a quoted field that ends at a
-    # separator or at the end of the line, or any run of other characters.
+    # separator or at the end of the line, or any run of other characters. The
+    # possessive repeats never go back, so a long field can't exhaust the stack.
     s = re.escape(sep)
-    return rf'{s}("(?:[^"]|"")*"(?={s}|$)|[^{s}]*)'
+    return rf'{s}("(?:[^"]++|"")*+"(?={s}|$)|[^{s}]*)'
 
 
 def raw_fields(line: Column, sep: str = ",") -> Column:
