@@ -34,6 +34,8 @@ SIMILARITY = 0.8
 SHINGLE = 5
 PER_SKETCH = 2
 SKETCHES = 32
+# Texts of its bucket that each text may be compared with.
+LEADERS = 2
 MOST_REMEMBERED = 1_000_000
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -193,9 +195,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     """Per row of ``docs``: ``doc_id``, ``class_id`` (smallest doc_id of its class) and ``class_key``.
 
     In each bucket of equal sketches every text is compared with one leader. Where
-    a bucket still holds several classes, further rounds compare with another
-    leader, until a round links nothing new. Pairs grow with the number of rows,
-    never with its square.
+    a bucket then still holds several classes, another leader is tried, ``LEADERS``
+    in all. A text has up to ``SKETCHES`` buckets, so two near duplicates are missed
+    only if no leader of any bucket they share is similar to both. Pairs grow with
+    the number of rows, never with its square.
     """
     spark = docs.sparkSession
 
@@ -219,10 +222,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     pairs = members.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
     links = stored(_verified(pairs, texts, similarity), "links")
-    turn = 0
-    while True:
-        classes = stored(connected_components(links), "classes")
-        turn += 1
+    classes = stored(connected_components(links), "classes")
+    for turn in range(1, LEADERS):
         placed = members.join(classes.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left").select(
             "bucket", "node", F.coalesce("root", "node").alias("root")
         )
@@ -246,6 +247,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         if found.isEmpty():
             break
         links = links.unionAll(found)
+        classes = stored(connected_components(links), "classes")
 
     rooted = sketched.select("doc_id", "node").join(classes.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left")
     rooted = rooted.select("doc_id", F.coalesce("root", "node").alias("class_key"))
