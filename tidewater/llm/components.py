@@ -19,6 +19,13 @@ def _to_smallest(pairs: DataFrame, name: str) -> DataFrame:
     return pairs.join(stored, F.col("u") == F.col("of")).select("u", "v", F.least("u", "least").alias("m"))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node of ``edges`` (u, v) either hangs on one other or has others hang on it."""
+    ends = edges.select(F.col("u").alias("node"), F.col("v").alias("on")).unionAll(edges.select(F.col("v").alias("node"), F.lit(None).alias("on")))
+    ends = ends.groupBy("node").agg(F.min("on").alias("first"), F.max("on").alias("last"), F.count_if(F.col("on").isNull()).alias("below"))
+    return ends.where("first < last or first is not null and below > 0").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the component's smallest node) for every node of ``links`` (a, b).
 
@@ -29,18 +36,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     edges = write_table(edges, run_folder(spark, "components"))
-    state = None
-    while True:
+    while not _are_stars(edges):
         both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _to_smallest(both, "components-large").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         large = write_table(large.distinct(), run_folder(spark, "components"))
         small = _to_smallest(large, "components-small")
         hung = small.select(F.col("v").alias("u"), F.col("m").alias("v")).unionAll(small.select("u", F.col("m").alias("v")))
         edges = write_table(hung.where("u <> v").distinct(), run_folder(spark, "components"))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionAll(
         edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     )

@@ -1,8 +1,9 @@
 """Near duplicates by Order MinHash and banded alignment.
 
-Texts are compared as sequences of words. Two texts are near duplicates when
-their edit similarity (1 - word edits / words of the longer one) is 0.8 or more;
-classes are the connected components of such links.
+Texts are compared as sequences of words. Two texts are linked when their edit
+similarity (1 - word edits / words of the longer one) is 0.8 or more, which holds for
+all that have 0.8 of their five-word shingles in common and in the same order. Classes
+are the connected components of such links.
 
 - Copies with the same words count as one text from the start.
 - A sketch samples the ``PER_SKETCH`` smallest of a text's five-word shingles,
@@ -34,8 +35,6 @@ SIMILARITY = 0.8
 SHINGLE = 5
 PER_SKETCH = 2
 SKETCHES = 32
-# Texts of its bucket that each text may be compared with.
-LEADERS = 2
 MOST_REMEMBERED = 1_000_000
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -66,14 +65,18 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def labelled_shingles(words: np.ndarray) -> np.ndarray:
-    """Hashes of the five-word shingles in text order, repeated ones told apart by their number."""
-    n = len(words) - SHINGLE + 1
-    if n < 1:
-        return np.zeros(0, np.uint64)
+def word_shingles(words: np.ndarray) -> np.ndarray:
+    """Hashes of the five-word shingles in text order."""
+    n = max(0, len(words) - SHINGLE + 1)
     out = np.zeros(n, np.uint64)
     for i in range(SHINGLE):
         out = (out * _SPREAD) + words[i : i + n]
+    return _mix(out)
+
+
+def labelled(shingles: np.ndarray) -> np.ndarray:
+    """``shingles`` with repeated ones told apart by their number of occurrence."""
+    out, n = shingles, len(shingles)
     order = np.argsort(out, kind="stable")
     again = np.concatenate([[False], out[order][1:] == out[order][:-1]])
     if again.any():
@@ -154,12 +157,23 @@ def banded_distance(a: list[int], b: list[int], most: int) -> int:
 
 
 def similar(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
-    """Whether the edit similarity of two word sequences reaches ``similarity``."""
-    longer = max(len(a), len(b))
-    most = int(longer * (1 - similarity) + 1e-9)
+    """Whether the edit similarity of two sequences reaches ``similarity``."""
+    if len(a) < len(b):
+        a, b = b, a
+    most = int(len(a) * (1 - similarity) + 1e-9)
+    # Every item of the longer sequence that the other lacks costs an edit.
+    if len(a) - len(b) > most or len(a) - np.isin(a, b).sum() > most:
+        return False
     return banded_distance(a.tolist(), b.tolist(), most) <= most
 
 
+def shared_shingles(a: np.ndarray, b: np.ndarray) -> float:
+    """Share of the five-word shingles of two word sequences that both have."""
+    a, b = (np.unique(labelled(word_shingles(x.astype(np.uint64)))) for x in (a, b))
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return both / max(1, len(a) + len(b) - both)
+
+
 def sketch_documents(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, ``node`` (hash of its words), sketches and word hashes."""
 
@@ -170,7 +184,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                 {
                     "doc_id": batch["doc_id"],
                     "node": np.array([xxhash.xxh3_64_intdigest(w.tobytes()) for w in words], np.uint64).view(np.int64),
-                    "sketches": [order_sketches(labelled_shingles(w)) for w in words],
+                    "sketches": [order_sketches(labelled(word_shingles(w))) for w in words],
                     "words": [w.astype("<u4").tobytes() for w in words],
                 }
             )
@@ -179,25 +193,29 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` (a, b) of nodes whose texts are similar."""
+    """The ``pairs`` (a, b) of nodes whose texts are similar, and whether they share so many shingles, too."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ok = [similar(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4"), similarity) for x, y in zip(batch["wa"], batch["wb"])]
-            yield batch.loc[ok, ["a", "b"]]
+            words = [(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")) for x, y in zip(batch["wa"], batch["wb"])]
+            ok = [similar(x, y, similarity) for x, y in words]
+            close = [shared_shingles(*w) >= similarity for w, linked in zip(words, ok) if linked]
+            yield batch.loc[ok, ["a", "b"]].assign(close=np.array(close, bool))
 
     first = texts.select(F.col("node").alias("a"), F.col("words").alias("wa"))
     second = texts.select(F.col("node").alias("b"), F.col("words").alias("wb"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "wa", "wb").mapInPandas(run, "a long, b long")
+    both = pairs.join(first, "a").join(second, "b").select("a", "b", "wa", "wb")
+    return both.mapInPandas(run, "a long, b long, close boolean")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``class_id`` (smallest doc_id of its class) and ``class_key``.
 
     In each bucket of equal sketches every text is compared with one leader. Where
-    a bucket then still holds several classes, another leader is tried, ``LEADERS``
-    in all. A text has up to ``SKETCHES`` buckets, so two near duplicates are missed
-    only if no leader of any bucket they share is similar to both. Pairs grow with
+    a bucket still holds several classes, further rounds compare with another
+    leader, until one finds no more texts that have a share of ``similarity`` of their
+    shingles in common. Such texts meet in most of their buckets, so a round that finds
+    none leaves none behind. Weaker links are kept as they turn up. Pairs grow with
     the number of rows, never with its square.
     """
     spark = docs.sparkSession
@@ -206,29 +224,30 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         return write_table(df, run_folder(spark, f"near-{name}"))
 
     sketched = stored(sketch_documents(docs), "sketches")
-    bucket = F.xxhash64("band", "sketch").alias("bucket")
     entries = (
         sketched.select("node", "sketches")
         .dropDuplicates(["node"])
         .select("node", F.posexplode("sketches").alias("band", "sketch"))
-        .select("node", bucket)
+        .select("node", F.xxhash64("band", "sketch").alias("bucket"))
     )
-    shared = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
-    leaders = stored(shared.select(F.col("bucket").alias("of"), "leader"), "leaders")
-    members = stored(entries.join(leaders, F.col("bucket") == F.col("of")).select("bucket", "node", "leader"), "members")
+    leaders = entries.groupBy(F.col("bucket").alias("of")).agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+    leaders = stored(leaders.where("leader < last").select("of", "leader"), "leaders")
+    members = entries.join(leaders, F.col("bucket") == F.col("of")).select("bucket", "node", "leader")
+    members = stored(members, "members")
     involved = members.select(F.col("node").alias("of")).distinct()
     texts = sketched.join(involved, F.col("node") == F.col("of"), "left_semi").select("node", "words").dropDuplicates(["node"])
     texts = stored(texts, "texts")
 
     pairs = members.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
     links = stored(_verified(pairs, texts, similarity), "links")
+    turn = 0
     classes = stored(connected_components(links), "classes")
-    for turn in range(1, LEADERS):
-        placed = members.join(classes.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left").select(
-            "bucket", "node", F.coalesce("root", "node").alias("root")
-        )
+    while True:
+        turn += 1
+        placed = members.join(classes.withColumnRenamed("root", "found"), "node", "left")
+        placed = placed.select("bucket", "node", F.coalesce("found", "node").alias("root"))
         mixed = (
-            placed.groupBy(F.col("bucket").alias("in"))
+            placed.groupBy(F.col("bucket").alias("of"))
             .agg(
                 F.min("root").alias("first"),
                 F.max("root").alias("last"),
@@ -236,18 +255,17 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
             )
             .where("first < last")
         )
-        mixed = stored(mixed.select("in", F.col("leader.node").alias("leader"), F.col("leader.root").alias("leader_root")), "mixed")
-        pairs = (
-            placed.join(mixed, F.col("bucket") == F.col("in"))
-            .where("root <> leader_root")
-            .select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b"))
-            .distinct()
-        )
-        found = stored(_verified(pairs, texts, similarity), "links")
+        mixed = stored(mixed.select("of", F.col("leader.node").alias("leader"), F.col("leader.root").alias("leader_root")), "mixed")
+        # Buckets of one class are settled and take no part from here on.
+        members = stored(placed.join(mixed, F.col("bucket") == F.col("of")).drop("of"), "members")
+        pairs = members.where("root <> leader_root").select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b"))
+        found = stored(_verified(pairs.distinct(), texts, similarity), "links")
         if found.isEmpty():
             break
         links = links.unionAll(found)
         classes = stored(connected_components(links), "classes")
+        if found.where("close").isEmpty():
+            break
 
     rooted = sketched.select("doc_id", "node").join(classes.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left")
     rooted = rooted.select("doc_id", F.coalesce("root", "node").alias("class_key"))
