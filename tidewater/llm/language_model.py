@@ -242,6 +242,15 @@ def _exchange(words: DataFrame, neighbours: DataFrame, bigrams: np.ndarray, end_
     return joined.select("key", "n", "class", *counts).mapInPandas(run, "key long, n long, class int")
 
 
+def _summed_bigrams(words: DataFrame, neighbours: DataFrame) -> np.ndarray:
+    """Counts of class pairs from the classes that follow each word; reads no texts."""
+    joined = words.join(neighbours.withColumnRenamed("key", "of"), F.col("key") == F.col("of"))
+    out = np.zeros((CLASSES, CLASSES))
+    for c, *following in joined.groupBy("class").agg(*[F.sum(f"f{c}") for c in range(CLASSES)]).collect():
+        out[c] = following
+    return out
+
+
 def _with_words(blocks: DataFrame, words: DataFrame) -> DataFrame:
     """``blocks`` with the count and class of every word of their vocabulary, as ``known``."""
     places = blocks.select("block", F.posexplode("keys").alias("at", "of"))
@@ -367,9 +376,11 @@ def score_documents(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     for turn in range(rounds):
         words = write_table(_exchange(words, neighbours, bigrams, end_key), run_folder(spark, "lm-words"))
         placed = _with_words(blocks, words)
-        bigrams = _class_bigrams(placed)
         if turn + 1 < rounds:
             neighbours = _neighbours(placed.withColumnRenamed("class", "class_"), _block_classes)
+            neighbours = write_table(neighbours, run_folder(spark, "lm-neighbours"))
+            bigrams = _summed_bigrams(words, neighbours)
+    bigrams = _class_bigrams(placed)
 
     sizes, types = np.zeros(CLASSES), np.zeros(CLASSES)
     for c, n, v in words.groupBy("class").agg(F.sum("n"), F.count("*")).collect():  # one row per class
