@@ -7,8 +7,8 @@ documents are ranked by the odds of a random number divided by their inclusion
 odds, and taken in that order until the target is met.
 
 The random number is a hash of the row, so reruns agree. The rank at which a
-source's target is met is found from sums over bins of the rank, and then row by
-row within one bin only, so no source is ever sorted in one task.
+source's target is met is found from sums over spans of the rank, then over the bins
+of one span, and then row by row within one bin, so no source is ever sorted in one task.
 
 Texts that are NULL or empty have size 0. A NULL source is a source like any
 other. Identical rows are taken or left together. An empty table gives an
@@ -26,7 +26,9 @@ from tidewater.session import read_table, run_folder, write_table
 CYCLE = (3, 1, 2)
 SHARE = 1.5
 MOST_COPIES = 2
+# Ranks are summed over spans of bins, then over the bins of one span.
 BINS = 1 << 16
+SPAN_BINS = 1 << 8
 
 
 def source_targets(sizes: DataFrame, cycle: tuple[int, ...] = CYCLE, share: float = SHARE, most: int = MOST_COPIES) -> DataFrame:
@@ -75,6 +77,25 @@ def _draw(docs: DataFrame, seed: int) -> Column:
     return (F.shiftrightunsigned(h, 12).cast("double") + 0.5) / float(1 << 52)
 
 
+def _reaching(binned: DataFrame, goals: DataFrame, part: str, where: Column | None = None) -> DataFrame:
+    """Per source, the ``part`` of the ranks in which its words reach those wanted, and the words ``before`` it.
+
+    ``where`` keeps to the parts that ``before`` leads up to.
+    """
+    same = F.col("source").eqNullSafe(F.col("goal_source"))
+    upto = F.col("before") + F.sum("words").over(Window.partitionBy("source").orderBy(part))
+    return (
+        binned.groupBy("source", *dict.fromkeys(["span", part]))
+        .agg(F.sum("size").alias("words"))
+        .join(goals, same if where is None else same & where)
+        .withColumn("upto", upto)
+        .where("upto >= wanted")
+        .groupBy("goal_source")
+        .agg(F.min(F.struct(part, (F.col("upto") - F.col("words")).alias("before"), "wanted")).alias("b"))
+        .select("goal_source", F.col(f"b.{part}").alias(f"cut_{part}"), "b.before", "b.wanted")
+    )
+
+
 def mix_plan(ranked: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source: the ``certain`` copies, and up to which rank one more is taken.
 
@@ -88,19 +109,9 @@ def mix_plan(ranked: DataFrame, targets: DataFrame) -> DataFrame:
         certain.alias("certain"),
         (F.col("target") - certain * F.col("source_size")).alias("wanted"),
     )
-    binned = ranked.withColumn("bin", F.floor(F.col("rank") * BINS))
-    in_order = Window.partitionBy("source").orderBy("bin")
-    # The bin in which a source's words reach those wanted, and the words before it.
-    reached = (
-        binned.groupBy("source", "bin")
-        .agg(F.sum("size").alias("words"))
-        .withColumn("upto", F.sum("words").over(in_order))
-        .join(goals, F.col("source").eqNullSafe(F.col("goal_source")))
-        .where("upto >= wanted")
-        .groupBy("goal_source")
-        .agg(F.min(F.struct("bin", (F.col("upto") - F.col("words")).alias("before"), "wanted")).alias("b"))
-        .select("goal_source", F.col("b.bin").alias("cut_bin"), "b.before", "b.wanted")
-    )
+    binned = ranked.withColumn("bin", F.floor(F.col("rank") * BINS)).withColumn("span", F.expr(f"bin div {SPAN_BINS}"))
+    spans = _reaching(binned, goals.withColumn("before", F.lit(0)), "span")
+    reached = _reaching(binned, spans, "bin", F.col("span") == F.col("cut_span"))
     off = F.abs(F.col("upto") - F.col("wanted"))
     off_before = F.abs(F.col("before") - F.col("wanted"))
     # Within that bin, the cut lies where the words taken come nearest.
