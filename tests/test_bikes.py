@@ -21,6 +21,8 @@ CASES = [
     (bikes.change_offset_staleness, S.OFFSET_STALENESS_SQL),
     (bikes.bike_price_history, S.PRICE_INTERVALS_SQL),
     (bikes.bike_clone_before_statement, S.CLONE_BEFORE_STATEMENT_SQL),
+    (bikes.bike_changes_consume_dimension, S.WEEKLY_DIMENSION_SQL),
+    (bikes.bike_undo_statement, S.UNDO_STATEMENT_SQL),
     (bikes.bike_update_where, S.UPDATE_WHERE_SQL),
     (bikes.bike_delete_where, S.DELETE_WHERE_SQL),
     (bikes.change_capture_lag, S.CAPTURE_LAG_SQL),

@@ -139,6 +139,28 @@ def snapshot(
     return latest.where(F.col("_s.op") != "DELETE").select(key, *[F.col(f"_s.{c}").alias(c) for c in payload])
 
 
+def undo_version(
+    history: DataFrame, undone: int | None, key: str, payload: Sequence[str], version: str = "version", op: str = "op"
+) -> DataFrame:
+    """The latest table with the changes of version ``undone`` taken back.
+
+    A key last changed by that version returns to its state before it, which may
+    be absence; keys changed again later stay as they are. ``restored`` marks the
+    former. Both states come out of one aggregation. Without a version, nothing is undone.
+    """
+    v = F.col(version)
+    at = F.lit(undone).cast("bigint")
+    state = F.struct(F.col(op).alias("op"), *[F.col(c) for c in payload])
+    per_key = history.groupBy(key).agg(
+        F.max(v).alias("_last"),
+        F.max_by(F.when(v < at, state), F.when(v < at, v)).alias("_before"),
+        F.max_by(state, v).alias("_latest"),
+    )
+    back = F.coalesce(F.col("_last") == at, F.lit(False))
+    chosen = per_key.select(key, F.when(back, F.col("_before")).otherwise(F.col("_latest")).alias("_s"), back.alias("restored"))
+    return chosen.where(F.col("_s.op") != "DELETE").select(key, *[F.col(f"_s.{c}").alias(c) for c in payload], "restored")
+
+
 def _same(payload: Sequence[str], a: str, b: str) -> Column:
     cond = F.lit(True)
     for c in payload:

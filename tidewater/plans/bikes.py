@@ -26,6 +26,7 @@ TABLE_COLUMNS = [KEY, *PAYLOAD]
 # Offsets and statements used by the reports, named by the time they stand for.
 CONSUMER_OFFSET_AT = dt.datetime(2025, 3, 1)
 STATEMENT_AT = dt.datetime(2025, 4, 1)
+MISTAKE_BEFORE = dt.datetime(2025, 5, 1)
 
 
 def history(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,8 +103,8 @@ def weekly_runs(first: dt.datetime, until: dt.datetime) -> list[dt.datetime]:
     return out
 
 
-def bike_changes_consume(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly consumer runs: what each applied run merged into the dimension.
+def _weekly_consumer(spark: SparkSession, folder: str) -> C.DimensionSync:
+    """The weekly consumer after its last run.
 
     Every run that finds new versions merges them and commits its offset.
     """
@@ -113,7 +114,17 @@ def bike_changes_consume(spark: SparkSession, folder: str) -> DataFrame:
     sync.seed(hist, 1)
     runs = weekly_runs(dt.datetime(2025, 1, 8), dt.datetime(2025, 7, 6))
     C.catch_up(sync, hist, C.newest_versions(hist, runs))
-    return C.run_records(sync)
+    return sync
+
+
+def bike_changes_consume(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly consumer runs: what each applied run merged into the dimension."""
+    return C.run_records(_weekly_consumer(spark, folder))
+
+
+def bike_changes_consume_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The dimension as the weekly consumer's last run leaves it."""
+    return _weekly_consumer(spark, folder).table()
 
 
 def bike_changes_multi_consumer(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,6 +233,18 @@ def bike_clone_before_statement(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(changed, f"{out}/clone/v1")
 
 
+def bike_undo_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Undo the statement with the most updates before May, keeping later changes.
+
+    The restored table is written beside the history, which stays readable.
+    """
+    hist = history(spark, folder)
+    updates = H.version_summary(hist).where((F.col("version") > 1) & (F.col("committed_at") < ntz(MISTAKE_BEFORE)) & (F.col("updates") > 0))
+    worst = updates.orderBy(F.desc("updates"), "version").select("version").first()
+    restored = H.undo_version(hist, worst["version"] if worst else None, KEY, PAYLOAD)
+    return write_table(restored, f"{run_folder(spark, 'bike_undo')}/bikes")
+
+
 def bike_update_where(spark: SparkSession, folder: str) -> DataFrame:
     """Set the frame of every current Brannock bike; record it as a version."""
     hist = history(spark, folder)

@@ -177,3 +177,22 @@ SELECT version, count(*) AS changes,
        max(CAST(trunc(epoch(captured_at - committed_at)) AS BIGINT)) AS max_lag_seconds
 FROM h GROUP BY version
 """
+
+WEEKLY_DIMENSION_SQL = f"""
+WITH {_HISTORY}
+SELECT bike_id, {_PAYLOAD}
+FROM {_latest("version <= greatest(1, (SELECT max(version) FROM h WHERE committed_at < TIMESTAMP '2025-07-02 00:00:00'))")}
+WHERE op <> 'DELETE'
+"""
+
+UNDO_STATEMENT_SQL = f"""
+WITH {_HISTORY},
+s AS (SELECT version FROM h WHERE version > 1 AND committed_at < TIMESTAMP '2025-05-01 00:00:00' AND op = 'UPDATE'
+      GROUP BY version ORDER BY count(*) DESC, version LIMIT 1),
+undone AS (SELECT bike_id FROM h GROUP BY bike_id HAVING max(version) = (SELECT version FROM s))
+SELECT bike_id, {_PAYLOAD}, false AS restored
+FROM {_latest('bike_id NOT IN (SELECT bike_id FROM undone)')} WHERE op <> 'DELETE'
+UNION ALL
+SELECT bike_id, {_PAYLOAD}, true
+FROM {_latest('bike_id IN (SELECT bike_id FROM undone) AND version < (SELECT version FROM s)')} WHERE op <> 'DELETE'
+"""

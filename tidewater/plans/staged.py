@@ -168,6 +168,19 @@ def load_force_reload(spark: SparkSession, root: str) -> DataFrame:
     return runs[0].unionByName(runs[1]).unionByName(runs[2])
 
 
+def load_orders_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The load ledger after a first, a repeated and a forced load."""
+    out = _out(spark, "load_orders_ledger")
+    ledger = Ledger(spark, f"{out}/ledger")
+    for name, force in [("first", False), ("repeat", False), ("forced", True)]:
+        load(
+            spark, root, ORDER_FIELDS, prefix=ORDERS, width=5, policy="continue", target=f"{out}/orders",
+            ledger=ledger, force=force, scratch=f"{out}/{name}",
+        )
+    load_name = F.substring_index("load_id", "/", -1).alias("load")
+    return ledger.entries().select("file_path", load_name, "status", "rows_parsed", "rows_loaded", "errors_seen", "first_error")
+
+
 def load_for_purge(spark: SparkSession, root: str):
     """Order load with purge: returns the outcome; ``purgeable()`` lists the
     files that loaded fully, to be removed after the write committed."""

@@ -141,8 +141,10 @@ def load(
     scratch = scratch or run_folder(spark, "load")
     files = stage.select_files(stage.list_files(spark, root), prefix, pattern)
     if ledger is not None and not force:
-        # A file that failed added no rows; it is tried again.
-        seen = ledger.entries().where("status <> 'LOAD_FAILED'").select("file_path", "size", "modified")
+        seen = ledger.entries()
+        if policy == "abort":  # a file that failed as a whole is tried again
+            seen = seen.where("status <> 'LOAD_FAILED'")
+        seen = seen.select("file_path", "size", "modified")
         files = files.join(seen, ["file_path", "size", "modified"], "left_anti")
     files = files.select("file_path", "folder", "size", "modified", "uri")
     files.write.mode("overwrite").parquet(f"{scratch}/files")
