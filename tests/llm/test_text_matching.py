@@ -100,6 +100,25 @@ def test_near_duplicates_are_found_and_others_left_alone(spark):
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("piece_words, finer", [(near_duplicates.PIECE_WORDS, near_duplicates.FINER), (2000, near_duplicates.FINER), (2000, ())])
+def test_near_duplicates_made_of_common_passages_are_found(spark, monkeypatch, piece_words, finer):
+    monkeypatch.setattr(near_duplicates, "PIECE_WORDS", piece_words)
+    monkeypatch.setattr(near_duplicates, "FINER", finer)
+    rnd = random.Random(8)
+    passages = [[[f"w{rnd.randrange(5000)}" for _ in range(24)] for _ in range(3)] for _ in range(10)]
+    # Any two texts differ in three passages of ten or more, so they are no near duplicates.
+    chosen = []
+    while len(chosen) < 300:
+        new = [rnd.randrange(3) for _ in passages]
+        if all(sum(x != y for x, y in zip(new, old)) >= 3 for old in chosen):
+            chosen.append(new)
+    texts = [[w for variants, c in zip(passages, picks) for w in variants[c]] for picks in chosen]
+    copies = [[*text[:100], "changed", *text[101:]] for text in texts[:6]]
+    docs = spark.createDataFrame([(i, " ".join(t), 0, "") for i, t in enumerate(texts + copies)], DOCS)
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == {i: i for i in range(300)} | {300 + i: i for i in range(6)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, x) for x in range(101, 140)] + [(5, 5)]
     got = {r.node: r.root for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

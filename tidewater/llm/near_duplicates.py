@@ -12,6 +12,8 @@ are the connected components of such links.
   functions make it all but certain that near duplicates share some.
 - Candidates are verified by an alignment limited to the band that the
   allowed edits can reach.
+- Texts built from very common passages share their sketches with many others.
+  They are sketched again with more shingles to a sketch, which tells them apart.
 
 NULL and empty texts have no words and form one class of copies. Texts under
 five words have copies only. Keys may repeat or be NULL: rows are classed by text,
@@ -35,6 +37,14 @@ SIMILARITY = 0.8
 SHINGLE = 5
 PER_SKETCH = 2
 SKETCHES = 32
+# Sketches joined into one, and how many of those, for each further look at crowded
+# buckets. Texts with 0.8 of their shingles in common miss each other in all of them
+# with a chance below 1 in 10 million.
+FINER = ((2, 48), (4, 112))
+# Texts of a bucket are compared in pieces of about so many words; short texts count as ``LEAST_WORDS``.
+PIECE_WORDS = 40_000
+LEAST_WORDS = 400
+WORD_BINS = 256
 MOST_REMEMBERED = 1_000_000
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -88,18 +98,22 @@ def labelled(shingles: np.ndarray) -> np.ndarray:
     return _mix(out)
 
 
-_FACTORS = np.random.default_rng(5).integers(0, 1 << 63, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)
+def _hash_functions(seed: int, number: int) -> np.ndarray:
+    return np.random.default_rng(seed).integers(0, 1 << 63, number, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def order_sketches(shingles: np.ndarray) -> np.ndarray:
-    """``SKETCHES`` hashes, each of the smallest shingles under one hash function in text order."""
+_FACTORS = _hash_functions(5, SKETCHES)
+
+
+def order_sketches(shingles: np.ndarray, factors: np.ndarray = _FACTORS) -> np.ndarray:
+    """A hash for each of ``factors``: the smallest shingles under that hash function in text order."""
     n = len(shingles)
     if n == 0:
         return np.zeros(0, np.int64)
-    out = np.zeros(SKETCHES, np.uint64)
+    out = np.zeros(len(factors), np.uint64)
     step = max(1, 2_000_000 // n)
-    for a in range(0, SKETCHES, step):
-        ranks = shingles[None, :] * _FACTORS[a : a + step, None]
+    for a in range(0, len(factors), step):
+        ranks = shingles[None, :] * factors[a : a + step, None]
         rows = np.arange(len(ranks))
         chosen = []
         for _ in range(min(PER_SKETCH, n)):
@@ -167,13 +181,6 @@ def similar(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> boo
     return banded_distance(a.tolist(), b.tolist(), most) <= most
 
 
-def shared_shingles(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of the five-word shingles of two word sequences that both have."""
-    a, b = (np.unique(labelled(word_shingles(x.astype(np.uint64)))) for x in (a, b))
-    both = len(np.intersect1d(a, b, assume_unique=True))
-    return both / max(1, len(a) + len(b) - both)
-
-
 def sketch_documents(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, ``node`` (hash of its words), sketches and word hashes."""
 
@@ -193,30 +200,92 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` (a, b) of nodes whose texts are similar, and whether they share so many shingles, too."""
+    """The ``pairs`` (a, b) of nodes whose texts are similar."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = [(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")) for x, y in zip(batch["wa"], batch["wb"])]
-            ok = [similar(x, y, similarity) for x, y in words]
-            close = [shared_shingles(*w) >= similarity for w, linked in zip(words, ok) if linked]
-            yield batch.loc[ok, ["a", "b"]].assign(close=np.array(close, bool))
+            ok = [similar(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4"), similarity) for x, y in zip(batch["wa"], batch["wb"])]
+            yield batch.loc[ok, ["a", "b"]]
 
     first = texts.select(F.col("node").alias("a"), F.col("words").alias("wa"))
     second = texts.select(F.col("node").alias("b"), F.col("words").alias("wb"))
     both = pairs.join(first, "a").join(second, "b").select("a", "b", "wa", "wb")
-    return both.mapInPandas(run, "a long, b long, close boolean")
+    return both.mapInPandas(run, "a long, b long")
+
+
+def _finer_entries(texts: DataFrame, joined: int, number: int) -> DataFrame:
+    """``node`` and ``bucket`` of the texts for ``number`` sketches, each of ``joined`` plain ones."""
+    factors = _hash_functions(joined, joined * number)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for node, words in zip(batch["node"], batch["words"]):
+                shingles = labelled(word_shingles(np.frombuffer(words, "<u4").astype(np.uint64)))
+                out = np.full(number, joined, np.uint64)
+                for part in order_sketches(shingles, factors).view(np.uint64).reshape(joined, number):
+                    out = _mix(out * _SPREAD + part)
+                yield pd.DataFrame({"node": node, "bucket": _mix(out + np.arange(number, dtype=np.uint64)).view(np.int64)})
+
+    return texts.select("node", "words").mapInPandas(run, "node long, bucket long")
+
+
+def links_within(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Links that join all classes with similar texts in a group of :func:`_compared`.
+
+    Each two texts are compared unless a class holds both by then, or they also share
+    a bucket with a smaller number and are compared there. Two texts of one piece are
+    compared in the bucket's groups that start with piece 0.
+    """
+    nodes, pieces, bucket = group["node"].to_numpy(), group["piece"].to_numpy(), group["bucket"].iloc[0]
+    inside = group["first"].iloc[0] == 0
+    texts = [np.frombuffer(w, "<u4") for w in group["words"]]
+    buckets = [set(b.tolist()) for b in group["buckets"]]
+    _, classes = np.unique(group["root"], return_inverse=True)
+    lengths = np.array([len(t) for t in texts])
+    bins = np.stack([np.bincount(t % WORD_BINS, minlength=WORD_BINS) for t in texts]).astype(np.int32)
+    links = []
+    for i in range(len(texts) - 1):
+        use = classes[i + 1 :] != classes[i]
+        if not inside:
+            use &= pieces[i + 1 :] != pieces[i]
+        others = np.flatnonzero(use) + i + 1
+        # An edit changes at most two counts by one, or one count and the length.
+        least = (np.abs(bins[others] - bins[i]).sum(axis=1) + np.abs(lengths[others] - lengths[i])) // 2
+        for j in others[least <= np.maximum(lengths[others], lengths[i]) * (1 - similarity) + 1e-9]:
+            if classes[i] != classes[j] and min(buckets[i] & buckets[j]) == bucket and similar(texts[i], texts[j], similarity):
+                links.append((nodes[i], nodes[j]))
+                classes[classes == classes[j]] = classes[i]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _compared(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between the classes of each bucket, with all its texts compared.
+
+    ``members`` have ``bucket``, ``node`` and ``root``, whether they are of the bucket's
+    ``main`` class, and into how many pieces its ``main_pieces`` and ``rest_pieces`` are
+    cut. Each two pieces meet in one group, except for two of the main class.
+    """
+    number = F.xxhash64("node", "bucket")
+    piece = F.when(F.col("main"), F.pmod(number, "main_pieces")).otherwise(F.col("main_pieces") + F.pmod(number, "rest_pieces"))
+    cut = members.withColumn("piece", piece.cast("int"))
+    others = F.expr("filter(sequence(0, int(main_pieces + rest_pieces - 1)), x -> x <> piece and greatest(x, piece) >= main_pieces)")
+    cut = cut.select("bucket", "node", "root", "piece", F.explode(others).alias("other"))
+    cut = cut.select("bucket", "node", "root", "piece", F.least("piece", "other").alias("first"), F.greatest("piece", "other").alias("second"))
+    shared = members.groupBy(F.col("node").alias("of")).agg(F.collect_list("bucket").alias("buckets"))
+    shared = shared.join(texts.select("node", "words"), F.col("node") == F.col("of")).select("of", "buckets", "words")
+    held = cut.join(shared, F.col("node") == F.col("of")).drop("of")
+    return held.groupBy("bucket", "first", "second").applyInPandas(lambda group: links_within(group, similarity), "a long, b long")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``class_id`` (smallest doc_id of its class) and ``class_key``.
 
-    In each bucket of equal sketches every text is compared with one leader. Where
-    a bucket still holds several classes, further rounds compare with another
-    leader, until one finds no more texts that have a share of ``similarity`` of their
-    shingles in common. Such texts meet in most of their buckets, so a round that finds
-    none leaves none behind. Weaker links are kept as they turn up. Pairs grow with
-    the number of rows, never with its square.
+    In each bucket of equal sketches every text is compared with one leader, which
+    joins most near duplicates. Where a bucket still holds several classes, all texts
+    of different classes are compared with each other. Only in crowded buckets would
+    those pairs grow with the square of the texts: their texts get finer sketches and
+    meet again in smaller buckets. What is crowded even under the finest sketches is
+    compared in full, so every candidate is compared or already in the same class.
     """
     spark = docs.sparkSession
 
@@ -230,42 +299,41 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         .select("node", F.posexplode("sketches").alias("band", "sketch"))
         .select("node", F.xxhash64("band", "sketch").alias("bucket"))
     )
-    leaders = entries.groupBy(F.col("bucket").alias("of")).agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    leaders = stored(leaders.where("leader < last").select("of", "leader"), "leaders")
-    members = entries.join(leaders, F.col("bucket") == F.col("of")).select("bucket", "node", "leader")
-    members = stored(members, "members")
-    involved = members.select(F.col("node").alias("of")).distinct()
-    texts = sketched.join(involved, F.col("node") == F.col("of"), "left_semi").select("node", "words").dropDuplicates(["node"])
-    texts = stored(texts, "texts")
-
-    pairs = members.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-    links = stored(_verified(pairs, texts, similarity), "links")
-    turn = 0
-    classes = stored(connected_components(links), "classes")
-    while True:
-        turn += 1
-        placed = members.join(classes.withColumnRenamed("root", "found"), "node", "left")
-        placed = placed.select("bucket", "node", F.coalesce("found", "node").alias("root"))
-        mixed = (
-            placed.groupBy(F.col("bucket").alias("of"))
-            .agg(
-                F.min("root").alias("first"),
-                F.max("root").alias("last"),
-                F.min(F.struct(F.xxhash64(F.lit(turn), "node"), "node", "root")).alias("leader"),
-            )
-            .where("first < last")
-        )
-        mixed = stored(mixed.select("of", F.col("leader.node").alias("leader"), F.col("leader.root").alias("leader_root")), "mixed")
-        # Buckets of one class are settled and take no part from here on.
-        members = stored(placed.join(mixed, F.col("bucket") == F.col("of")).drop("of"), "members")
-        pairs = members.where("root <> leader_root").select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b"))
-        found = stored(_verified(pairs.distinct(), texts, similarity), "links")
-        if found.isEmpty():
-            break
-        links = links.unionAll(found)
+    texts = links = classes = None
+    for finer in (*FINER, None):
+        leaders = entries.groupBy(F.col("bucket").alias("of")).agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+        leaders = stored(leaders.where("leader < last").select("of", "leader"), "leaders")
+        members = stored(entries.join(leaders, F.col("bucket") == F.col("of")).select("bucket", "node", "leader"), "members")
+        if texts is None:
+            involved = members.select(F.col("node").alias("of")).distinct()
+            texts = sketched.join(involved, F.col("node") == F.col("of"), "left_semi").select("node", "words").dropDuplicates(["node"])
+            texts = stored(texts.withColumn("size", F.greatest(F.length("words") / 4, F.lit(LEAST_WORDS)).cast("long")), "texts")
+        pairs = members.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+        found = _verified(pairs, texts, similarity)
+        links = stored(found if links is None else links.unionAll(found), "links")
         classes = stored(connected_components(links), "classes")
-        if found.where("close").isEmpty():
+
+        placed = members.select("bucket", "node").join(classes.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left")
+        placed = placed.select("bucket", "node", F.coalesce("root", "node").alias("root"))
+        placed = stored(placed.join(texts.select(F.col("node").alias("of"), "size"), F.col("node") == F.col("of")).drop("of"), "placed")
+        parts = placed.groupBy(F.col("bucket").alias("of"), "root").agg(F.sum("size").alias("size"))
+        mixed = parts.groupBy("of").agg(F.max(F.struct("size", "root")).alias("most"), F.sum("size").alias("size")).where("size > most.size")
+        main, rest = F.col("most.size"), F.col("size") - F.col("most.size")
+        mixed = mixed.select(
+            "of",
+            F.col("most.root").alias("main_root"),
+            F.ceil(main / PIECE_WORDS).alias("main_pieces"),
+            F.ceil(rest / PIECE_WORDS).alias("rest_pieces"),
+        )
+        mixed = stored(mixed, "mixed")
+        members = placed.join(mixed, F.col("bucket") == F.col("of")).withColumn("main", F.col("root") == F.col("main_root"))
+        crowded = F.col("rest_pieces") > 1 if finer else F.lit(False)
+        links = links.unionAll(stored(_compared(members.where(~crowded), texts, similarity), "links"))
+        if mixed.where(crowded).isEmpty():
             break
+        again = members.where(crowded).select(F.col("node").alias("of")).distinct()
+        entries = stored(_finer_entries(texts.join(again, F.col("node") == F.col("of"), "left_semi"), *finer), "entries")
+    classes = stored(connected_components(links), "classes")
 
     rooted = sketched.select("doc_id", "node").join(classes.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left")
     rooted = rooted.select("doc_id", F.coalesce("root", "node").alias("class_key"))
