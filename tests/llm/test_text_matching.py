@@ -100,10 +100,9 @@ def test_near_duplicates_are_found_and_others_left_alone(spark):
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("piece_words, finer", [(near_duplicates.PIECE_WORDS, near_duplicates.FINER), (2000, near_duplicates.FINER), (2000, ())])
-def test_near_duplicates_made_of_common_passages_are_found(spark, monkeypatch, piece_words, finer):
+@pytest.mark.parametrize("piece_words", [near_duplicates.PIECE_WORDS, 2000])
+def test_near_duplicates_made_of_common_passages_are_found(spark, monkeypatch, piece_words):
     monkeypatch.setattr(near_duplicates, "PIECE_WORDS", piece_words)
-    monkeypatch.setattr(near_duplicates, "FINER", finer)
     rnd = random.Random(8)
     passages = [[[f"w{rnd.randrange(5000)}" for _ in range(24)] for _ in range(3)] for _ in range(10)]
     # Any two texts differ in three passages of ten or more, so they are no near duplicates.
@@ -114,9 +113,11 @@ def test_near_duplicates_made_of_common_passages_are_found(spark, monkeypatch, p
             chosen.append(new)
     texts = [[w for variants, c in zip(passages, picks) for w in variants[c]] for picks in chosen]
     copies = [[*text[:100], "changed", *text[101:]] for text in texts[:6]]
+    # With one word of ten changed, these meet their originals only in buckets with many other texts.
+    copies += [[f"new{i}" if i % 10 == 5 else w for i, w in enumerate(text)] for text in texts[13:18]]
     docs = spark.createDataFrame([(i, " ".join(t), 0, "") for i, t in enumerate(texts + copies)], DOCS)
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
-    assert got == {i: i for i in range(300)} | {300 + i: i for i in range(6)}
+    assert got == {i: i for i in range(300)} | {300 + i: x for i, x in enumerate([*range(6), *range(13, 18)])}
 
 
 def test_components_of_chains_and_stars(spark):

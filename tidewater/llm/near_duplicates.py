@@ -13,7 +13,7 @@ are the connected components of such links.
 - Candidates are verified by an alignment limited to the band that the
   allowed edits can reach.
 - Texts built from very common passages share their sketches with many others.
-  They are sketched again with more shingles to a sketch, which tells them apart.
+  Such crowds are cut into pieces, and each two pieces are compared in a task.
 
 NULL and empty texts have no words and form one class of copies. Texts under
 five words have copies only. Keys may repeat or be NULL: rows are classed by text,
@@ -37,10 +37,6 @@ SIMILARITY = 0.8
 SHINGLE = 5
 PER_SKETCH = 2
 SKETCHES = 32
-# Sketches joined into one, and how many of those, for each further look at crowded
-# buckets. Texts with 0.8 of their shingles in common miss each other in all of them
-# with a chance below 1 in 10 million.
-FINER = ((2, 48), (4, 112))
 # Texts of a bucket are compared in pieces of about so many words; short texts count as ``LEAST_WORDS``.
 PIECE_WORDS = 40_000
 LEAST_WORDS = 400
@@ -98,22 +94,18 @@ def labelled(shingles: np.ndarray) -> np.ndarray:
     return _mix(out)
 
 
-def _hash_functions(seed: int, number: int) -> np.ndarray:
-    return np.random.default_rng(seed).integers(0, 1 << 63, number, np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(5).integers(0, 1 << 63, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-_FACTORS = _hash_functions(5, SKETCHES)
-
-
-def order_sketches(shingles: np.ndarray, factors: np.ndarray = _FACTORS) -> np.ndarray:
-    """A hash for each of ``factors``: the smallest shingles under that hash function in text order."""
+def order_sketches(shingles: np.ndarray) -> np.ndarray:
+    """``SKETCHES`` hashes, each of the smallest shingles under one hash function in text order."""
     n = len(shingles)
     if n == 0:
         return np.zeros(0, np.int64)
-    out = np.zeros(len(factors), np.uint64)
+    out = np.zeros(SKETCHES, np.uint64)
     step = max(1, 2_000_000 // n)
-    for a in range(0, len(factors), step):
-        ranks = shingles[None, :] * factors[a : a + step, None]
+    for a in range(0, SKETCHES, step):
+        ranks = shingles[None, :] * _FACTORS[a : a + step, None]
         rows = np.arange(len(ranks))
         chosen = []
         for _ in range(min(PER_SKETCH, n)):
@@ -213,22 +205,6 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
     return both.mapInPandas(run, "a long, b long")
 
 
-def _finer_entries(texts: DataFrame, joined: int, number: int) -> DataFrame:
-    """``node`` and ``bucket`` of the texts for ``number`` sketches, each of ``joined`` plain ones."""
-    factors = _hash_functions(joined, joined * number)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for node, words in zip(batch["node"], batch["words"]):
-                shingles = labelled(word_shingles(np.frombuffer(words, "<u4").astype(np.uint64)))
-                out = np.full(number, joined, np.uint64)
-                for part in order_sketches(shingles, factors).view(np.uint64).reshape(joined, number):
-                    out = _mix(out * _SPREAD + part)
-                yield pd.DataFrame({"node": node, "bucket": _mix(out + np.arange(number, dtype=np.uint64)).view(np.int64)})
-
-    return texts.select("node", "words").mapInPandas(run, "node long, bucket long")
-
-
 def links_within(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """Links that join all classes with similar texts in a group of :func:`_compared`.
 
@@ -282,10 +258,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     In each bucket of equal sketches every text is compared with one leader, which
     joins most near duplicates. Where a bucket still holds several classes, all texts
-    of different classes are compared with each other. Only in crowded buckets would
-    those pairs grow with the square of the texts: their texts get finer sketches and
-    meet again in smaller buckets. What is crowded even under the finest sketches is
-    compared in full, so every candidate is compared or already in the same class.
+    of different classes are compared with each other, so every two candidates are
+    compared or already in the same class. In a bucket of many classes that work
+    grows with the square of the texts outside the largest one.
     """
     spark = docs.sparkSession
 
@@ -299,40 +274,31 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         .select("node", F.posexplode("sketches").alias("band", "sketch"))
         .select("node", F.xxhash64("band", "sketch").alias("bucket"))
     )
-    texts = links = classes = None
-    for finer in (*FINER, None):
-        leaders = entries.groupBy(F.col("bucket").alias("of")).agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-        leaders = stored(leaders.where("leader < last").select("of", "leader"), "leaders")
-        members = stored(entries.join(leaders, F.col("bucket") == F.col("of")).select("bucket", "node", "leader"), "members")
-        if texts is None:
-            involved = members.select(F.col("node").alias("of")).distinct()
-            texts = sketched.join(involved, F.col("node") == F.col("of"), "left_semi").select("node", "words").dropDuplicates(["node"])
-            texts = stored(texts.withColumn("size", F.greatest(F.length("words") / 4, F.lit(LEAST_WORDS)).cast("long")), "texts")
-        pairs = members.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-        found = _verified(pairs, texts, similarity)
-        links = stored(found if links is None else links.unionAll(found), "links")
-        classes = stored(connected_components(links), "classes")
-
-        placed = members.select("bucket", "node").join(classes.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left")
-        placed = placed.select("bucket", "node", F.coalesce("root", "node").alias("root"))
-        placed = stored(placed.join(texts.select(F.col("node").alias("of"), "size"), F.col("node") == F.col("of")).drop("of"), "placed")
-        parts = placed.groupBy(F.col("bucket").alias("of"), "root").agg(F.sum("size").alias("size"))
-        mixed = parts.groupBy("of").agg(F.max(F.struct("size", "root")).alias("most"), F.sum("size").alias("size")).where("size > most.size")
-        main, rest = F.col("most.size"), F.col("size") - F.col("most.size")
-        mixed = mixed.select(
-            "of",
-            F.col("most.root").alias("main_root"),
-            F.ceil(main / PIECE_WORDS).alias("main_pieces"),
-            F.ceil(rest / PIECE_WORDS).alias("rest_pieces"),
-        )
-        mixed = stored(mixed, "mixed")
-        members = placed.join(mixed, F.col("bucket") == F.col("of")).withColumn("main", F.col("root") == F.col("main_root"))
-        crowded = F.col("rest_pieces") > 1 if finer else F.lit(False)
-        links = links.unionAll(stored(_compared(members.where(~crowded), texts, similarity), "links"))
-        if mixed.where(crowded).isEmpty():
-            break
-        again = members.where(crowded).select(F.col("node").alias("of")).distinct()
-        entries = stored(_finer_entries(texts.join(again, F.col("node") == F.col("of"), "left_semi"), *finer), "entries")
+    leaders = entries.groupBy(F.col("bucket").alias("of")).agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+    leaders = stored(leaders.where("leader < last").select("of", "leader"), "leaders")
+    members = stored(entries.join(leaders, F.col("bucket") == F.col("of")).select("bucket", "node", "leader"), "members")
+    involved = members.select(F.col("node").alias("of")).distinct()
+    texts = sketched.join(involved, F.col("node") == F.col("of"), "left_semi").select("node", "words").dropDuplicates(["node"])
+    texts = stored(texts.withColumn("size", F.greatest(F.length("words") / 4, F.lit(LEAST_WORDS)).cast("long")), "texts")
+    pairs = members.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+    links = stored(_verified(pairs, texts, similarity), "links")
+    classes = stored(connected_components(links), "classes")
+
+    placed = members.select("bucket", "node").join(classes.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left")
+    placed = placed.select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    placed = stored(placed.join(texts.select(F.col("node").alias("of"), "size"), F.col("node") == F.col("of")).drop("of"), "placed")
+    parts = placed.groupBy(F.col("bucket").alias("of"), "root").agg(F.sum("size").alias("size"))
+    mixed = parts.groupBy("of").agg(F.max(F.struct("size", "root")).alias("most"), F.sum("size").alias("size")).where("size > most.size")
+    main, rest = F.col("most.size"), F.col("size") - F.col("most.size")
+    mixed = mixed.select(
+        "of",
+        F.col("most.root").alias("main_root"),
+        F.ceil(main / PIECE_WORDS).alias("main_pieces"),
+        F.ceil(rest / PIECE_WORDS).alias("rest_pieces"),
+    )
+    mixed = stored(mixed, "mixed")
+    members = placed.join(mixed, F.col("bucket") == F.col("of")).withColumn("main", F.col("root") == F.col("main_root"))
+    links = links.unionAll(stored(_compared(members, texts, similarity), "links"))
     classes = stored(connected_components(links), "classes")
 
     rooted = sketched.select("doc_id", "node").join(classes.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left")
