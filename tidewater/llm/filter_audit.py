@@ -33,10 +33,9 @@ _ORDERS = """
 WITH RECURSIVE steps (part, prefix, applied, kept, removed, redundant, unique_fails, good_lost, toxic_lost) AS (
   SELECT part, '', 0, 0L, 0L, 0L, 0L, 0L, 0L FROM {{cells}}
   UNION ALL
-  SELECT c.part, s.prefix || f.letter, s.applied | f.bit,
+  SELECT c.part, s.prefix || s.f.letter, s.applied | s.f.bit,
          {kept}, {removed}, {redundant}, {unique}, {good}, {toxic}
-  FROM steps s
-  JOIN {{filters}} f ON s.applied & f.bit = 0
+  FROM (SELECT part, prefix, applied, explode(filter({filters}, f -> applied & f.bit = 0)) AS f FROM steps) s
   JOIN {{cells}} c ON c.part = s.part
 )
 SELECT * FROM steps LIMIT ALL
@@ -115,20 +114,21 @@ def order_steps(cells: DataFrame, letters: str = LETTERS) -> DataFrame:
     ``shapley`` sums what a step's filter removes over all orders.
     """
     spark = cells.sparkSession
-    filters = spark.createDataFrame([(x, 1 << i) for i, x in enumerate(letters)], "letter string, bit int")
-    here = "x.mask & s.applied = 0 and x.mask & f.bit <> 0"
+    filters = ", ".join(f"struct('{x}' AS letter, {1 << i} AS bit)" for i, x in enumerate(letters))
+    here = "x.mask & s.applied = 0 and x.mask & s.f.bit <> 0"
     query = _ORDERS.format(
-        kept=_total("docs", "x.mask & (s.applied | f.bit) = 0"),
+        filters=f"array({filters})",
+        kept=_total("docs", "x.mask & (s.applied | s.f.bit) = 0"),
         removed=_total("docs", here),
-        redundant=_total("docs", "x.mask & s.applied <> 0 and x.mask & f.bit <> 0"),
-        unique=_total("docs", "x.mask = f.bit"),
+        redundant=_total("docs", "x.mask & s.applied <> 0 and x.mask & s.f.bit <> 0"),
+        unique=_total("docs", "x.mask = s.f.bit"),
         good=_total("good", here),
         toxic=_total("toxic", here),
     )
     # Every level reads the cells again.
     cells = write_table(cells, run_folder(spark, "filter-cells"))
     # Orders that begin alike share their first steps, which the recursion counts once.
-    steps = write_table(spark.sql(query, cells=cells, filters=filters), run_folder(spark, "filter-steps"))
+    steps = write_table(spark.sql(query, cells=cells), run_folder(spark, "filter-steps"))
     orders = steps.where(F.length("prefix") == len(letters)).select("part", F.col("prefix").alias("filter_order"))
     at = F.explode(F.sequence(F.lit(1), F.lit(len(letters)))).alias("step")
     every = orders.select("part", "filter_order", at).withColumn("prefix", F.expr("left(filter_order, step)"))
