@@ -1,171 +1,126 @@
 """Change-feed consumers with a durable offset.
 
-A consumer owns a folder. Each applied run writes its output first (a new
-folder named for the version it reaches), then appends one record to the
-consumer's offset log naming that version and output. The record is the
-commit: a run that dies before it leaves the old offset and output in force,
-and a replayed run finds the offset already past its versions and does
-nothing. Outputs are never overwritten in place, so a run never reads the
-files it writes.
+A consumer owns a folder with its table, its runs and the changes that each run
+applied. A run stores its net changes, records them as the new offset and then merges
+them. If it dies in between, the next consumer on that folder merges the last recorded
+changes again before anything else, which leaves rows that already have them as they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timestamps import ntz
 from . import history as H
-from .commitlog import CommitLog
-from .merge import merge_changes
+from .merge import KeyedTable, change_clauses
+from .runs import RunTable
 
-LOG_SCHEMA = "run_at timestamp_ntz, from_version bigint, to_version bigint, output string, inserts bigint, updates bigint, deletes bigint"
+RUN_COLUMNS = "run_at timestamp_ntz, from_version bigint, to_version bigint, changes string, inserts bigint, updates bigint, deletes bigint"
 
 
-class OffsetLog:
-    """Append-only log of committed runs of one consumer."""
+class DimensionSync:
+    """Keep a type 1 dimension in step with a history by merging net changes.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.log = CommitLog(spark, f"{self.folder}/_offsets")
-        self._last = None
+    ``seed`` writes the table at the start version; ``run`` applies the net
+    changes from the recorded offset up to a version.
+    """
 
-    def entries(self) -> DataFrame:
-        """Committed runs as a DataFrame (one row per run: metadata only)."""
-        names = [f.split()[0] for f in LOG_SCHEMA.split(", ")]
-        rows = [tuple(r.get(n) for n in names) for r in self.log.records()]
-        return self.spark.createDataFrame(rows, LOG_SCHEMA)
+    def __init__(self, spark: SparkSession, folder: str, key: str, payload: Sequence[str], partitions: int = 16):
+        self.spark, self.folder, self.key, self.payload, self.partitions = spark, folder.rstrip("/"), key, list(payload), partitions
+        self.runs = RunTable(spark, f"{self.folder}/runs", RUN_COLUMNS)
+        self._dimension: KeyedTable | None = None
+        self._last: Row | None = None
 
-    def last(self):
-        """The newest committed run as a Row, or None.
+    def last(self) -> Row | None:
+        """The newest run, whose changes are in the table; None before seeding.
 
-        Read from storage once, then kept current by this object's commits
-        (one writer per consumer).
+        Read from storage once and then kept, as a consumer has one writer.
         """
         if self._last is None:
-            rec = self.log.latest()
-            self._last = None if rec is None else Row(**rec)
+            last = self.runs.last()
+            if last is not None:
+                self._apply(last.changes)
+                self._last = last
         return self._last
 
-    def commit(self, run_at, from_version, to_version, output, counts=(None, None, None)) -> None:
-        """Record a committed run (written after its output)."""
-        names = [f.split()[0] for f in LOG_SCHEMA.split(", ")]
-        record = dict(zip(names, (run_at, from_version, to_version, output, *counts)))
-        self.log.append(record)
-        self._last = Row(**record)
-
-
-class DimensionSync:
-    """Keep a type 1 dimension in step with a history by merging net changes.
-
-    ``seed`` writes the table at the start version; ``run`` applies the net
-    changes from the committed offset up to a version and commits both.
-    """
+    def _apply(self, changes: str) -> None:
+        rows = self.spark.read.parquet(changes)
+        if self._dimension is None:
+            schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in [self.key, *self.payload])
+            self._dimension = KeyedTable(self.spark, f"{self.folder}/dimension", self.key, schema, self.partitions)
+        self._dimension.merge(rows, change_clauses())
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, payload: Sequence[str]):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.key = key
-        self.payload = list(payload)
-        self.log = OffsetLog(spark, folder)
-
-    def _out(self, version) -> str:
-        return f"{self.folder}/dim/version={version}"
+    def _record(self, changes: DataFrame, run_at, start, end) -> None:
+        path = f"{self.folder}/changes/version={end}"
+        changes.write.mode("overwrite").parquet(path)
+        updated, action = F.col("is_update"), F.col("action")
+        counts = self.spark.read.parquet(path).agg(
+            F.count_if((action == "INSERT") & ~updated).alias("inserts"),
+            F.count_if((action == "INSERT") & updated).alias("updates"),
+            F.count_if((action == "DELETE") & ~updated).alias("deletes"),
+        ).first()
+        row = self.runs.add(run_at=run_at, from_version=start, to_version=end, changes=path, **counts.asDict())
+        self._apply(path)
+        self._last = row
 
     def seed(self, history: DataFrame, version, run_at=None) -> None:
-        """Write the table at ``version`` as the first output, unless seeded."""
-        if self.log.last() is not None:
-            return
-        out = self._out(version)
-        H.snapshot(history, version, self.key, self.payload).write.mode("overwrite").parquet(out)
-        self.log.commit(run_at, None, version, out)
-
-    def offset(self):
-        """The committed version, or None before seeding."""
-        last = self.log.last()
-        return None if last is None else last["to_version"]
+        """Write the table at ``version`` unless it was seeded before."""
+        if self.last() is None:
+            rows = H.snapshot(history, version, self.key, self.payload)
+            self._record(rows.select("*", F.lit("INSERT").alias("action"), F.lit(False).alias("is_update")), run_at, None, version)
 
     def table(self) -> DataFrame:
-        """The dimension as of the committed offset."""
-        last = self.log.last()
-        if last is None:
+        """The dimension as of the last run."""
+        if self.last() is None:
             raise RuntimeError("dimension is not seeded")
-        return self.spark.read.parquet(last["output"])
+        return self._dimension.table()
 
     def run(self, history: DataFrame, to_version, run_at=None) -> bool:
         """Apply changes up to ``to_version``; False when nothing is pending."""
-        last = self.log.last()
+        last = self.last()
         if last is None:
             raise RuntimeError("dimension is not seeded")
-        start = last["to_version"]
+        start = last.to_version
         if to_version is None or to_version <= start:
             return False
-        # The net changes are stored once and merged from the files.
-        staged = f"{self.folder}/changes/version={to_version}"
         touched = H.changed_since(history, start, to_version, self.key)
-        H.net_changes(touched, start, to_version, self.key, self.payload).write.mode("overwrite").parquet(staged)
-        changes = self.spark.read.parquet(staged)
-        current = self.spark.read.parquet(last["output"])
-        out = self._out(to_version)
-        merge_changes(current, changes, self.key, self.payload).write.mode("overwrite").parquet(out)
-        updated, action = F.col("is_update"), F.col("action")
-        counts = changes.agg(
-            F.count_if((action == "INSERT") & ~updated),
-            F.count_if((action == "INSERT") & updated),
-            F.count_if((action == "DELETE") & ~updated),
-        ).first()
-        self.log.commit(run_at, start, to_version, out, tuple(counts))
+        self._record(H.net_changes(touched, start, to_version, self.key, self.payload), run_at, start, to_version)
         return True
 
 
-def catch_up(sync: "DimensionSync", history: DataFrame, runs: Sequence[tuple]) -> bool:
+def catch_up(sync: DimensionSync, history: DataFrame, runs: Sequence[tuple]) -> bool:
     """Apply scheduled runs ``(run_at, newest_version)`` in time order.
 
-    Each run merges its own changes and commits its own offset, so a backlog
+    Each run merges its own changes and records its own offset, so a backlog
     that stops halfway goes on from the last applied run. Runs that find no new
     version do nothing. Returns whether any run was applied.
     """
     return any([sync.run(history, newest, run_at) for run_at, newest in runs])
 
 
-def run_records(sync: "DimensionSync") -> DataFrame:
+def run_records(sync: DimensionSync) -> DataFrame:
     """One row per applied run: its versions and what it merged."""
-    runs = sync.log.entries().where("from_version is not null")
+    runs = sync.runs.entries().where("from_version is not null")
     return runs.select("run_at", "from_version", "to_version", "inserts", "updates", "deletes")
 
 
-def newest_versions(history: DataFrame, run_times: Sequence, committed: str = "committed_at", version: str = "version") -> list[tuple]:
-    """``(run_at, newest version committed before run_at)`` per run time."""
-    commits = sorted(H.versions(history, version, committed=committed).select(version, committed).collect(), key=lambda r: r[0])
-    out = []
-    for run_at in run_times:
-        newest = None
-        for r in commits:
-            if r[1] < run_at:
-                newest = r[0]
-        out.append((run_at, newest))
-    return out
-
+def newest_versions(
+    history: DataFrame, run_times: Sequence[dt.datetime], committed: str = "committed_at", version: str = "version"
+) -> list[tuple]:
+    """``(run_at, newest version committed before run_at)`` per run time.
 
-def run_schedule(
-    history: DataFrame,
-    run_times: Sequence,
-    step: Callable[[object, object], None],
-    committed: str = "committed_at",
-    version: str = "version",
-) -> None:
-    """Call ``step(run_at, newest_version)`` for each run time, in order.
-
-    The newest version is the greatest one committed before the run time;
-    the version table is aggregated once and is one row per statement.
+    Versions are counted by the run that first sees them, so the driver gets one row a run.
     """
-    commits = H.versions(history, version, committed=committed).select(version, committed).collect()
-    commits.sort(key=lambda r: r[0])
-    for run_at in run_times:
-        newest = None
-        for r in commits:
-            if r[1] < run_at:
-                newest = r[0]
-        step(run_at, newest)
+    times = sorted(run_times)
+    seen_by = F.size(F.filter(F.array(*[ntz(t) for t in times]), lambda t: t <= F.col(committed))) if times else F.lit(0)
+    newest = dict(history.groupBy(seen_by.alias("i")).agg(F.max(version)).collect())
+    out, top = [], None
+    for i, at in enumerate(times):
+        found = newest.get(i)
+        top = found if top is None or (found is not None and found > top) else top
+        out.append((at, top))
+    return out

@@ -1,6 +1,19 @@
-"""Merging change rows into a target table.
+"""Merging source rows into a target table by clauses that the caller lists.
 
-``merge_changes`` applies the three clauses a change-feed consumer uses:
+``merge`` joins source rows ``s`` to target rows ``t`` on a key and applies, to each
+pair or unmatched row, the first clause whose condition holds. Conditions and values
+are expressions over ``t.<column>`` and ``s.<column>``:
+
+    merge(products, lines, "product_id", [
+        delete_matched(F.col("s.discontinued")),
+        update_matched(F.expr("s.changed_at > t.changed_at")),
+        insert_unmatched(),
+    ])
+
+NULL keys never match. Two source rows that both change one target row are an error,
+raised while the merge runs; source rows that fire no clause have no effect.
+
+``change_clauses()`` are the three clauses a change-feed consumer uses:
 
 ============  ==========  ============  ===========================
 key matched?  action      is_update     effect
@@ -13,59 +26,156 @@ either        other                     ignored
 
 This is not an upsert: a plain insert of a key already present is ignored,
 deleting and re-inserting a key in one batch removes it, and two inserts of
-one new key both land. NULL keys never match.
-
-Rows that can only fire on a match are joined to the target; rows that can
-only fire without one are anti-joined to it. Dropping every row that fires no
-clause before joining keeps a target row from being duplicated. When change
-batches are small, adaptive execution turns both joins into broadcasts at run
-time; large batches shuffle on the key.
+one new key both land.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ..sources.stage import exists
 
-def merge_changes(target: DataFrame, changes: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Apply net change rows (``action``, ``is_update``) to ``target``.
+# Parts that rows without a key are spread over; they match nothing anyway.
+_SPREAD = 1024
 
-    ``columns`` are the target's non-key columns; they default to every
-    target column but the key. Two change rows firing on one target row are
-    an error, raised while the merge runs.
+
+@dataclass(frozen=True)
+class Clause:
+    """What happens to a matched or an unmatched row when ``condition`` holds.
+
+    ``values`` maps target columns to expressions; columns left out keep their value on
+    an update and are NULL on an insert. None takes all source columns of the same name.
     """
-    cols = list(columns) if columns is not None else [c for c in target.columns if c != key]
-    action, upd = F.col("action"), F.col("is_update")
-    on_match = changes.where(((action == "DELETE") & ~upd) | ((action == "INSERT") & upd)).select(
-        F.col(key).alias("_mk"), F.col("action").alias("_act"), *[F.col(c).alias(f"_new_{c}") for c in cols]
-    )
-    # Counted among the changes alone: the target may hold a key several times.
-    on_match = on_match.withColumn("_fired", F.count(F.lit(1)).over(Window.partitionBy("_mk")))
-    inserts = changes.where((action == "INSERT") & ~upd).select(key, *cols)
-
-    matched = target.join(on_match, target[key] == on_match["_mk"], "left")
-    matched = matched.withColumn(
-        "_act",
-        F.when(
-            F.col("_fired") > 1,
-            F.raise_error(F.concat(F.lit("merge: several change rows for key "), target[key].cast("string"))),
-        ).otherwise(F.col("_act")),
-    )
-    kept = matched.where(F.col("_act").isNull() | (F.col("_act") != "DELETE")).select(
-        target[key].alias(key),
-        *[F.when(F.col("_act") == "INSERT", F.col(f"_new_{c}")).otherwise(target[c]).alias(c) for c in cols],
+
+    action: str
+    condition: Column | None = None
+    values: Mapping[str, Column] | None = None
+
+
+def update_matched(condition: Column | None = None, values: Mapping[str, Column] | None = None) -> Clause:
+    return Clause("update", condition, values)
+
+
+def delete_matched(condition: Column | None = None) -> Clause:
+    return Clause("delete", condition)
+
+
+def insert_unmatched(condition: Column | None = None, values: Mapping[str, Column] | None = None) -> Clause:
+    return Clause("insert", condition, values)
+
+
+def merge(target: DataFrame, source: DataFrame, on: str | Sequence[str], clauses: Sequence[Clause]) -> DataFrame:
+    """``target`` after merging ``source`` into it; one join, whatever the number of clauses."""
+    keys = [on] if isinstance(on, str) else list(on)
+    names = [f"_k{i}" for i in range(len(keys))] + ["_part"]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        no_key = F.lit(False)
+        for k in keys:
+            no_key = no_key | F.col(k).isNull()
+        plain = [f.name for f in df.schema if not isinstance(f.dataType, (T.MapType, T.VariantType))]
+        spread = F.when(no_key, F.pmod(F.xxhash64(*plain), F.lit(_SPREAD))).otherwise(0)
+        return df.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], spread.alias("_part"), F.struct(*df.columns).alias(name))
+
+    # Target rows may share a key, so they are numbered within it; this needs no
+    # exchange beyond the join's own.
+    number = F.row_number().over(Window.partitionBy(*names).orderBy("_part"))
+    pairs = side(target, "t").withColumn("_row", number).join(side(source, "s"), names, "full")
+
+    t, s = F.col("t").isNotNull(), F.col("s").isNotNull()
+    fires = [
+        F.when((~t if c.action == "insert" else t & s) & (F.lit(True) if c.condition is None else c.condition), i)
+        for i, c in enumerate(clauses)
+    ]
+    pairs = pairs.withColumn("_clause", F.coalesce(*fires, F.lit(None).cast("int")))
+    own = Window.partitionBy(*names, "_row")
+    pairs = pairs.withColumn("_fired", F.count("_clause").over(own)).withColumn(
+        "_place", F.row_number().over(own.orderBy(F.col("_clause").asc_nulls_last()))
     )
-    added = inserts.join(target.select(key), key, "left_anti")
-    return kept.unionByName(added)
+    text = F.concat_ws(", ", *[F.col(n).cast("string") for n in names[:-1]])
+    clause = F.when(t & (F.col("_fired") > 1), F.raise_error(F.concat(F.lit("merge: several change rows for key "), text)).cast("int"))
+    pairs = pairs.withColumn("_clause", clause.otherwise(F.col("_clause")))
+
+    deletes = [i for i, c in enumerate(clauses) if c.action == "delete"]
+    stays = t & (F.col("_place") == 1) & ~F.coalesce(F.col("_clause").isin(deletes), F.lit(False))
+    kept = pairs.where(stays | (~t & F.col("_clause").isNotNull()))
+    return kept.select(*[_value(name, target, source, clauses) for name in target.columns])
+
+
+def _value(name: str, target: DataFrame, source: DataFrame, clauses: Sequence[Clause]) -> Column:
+    """A target column after the merge."""
+    out = F.when(F.lit(False), F.col(f"t.`{name}`"))
+    for i, c in enumerate(clauses):
+        if c.action == "delete":
+            continue
+        new = c.values.get(name) if c.values is not None else F.col(f"s.`{name}`") if name in source.columns else None
+        if new is not None:
+            out = out.when(F.col("_clause") == i, new.cast(target.schema[name].dataType))
+    return out.otherwise(F.col(f"t.`{name}`")).alias(name)
+
+
+def change_clauses() -> list[Clause]:
+    """The clauses of a change-feed consumer; see the module notes."""
+    action, update = F.col("s.action"), F.col("s.is_update")
+    return [
+        delete_matched((action == "DELETE") & ~update),
+        update_matched((action == "INSERT") & update),
+        insert_unmatched((action == "INSERT") & ~update),
+    ]
+
+
+def merge_changes(target: DataFrame, changes: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Apply net change rows (``action``, ``is_update``) to ``target``, or to its ``key`` and ``columns``."""
+    return merge(target if columns is None else target.select(key, *columns), changes, key, change_clauses())
 
 
-def insert_new_keys(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The append-only merge: add batch rows whose key is not in ``target``.
+def new_keys(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows that an append-only merge adds: those whose key is not in ``target``.
 
     Every batch row is a plain insert, so only the third clause can fire.
     Several rows of one new key in a batch are all added.
     """
-    return target.unionByName(batch.join(target.select(key), key, "left_anti"))
+    return batch.join(target.select(key), key, "left_anti")
+
+
+class KeyedTable:
+    """A Parquet table partitioned by a hash of its key, changed by merges.
+
+    A merge reads and rewrites only the partitions that hold keys of its source rows.
+    Partitions are replaced one after the other, so a merge that died halfway must be
+    repeated with the same rows; this is harmless for clauses that do nothing or the
+    same when applied again, such as upserts and the net changes of a feed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: str, partitions: int = 16):
+        self.spark, self.path, self.key, self.partitions = spark, path.rstrip("/"), key, partitions
+        self.columns = spark.createDataFrame([], schema).schema
+        self._stored = f"{schema}, no_row boolean, part int"
+
+    def _parts(self) -> DataFrame:
+        if not exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self._stored)
+        return self.spark.read.schema(self._stored).parquet(self.path)
+
+    def table(self) -> DataFrame:
+        """The rows as of the last merge."""
+        return self._parts().where("no_row is null").select(*self.columns.names)
+
+    def merge(self, source: DataFrame, clauses: Sequence[Clause]) -> list[int]:
+        """Merge ``source`` and return the partitions that were rewritten."""
+        part = F.pmod(F.hash(self.key), F.lit(self.partitions)).alias("part")
+        touched = sorted(r.part for r in source.select(part).distinct().collect())
+        if not touched:
+            return []
+        current = self._parts().where(F.col("part").isin(touched) & F.col("no_row").isNull()).select(*self.columns.names)
+        rows = merge(current, source, self.key, clauses).select("*", F.lit(None).cast("boolean").alias("no_row"), part)
+        # A partition without rows would be left as it was, so each gets a mark as well.
+        marks = self.spark.createDataFrame([(p, True) for p in touched], "part int, no_row boolean")
+        every = rows.unionByName(marks, allowMissingColumns=True).repartition("part")
+        every.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(self.path)
+        return touched

@@ -17,6 +17,7 @@ from ..functions.timestamps import ntz
 from ..operators import consume as C
 from ..operators import dml
 from ..operators import history as H
+from ..operators.runs import RunTable
 from ..session import read_table, run_folder, write_table
 
 KEY = "bike_id"
@@ -83,7 +84,7 @@ def bike_dim_sync(spark: SparkSession, folder: str) -> DataFrame:
     sync = C.DimensionSync(spark, out, KEY, PAYLOAD)
     sync.seed(hist, 1)
     span = hist.agg(F.min("committed_at"), F.max("committed_at")).first()
-    C.run_schedule(hist, monthly_runs(*span), lambda at, v: sync.run(hist, v, at))
+    C.catch_up(sync, hist, C.newest_versions(hist, monthly_runs(*span)))
     sync.run(hist, H.latest_version(hist))
     return sync.table()
 
@@ -140,7 +141,7 @@ def bike_changes_multi_consumer(spark: SparkSession, folder: str) -> DataFrame:
     offsets = {}
     for name, at in times.items():
         start = H.version_at(hist, at)
-        C.OffsetLog(spark, f"{out}/{name}").commit(at, None, start, None)
+        RunTable(spark, f"{out}/{name}", C.RUN_COLUMNS).add(run_at=at, to_version=start)
         offsets[name] = start if start is not None else 0
     return H.net_change_counts_by_offset(hist, offsets, end, KEY, PAYLOAD)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import run_folder
 from ..sources import csv, stage
-from ..sources.load import Ledger, load
+from ..sources.load import Ledger, after_header, load, loaded_rows, parse_lines
 
 ORDER_FIELDS = csv.fields_for(
     [("order_id", "bigint"), ("order_date", "date"), ("product_id", "bigint"), ("quantity", "decimal(38,0)"), ("shop_id", "bigint")]
@@ -79,8 +79,8 @@ def external_orders_table(spark: SparkSession, root: str) -> DataFrame:
     ``value`` maps c1, c2, ... to every field present in the line. The
     result is a lazy view over the files: each query reads them again.
     """
-    lines = stage.read_lines(spark, root, prefix=ORDERS)
-    rows = lines.where(F.col("line_no") > 1).select("file_path", csv.fields(F.col("line")).alias("fields"))
+    lines = stage.without_first_line(stage.scan_folder(spark, root, ORDERS))
+    rows = lines.select(stage.relative_path(F.col("uri"), root).alias("file_path"), csv.fields(F.col("line")).alias("fields"))
     typed = csv.typed_rows(rows, ORDER_FIELDS)
     names = F.transform(F.sequence(F.lit(1), F.size("fields")), lambda i: F.concat(F.lit("c"), i.cast("string")))
     return typed.select("file_path", F.map_from_arrays(names, F.col("fields")).alias("value"), *ORDER_COLUMNS)
@@ -112,16 +112,27 @@ def load_orders_abort(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_orders_errors(spark: SparkSession, root: str) -> DataFrame:
     """Dry run: every error of every order file; nothing is written."""
-    result = load(spark, root, ORDER_FIELDS, prefix=ORDERS, width=5, policy="validate", scratch=_out(spark, "validate"))
+    result = load(spark, root, ORDER_FIELDS, prefix=ORDERS, width=5, policy="validate")
     return result.rejects.select(
         "file_path", "file_row_number", "column_name", "error_kind", "rejected_record", "error"
     )
 
 
 def validate_orders_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """Dry run returning the first ``n`` order rows, failing if one is bad."""
-    result = load(spark, root, ORDER_FIELDS, prefix=ORDERS, width=5, policy="validate", scratch=_out(spark, "validate_rows"))
-    first = result.rows.orderBy("file_path", "file_row_number").limit(n)
+    """Dry run returning the first ``n`` order rows, failing if one is bad.
+
+    Reads only as many files, in path order, as it takes to find ``n`` rows.
+    """
+    files = stage.select_files(stage.list_files(spark, root), ORDERS)
+    n_files, n_read = files.count(), n
+    while True:
+        first_files = files.orderBy("file_path").limit(n_read)
+        lines = parse_lines(stage.scan_files(spark, root, first_files), ORDER_FIELDS, 5)
+        rows = after_header(stage.numbered(lines, root), 1)
+        first = rows.orderBy("file_path", "file_row_number").limit(n)
+        if n_read >= n_files or first.count() == n:
+            break
+        n_read *= 4
     bad = first.where(F.size("errors") > 0).select("file_path", "file_row_number", F.col("errors")[0]["error"]).first()
     if bad is not None:
         raise ValueError(f"validation failed at {bad[0]} row {bad[1]}: {bad[2]}")
@@ -135,7 +146,7 @@ def load_orders_distinct(spark: SparkSession, root: str) -> DataFrame:
         spark, root, ORDER_FIELDS, prefix=ORDERS, width=None, policy="continue", distinct=True,
         target=f"{out}/orders", scratch=f"{out}/scratch", keep=(),
     )
-    return spark.read.parquet(f"{out}/orders")
+    return loaded_rows(spark, f"{out}/orders")
 
 
 def load_orders_pattern(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +156,7 @@ def load_orders_pattern(spark: SparkSession, root: str) -> DataFrame:
         spark, root, ORDER_FIELDS, prefix="orders/2025-03-", pattern=r".*orders_[0-9]+_[0-9]+[.]csv", width=5,
         policy="continue", target=f"{out}/orders", scratch=f"{out}/scratch",
     )
-    return spark.read.parquet(f"{out}/orders")
+    return loaded_rows(spark, f"{out}/orders")
 
 
 def load_force_reload(spark: SparkSession, root: str) -> DataFrame:
@@ -175,10 +186,9 @@ def load_orders_ledger(spark: SparkSession, root: str) -> DataFrame:
     for name, force in [("first", False), ("repeat", False), ("forced", True)]:
         load(
             spark, root, ORDER_FIELDS, prefix=ORDERS, width=5, policy="continue", target=f"{out}/orders",
-            ledger=ledger, force=force, scratch=f"{out}/{name}",
+            ledger=ledger, force=force, load_id=name, scratch=f"{out}/{name}",
         )
-    load_name = F.substring_index("load_id", "/", -1).alias("load")
-    return ledger.entries().select("file_path", load_name, "status", "rows_parsed", "rows_loaded", "errors_seen", "first_error")
+    return ledger.entries().select("file_path", F.col("load_id").alias("load"), "status", "rows_parsed", "rows_loaded", "errors_seen", "first_error")
 
 
 def load_for_purge(spark: SparkSession, root: str):
@@ -199,11 +209,12 @@ def files_left(spark: SparkSession, root: str, report: DataFrame) -> DataFrame:
 
 def _lenient_load(spark: SparkSession, root: str, name: str, prefix: str, fields) -> DataFrame:
     out = _out(spark, name)
+    ledger = Ledger(spark, f"{out}/ledger")
     load(
         spark, root, fields, prefix=prefix, width=None, policy="continue", target=f"{out}/table",
-        rejects_path=f"{out}/rejects", ledger=Ledger(spark, f"{out}/ledger"), scratch=f"{out}/scratch",
+        rejects_path=f"{out}/rejects", ledger=ledger, scratch=f"{out}/scratch",
     )
-    return spark.read.parquet(f"{out}/table")
+    return loaded_rows(spark, f"{out}/table", ledger)
 
 
 def raw_orders_csv_load(spark: SparkSession, root: str) -> DataFrame:

@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import minutes_since, ntz, plus_minutes
-from ..operators.commitlog import CommitLog
 from ..operators.joins import maybe_broadcast
 from ..operators.keys import assign_sequence, extend_keys
-from ..operators.merge import insert_new_keys
+from ..operators.merge import new_keys
+from ..operators.runs import RunTable
 from ..session import read_table, run_folder, write_table
 from ..sources.stage import exists
 
@@ -78,55 +78,55 @@ def earliest_batch_rows(rows: DataFrame, key: str, slot: Column) -> DataFrame:
 class AppendOnlyRefresh:
     """A target kept current from the append-only feed of a raw table.
 
-    Runs are catch-up runs: each takes the raw rows loaded since the last
-    committed run, applies their batches in order as one merge, writes a
-    new target folder and then commits its offset. A run with nothing
-    pending writes nothing.
+    Runs are catch-up runs: each takes the raw rows of all whole batches loaded since the
+    last run and adds those whose key the target does not hold, in a folder of their
+    own that counts once the run is recorded. Nothing is rewritten, and a run with
+    nothing pending writes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, feed: Feed):
-        from ..operators.consume import OffsetLog
+        self.spark, self.feed, self.folder = spark, feed, folder.rstrip("/")
+        self.runs = RunTable(spark, f"{self.folder}/runs", "loaded_before timestamp_ntz, rows string")
 
-        self.spark, self.feed = spark, feed
-        self.folder = folder.rstrip("/")
-        self.log = OffsetLog(spark, self.folder)
+    def _add(self, rows: DataFrame, loaded_before: dt.datetime) -> None:
+        path = f"{self.folder}/rows/{loaded_before:%Y%m%dT%H%M%S%f}"
+        rows.select(*self.feed.columns).write.mode("overwrite").parquet(path)
+        self.runs.add(loaded_before=loaded_before, rows=path)
 
     def seed(self, raw: DataFrame) -> None:
-        """Write the rows loaded before the seed end as the first target."""
-        if self.log.last() is not None:
-            return
-        out = f"{self.folder}/target/seed"
-        raw.where(F.col("loaded_at") < ntz(SEED_END)).select(*self.feed.columns).write.mode("overwrite").parquet(out)
-        self.log.commit(SEED_END, None, 0, out)
+        """Write the rows loaded before the seed end, unless that was done before."""
+        if self.runs.last() is None:
+            self._add(raw.where(F.col("loaded_at") < ntz(SEED_END)), SEED_END)
 
     def run(self, raw: DataFrame, until: dt.datetime | None = None) -> bool:
-        """Apply the rows loaded since the last run (and before ``until``).
+        """Apply the batches that ended by ``until`` and no run took before.
 
-        One aggregation tells whether anything is pending and how far the
-        pending rows reach; with nothing pending the run writes nothing.
+        Rows of a batch that is still open at ``until`` wait for a later run, as rows of
+        one new key count together when they share a batch. None takes everything there
+        is, for when no batch is open.
         """
-        last = self.log.last()
+        last = self.runs.last()
         if last is None:
             raise RuntimeError("target is not seeded")
-        since = last["run_at"]
-        cond = F.col("loaded_at") >= ntz(since)
-        if until is not None:
-            cond = cond & (F.col("loaded_at") < ntz(until))
-        pending = raw.where(cond)
-        n, top = pending.agg(F.count(F.lit(1)), F.max("loaded_at")).first()
-        if n == 0:
+        pending = raw.where(F.col("loaded_at") >= ntz(last.loaded_before))
+        end = until or pending.agg(F.max("loaded_at")).first()[0]
+        if end is None:
             return False
-        reach = until or top + dt.timedelta(microseconds=1)
-        batch = earliest_batch_rows(pending, self.feed.key, batch_slot(F.col("loaded_at"), self.feed.minutes))
-        current = self.spark.read.parquet(last["output"])
-        out = f"{self.folder}/target/{reach:%Y%m%dT%H%M%S%f}"
-        insert_new_keys(current, batch.select(*self.feed.columns), self.feed.key).write.mode("overwrite").parquet(out)
-        self.log.commit(reach, None, last["to_version"] + 1, out)
+        slot = dt.timedelta(minutes=self.feed.minutes)
+        whole = SLOT_ORIGIN + (end - SLOT_ORIGIN) // slot * slot
+        if until is None:
+            whole += slot
+        batch = pending.where(F.col("loaded_at") < ntz(whole))
+        if whole <= last.loaded_before or batch.isEmpty():
+            return False
+        first = earliest_batch_rows(batch, self.feed.key, batch_slot(F.col("loaded_at"), self.feed.minutes))
+        self._add(new_keys(self.table(), first, self.feed.key), whole)
         return True
 
     def table(self) -> DataFrame:
-        """The target as of the last committed run."""
-        return self.spark.read.parquet(self.log.last()["output"])
+        """The target as of the last recorded run."""
+        paths = [r.rows for r in self.runs.entries().select("rows").collect()]
+        return self.spark.read.parquet(*paths)
 
 
 def refreshed(spark: SparkSession, folder: str, feed: Feed, runs: Sequence[dt.datetime] | None = None) -> DataFrame:
@@ -319,13 +319,13 @@ def product_surrogate_keys(spark: SparkSession, folder: str, state: str | None =
     """
     ids = read_table(spark, folder, "bike_products").select("product_id").distinct()
     schema = "product_id bigint, product_sk bigint"
-    runs = CommitLog(spark, f"{state or run_folder(spark, 'product_keys')}/runs")
-    last = runs.latest()
-    known = spark.read.schema(schema).parquet(last["keys"]) if last else spark.createDataFrame([], schema)
+    runs = RunTable(spark, f"{state or run_folder(spark, 'product_keys')}/runs", "keys string")
+    last = runs.last()
+    known = spark.read.schema(schema).parquet(last.keys) if last else spark.createDataFrame([], schema)
     # Each run writes a table of its own; the record makes it the current one.
     path = run_folder(spark, "product_keys")
     keys = write_table(extend_keys(known, ids, "product_id", "product_sk", 1_000_000), path)
-    runs.append({"keys": path})
+    runs.add(keys=path)
     return keys
 
 

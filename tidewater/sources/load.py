@@ -1,33 +1,33 @@
 """Bulk loading of staged CSV files under an error policy.
 
-``load`` reads the chosen files, skips header lines, splits and types the
-fields and records every row's errors. The parsed rows are written once to
-the run's scratch folder, so accepted rows, rejects and the per-file report
-are all derived from the same stored rows and always agree.
+``load`` reads the chosen files once: lines are split and typed as they are read, and
+stored with their errors, and with their text only where they have any. Accepted rows,
+rejects and the per-file report all come from these rows and always agree.
 
 Policies:
 
 * ``continue``: append good rows, skip bad ones.
 * ``abort``: each file is all or nothing; a file with any bad row adds no
   row and is reported ``LOAD_FAILED``.
-* ``validate``: a dry run; nothing is appended.
+* ``validate``: a dry run, which writes nothing at all.
 
-A ledger of loaded files (path, size, modification time) makes a repeated
-load skip files it already loaded unless ``force`` is set. With ``purge``
-the outcome names the files that loaded fully, for the stage's owner to
-remove once the write has committed.
+Each load has a folder of its own in the target. With a ledger, its rows count from the
+moment the ledger holds the load's files (path, size, modification time): a load that
+died before leaves nothing behind that ``loaded_rows`` returns, and can simply be run
+again. A repeated load skips files in the ledger unless ``force`` is set.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from ..session import run_folder
+from ..operators.joins import maybe_broadcast
+from ..session import run_folder, write_table
 from . import csv, stage
 
 LEDGER_SCHEMA = (
@@ -35,6 +35,8 @@ LEDGER_SCHEMA = (
     "rows_loaded bigint, errors_seen bigint, first_error string, load_id string"
 )
 REPORT_COLUMNS = ["file_path", "status", "rows_parsed", "rows_loaded", "errors_seen", "first_error"]
+# Rows that a dry run groups at most, so that a group's errors fit in memory: two to this power.
+_GROUP_BITS = 16
 
 
 class Ledger:
@@ -45,17 +47,19 @@ class Ledger:
 
     def entries(self) -> DataFrame:
         """Every ledger row."""
-        try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
-        except AnalysisException:
+        if not stage.exists(self.spark, self.path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
 
     def record(self, report: DataFrame, files: DataFrame, load_id: str) -> None:
-        """Append one ledger row per reported file."""
+        """Append one ledger row per reported file.
+
+        One file holds them all, so that the load counts as a whole or not at all.
+        """
         rows = report.join(files.select("file_path", "size", "modified"), "file_path").select(
             "file_path", "size", "modified", *REPORT_COLUMNS[1:], F.lit(load_id).alias("load_id")
         )
-        rows.write.mode("append").parquet(self.path)
+        rows.coalesce(1).write.mode("append").parquet(self.path)
 
 
 @dataclass
@@ -63,7 +67,6 @@ class LoadOutcome:
     """What a load read, accepted, rejected and reported."""
 
     files: DataFrame
-    rows: DataFrame
     accepted: DataFrame
     rejects: DataFrame
     report: DataFrame
@@ -73,47 +76,94 @@ class LoadOutcome:
         return self.report.where(F.col("status") == "LOADED").join(self.files.select("file_path", "uri"), "file_path")
 
 
-def parse_lines(
-    lines: DataFrame, columns: Sequence[csv.Field], width: int | None, skip_header: int = 1, sep: str = ","
-) -> DataFrame:
-    """Rows after the header lines with record text, fields, types and errors."""
-    rows = lines.where(F.col("line_no") > skip_header).select(
-        "file_path",
-        (F.col("line_no") - skip_header).alias("file_row_number"),
-        F.regexp_replace("line", r"\r$", "").alias("record"),
-        csv.fields(F.col("line"), sep).alias("fields"),
+def loaded_rows(spark: SparkSession, target: str, ledger: Ledger | None = None) -> DataFrame:
+    """The rows of a target: of all loads, or of those in ``ledger``."""
+    rows = spark.read.parquet(target)
+    if ledger is not None:
+        loads = ledger.entries().select(F.col("load_id").alias("load")).distinct()
+        rows = rows.withColumn("load", F.col("load").cast("string")).join(maybe_broadcast(loads), "load", "left_semi")
+    return rows.drop("load")
+
+
+def parse_lines(scan: DataFrame, columns: Sequence[csv.Field], width: int | None, sep: str = ",", more: Sequence[Column] = ()) -> DataFrame:
+    """Lines of a text scan with typed columns, ``errors``, and ``record`` where there are any."""
+    rows = scan.select("uri", "block_start", F.regexp_replace("line", r"\r$", "").alias("record"), csv.fields(F.col("line"), sep).alias("fields"))
+    typed = csv.typed_rows(rows, columns, width)
+    return typed.select(
+        "uri", "block_start", *[c.name for c in columns], "errors", F.when(F.size("errors") > 0, F.col("record")).alias("record"), *more
     )
-    return csv.typed_rows(rows, columns, width)
 
 
-def file_report(rows: DataFrame, files: DataFrame, policy: str) -> DataFrame:
-    """One row per selected file: counts, status and the first error."""
+def after_header(rows: DataFrame, skip_header: int) -> DataFrame:
+    """Numbered rows without the header lines, numbered from 1 after them."""
+    return rows.where(F.col("line_no") > skip_header).withColumn("file_row_number", F.col("line_no") - skip_header)
+
+
+def error_rows(rows: DataFrame) -> DataFrame:
+    """One row for each error of each bad row."""
+    return rows.where(F.size("errors") > 0).select(
+        "file_path", "file_row_number", F.inline("errors"), F.col("record").alias("rejected_record")
+    )
+
+
+def _counts(rows: DataFrame) -> DataFrame:
     bad = F.size("errors") > 0
-    per_file = rows.groupBy("file_path").agg(
+    return rows.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("rows_parsed"),
-        F.count_if(~bad).alias("good"),
         F.count_if(bad).alias("errors_seen"),
         F.min_by(F.when(bad, F.col("errors")[0]["error"]), F.when(bad, F.col("file_row_number"))).alias("first_error"),
     )
-    r = files.select("file_path").join(per_file, "file_path", "left").fillna(0, ["rows_parsed", "good", "errors_seen"])
+
+
+def file_report(counts: DataFrame, files: DataFrame, policy: str) -> DataFrame:
+    """One row per selected file: counts, status and the first error."""
+    r = files.select("file_path").join(counts, "file_path", "left").fillna(0, ["rows_parsed", "errors_seen"])
+    clean, good = F.col("errors_seen") == 0, F.col("rows_parsed") - F.col("errors_seen")
     if policy == "abort":
-        loaded = F.when(F.col("errors_seen") == 0, F.col("good")).otherwise(F.lit(0))
-        status = F.when(F.col("errors_seen") == 0, F.lit("LOADED")).otherwise(F.lit("LOAD_FAILED"))
+        loaded = F.when(clean, good).otherwise(0)
+        status = F.when(clean, "LOADED").otherwise("LOAD_FAILED")
     else:
-        loaded = F.col("good") if policy == "continue" else F.lit(0)
-        status = (
-            F.when(F.col("errors_seen") == 0, F.lit("LOADED"))
-            .when(F.col("good") == 0, F.lit("LOAD_FAILED"))
-            .otherwise(F.lit("PARTIALLY_LOADED"))
-        )
+        loaded = good if policy == "continue" else F.lit(0)
+        status = F.when(clean, "LOADED").when(good == 0, "LOAD_FAILED").otherwise("PARTIALLY_LOADED")
     return r.select(
-        "file_path",
-        status.alias("status"),
-        F.col("rows_parsed").cast("bigint"),
-        loaded.cast("bigint").alias("rows_loaded"),
-        F.col("errors_seen").cast("bigint"),
-        "first_error",
+        "file_path", status.alias("status"), F.col("rows_parsed").cast("bigint"), loaded.cast("bigint").alias("rows_loaded"),
+        F.col("errors_seen").cast("bigint"), "first_error",
+    )
+
+
+def load_report(rows: DataFrame, files: DataFrame, policy: str = "continue") -> DataFrame:
+    """The report of ``files`` from their numbered rows."""
+    return file_report(_counts(rows), files, policy)
+
+
+def _dry_run(rows: DataFrame, root: str, skip_header: int) -> tuple[DataFrame, DataFrame]:
+    """Errors and counts per file of parsed lines, from one scan and without storing them.
+
+    Groups of neighbouring lines are counted and keep only their bad rows; running
+    totals over a file's groups then give the rows their numbers.
+    """
+    row_id = F.col("_id")
+    bad = F.when(F.size("errors") > 0, F.struct("_id", "record", "errors"))
+    groups = (
+        rows.withColumn("_id", F.monotonically_increasing_id())
+        .groupBy("uri", "block_start", F.shiftright(row_id, _GROUP_BITS).alias("_group"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("_id").alias("first"), F.collect_list(bad).alias("bad"))
+    )
+    earlier = Window.partitionBy("uri").orderBy("block_start", "first").rowsBetween(Window.unboundedPreceding, -1)
+    placed = groups.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).select(
+        stage.relative_path(F.col("uri"), root).alias("file_path"), "n",
+        F.transform(
+            "bad",
+            lambda b: F.struct((F.col("before") + b["_id"] - F.col("first") + 1 - skip_header).alias("file_row_number"), b["record"].alias("record"), b["errors"].alias("errors")),
+        ).alias("bad"),
+    ).withColumn("bad", F.array_sort(F.filter("bad", lambda b: b["file_row_number"] > 0)))
+    errors = error_rows(placed.select("file_path", F.inline("bad")))
+    counts = placed.groupBy("file_path").agg(
+        F.greatest(F.sum("n") - skip_header, F.lit(0)).alias("rows_parsed"),
+        F.sum(F.size("bad")).alias("errors_seen"),
+        F.min_by(F.col("bad")[0]["errors"][0]["error"], F.col("bad")[0]["file_row_number"]).alias("first_error"),
     )
+    return errors, counts
 
 
 def load(
@@ -124,58 +174,58 @@ def load(
     prefix: str | None = None,
     pattern: str | None = None,
     width: int | None = None,
-    skip_header: int = 1,
-    sep: str = ",",
+    sep: str | None = None,
+    skip_header: int | None = None,
     policy: str = "continue",
     distinct: bool = False,
     target: str | None = None,
     rejects_path: str | None = None,
     ledger: Ledger | None = None,
     force: bool = False,
+    load_id: str | None = None,
     scratch: str | None = None,
     keep: Sequence[str] = ("file_path", "file_row_number"),
 ) -> LoadOutcome:
-    """Load staged files into ``target`` (Parquet, appended) under ``policy``."""
+    """Load staged files into ``target`` under ``policy``.
+
+    ``sep`` and ``skip_header`` outrank the format kept with the stage.
+    """
     if policy not in ("continue", "abort", "validate"):
         raise ValueError(f"unknown policy {policy!r}")
-    scratch = scratch or run_folder(spark, "load")
+    kept_format = stage.stage_format(spark, root)
+    sep = kept_format.sep if sep is None else sep
+    skip_header = kept_format.skip_header if skip_header is None else skip_header
+    load_id, scratch = load_id or uuid.uuid4().hex, scratch or run_folder(spark, "load")
     files = stage.select_files(stage.list_files(spark, root), prefix, pattern)
     if ledger is not None and not force:
         seen = ledger.entries()
         if policy == "abort":  # a file that failed as a whole is tried again
             seen = seen.where("status <> 'LOAD_FAILED'")
-        seen = seen.select("file_path", "size", "modified")
-        files = files.join(seen, ["file_path", "size", "modified"], "left_anti")
+        files = files.join(seen.select("file_path", "size", "modified"), ["file_path", "size", "modified"], "left_anti")
     files = files.select("file_path", "folder", "size", "modified", "uri")
-    files.write.mode("overwrite").parquet(f"{scratch}/files")
-    files = spark.read.parquet(f"{scratch}/files")
 
-    lines = stage.read_lines(spark, root, files=files)
-    parsed = parse_lines(lines, columns, width, skip_header, sep)
+    # Records equal in their first n field texts (NULL equal to NULL) are one record.
+    texts = [F.try_element_at("fields", F.lit(i + 1)).alias(f"_f{i}") for i in range(max(c.position for c in columns) if distinct else 0)]
+    if policy == "validate":
+        lines = parse_lines(stage.scan_files(spark, root, files), columns, width, sep)
+        errors, counts = _dry_run(lines, root, skip_header)
+        accepted = spark.createDataFrame([], ", ".join(f"{c.name} {c.type}" for c in columns))
+        return LoadOutcome(files, accepted, errors, file_report(counts, files, policy))
+
+    files = write_table(files, f"{scratch}/files")
+    lines = parse_lines(stage.scan_files(spark, root, files), columns, width, sep, texts)
+    rows = after_header(stage.numbered(lines, root, f"{scratch}/lines"), skip_header)
     if distinct:
-        n = max(c.position for c in columns)
-        # Records equal in their first n field texts (NULL equal to NULL) are one record.
-        keyed = parsed.select("*", *[F.try_element_at("fields", F.lit(i)).alias(f"_f{i}") for i in range(1, n + 1)])
-        parsed = keyed.dropDuplicates([f"_f{i}" for i in range(1, n + 1)]).drop(*[f"_f{i}" for i in range(1, n + 1)])
-    parsed.write.mode("overwrite").parquet(f"{scratch}/rows")
-    rows = spark.read.parquet(f"{scratch}/rows")
-
+        rows = write_table(rows.dropDuplicates([f"_f{i}" for i in range(len(texts))]), f"{scratch}/distinct")
+    report = write_table(load_report(rows, files, policy), f"{scratch}/report")
     good = rows.where(F.size("errors") == 0)
-    report = file_report(rows, files, policy)
     if policy == "abort":
-        failed = report.where(F.col("status") == "LOAD_FAILED").select("file_path")
-        good = good.join(failed, "file_path", "left_anti")
-    accepted = good.select(*keep, *[c.name for c in columns])
-    rejected = rows.where(F.size("errors") > 0).select(
-        "file_path", "file_row_number", F.inline("errors"), F.col("record").alias("rejected_record")
-    )
-    if policy != "validate":
-        if target is not None:
-            accepted.write.mode("append").parquet(target)
-        if rejects_path is not None:
-            rejected.write.mode("append").parquet(rejects_path)
-        report.write.mode("overwrite").parquet(f"{scratch}/report")
-        report = spark.read.parquet(f"{scratch}/report")
-        if ledger is not None:
-            ledger.record(report, files, scratch)
-    return LoadOutcome(files=files, rows=rows, accepted=accepted, rejects=rejected, report=report)
+        good = good.join(report.where(F.col("status") == "LOAD_FAILED").select("file_path"), "file_path", "left_anti")
+    accepted, rejected = good.select(*keep, *[c.name for c in columns]), error_rows(rows)
+    if target is not None:
+        accepted = write_table(accepted, f"{target}/load={load_id}")
+    if rejects_path is not None:
+        rejected = write_table(rejected, f"{rejects_path}/load={load_id}")
+    if ledger is not None:
+        ledger.record(report, files, load_id)
+    return LoadOutcome(files, accepted, rejected, report)

@@ -10,9 +10,9 @@ for deleted keys, so a change that still arrives after its version was
 applied can never overwrite a newer one. ``flush`` applies every pending
 version once the input is known to be complete.
 
-State (dimension and pending rows) is written per batch id and committed in
-a small log after both are written, so a replayed batch rewrites the same
-folders and a restart resumes from the last committed batch.
+State (dimension and pending rows) is written per batch id and recorded after
+both are written, so a replayed batch rewrites the same folders and a restart
+resumes from the last recorded batch.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from ..functions.timestamps import ntz
-from ..operators.commitlog import CommitLog
+from ..operators.runs import RunTable
 
 class ChangeApplyStream:
     """A streaming change log kept applied to a type 1 dimension."""
@@ -40,27 +40,21 @@ class ChangeApplyStream:
     ):
         self.spark, self.out, self.key, self.payload = spark, out.rstrip("/"), key, list(payload)
         self.lateness, self.change_id = lateness, change_id
-        self.commits = CommitLog(spark, f"{self.out}/_commits")
+        self.batches = RunTable(spark, f"{self.out}/batches", "batch_id bigint, state string, pending string, applied_version bigint")
 
-    # -- committed state ---------------------------------------------------
-
-    def _last(self, before: int | None = None):
-        records = self.commits.records()
-        if before is not None:
-            records = [r for r in records if r["batch_id"] < before]
-        return records[-1] if records else None
+    # -- recorded state ----------------------------------------------------
 
     def _state(self, last, like: DataFrame) -> DataFrame:
         if last is None:
             return like.select(
                 self.key, F.col("version").alias("_version"), F.col("op").alias("_op"), *self.payload
             ).limit(0)
-        return self.spark.read.parquet(last["state"])
+        return self.spark.read.parquet(last.state)
 
     def _pending(self, last, schema_of: DataFrame) -> DataFrame:
         if last is None:
             return schema_of.limit(0)
-        return self.spark.read.parquet(last["pending"])
+        return self.spark.read.parquet(last.pending)
 
     # -- applying ----------------------------------------------------------
 
@@ -75,15 +69,14 @@ class ChangeApplyStream:
         ).select(self.key, "_s._version", "_s._op", *[f"_s.{c}" for c in self.payload])
 
     def _step(self, batch: DataFrame, batch_id: int) -> None:
-        done = self._last()
-        if done is not None and done["batch_id"] >= batch_id:
+        last = self.batches.last()
+        if last is not None and last.batch_id >= batch_id:
             return
-        last = self._last(before=batch_id)
         pending = self._pending(last, batch).unionByName(batch).dropDuplicates([self.change_id])
         pend_path = f"{self.out}/_pending_in/batch={batch_id}"
         pending.write.mode("overwrite").parquet(pend_path)
         pending = self.spark.read.parquet(pend_path)
-        applied = last["applied_version"] if last is not None else 0
+        applied = last.applied_version if last is not None else 0
         horizon = pending.agg(F.max("captured_at")).first()[0]
         frontier = None
         if horizon is not None:
@@ -95,7 +88,7 @@ class ChangeApplyStream:
         state.write.mode("overwrite").parquet(state_path)
         left_path = f"{self.out}/pending/batch={batch_id}"
         pending.where(F.col("version") > frontier).write.mode("overwrite").parquet(left_path)
-        self.commits.append({"batch_id": batch_id, "state": state_path, "pending": left_path, "applied_version": frontier})
+        self.batches.add(batch_id=batch_id, state=state_path, pending=left_path, applied_version=frontier)
 
     def run(self, source: DataFrame, checkpoint: str) -> StreamingQuery:
         """Consume ``source`` (a streaming change log) until caught up."""
@@ -110,16 +103,16 @@ class ChangeApplyStream:
         """The dimension with every pending version applied, for when the
         input is known to be complete. Written to ``<out>/final``; the
         committed stream state is left as it is, so the stream can resume."""
-        last = self._last()
+        last = self.batches.last()
         if last is None:
             raise RuntimeError("nothing has been consumed")
-        pending = self.spark.read.parquet(last["pending"])
-        state = self._apply(self.spark.read.parquet(last["state"]), pending)
+        pending = self.spark.read.parquet(last.pending)
+        state = self._apply(self.spark.read.parquet(last.state), pending)
         path = f"{self.out}/final"
         state.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path).where(F.col("_op") != "DELETE").select(self.key, *self.payload)
 
     def dimension(self) -> DataFrame:
         """Rows of the committed state: keys whose newest change is not a delete."""
-        state = self.spark.read.parquet(self._last()["state"])
+        state = self.spark.read.parquet(self.batches.last().state)
         return state.where(F.col("_op") != "DELETE").select(self.key, *self.payload)
