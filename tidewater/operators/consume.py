@@ -52,7 +52,8 @@ class DimensionSync:
         if self._dimension is None:
             schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in [self.key, *self.payload])
             self._dimension = KeyedTable(self.spark, f"{self.folder}/dimension", self.key, schema, self.partitions)
-        self._dimension.merge(rows, change_clauses())
+        # The old row of an update fires no clause; without it, keys are mostly unique.
+        self._dimension.merge(rows.where("action <> 'DELETE' or not is_update"), change_clauses())
 
     def _record(self, changes: DataFrame, run_at, start, end) -> None:
         path = f"{self.folder}/changes/version={end}"

@@ -69,8 +69,14 @@ def insert_unmatched(condition: Column | None = None, values: Mapping[str, Colum
     return Clause("insert", condition, values)
 
 
-def merge(target: DataFrame, source: DataFrame, on: str | Sequence[str], clauses: Sequence[Clause]) -> DataFrame:
-    """``target`` after merging ``source`` into it; one join, whatever the number of clauses."""
+def merge(
+    target: DataFrame, source: DataFrame, on: str | Sequence[str], clauses: Sequence[Clause], source_repeats: bool = True
+) -> DataFrame:
+    """``target`` after merging ``source`` into it; one join, whatever the number of clauses.
+
+    ``source_repeats`` may be False if no two source rows share a key: rows then need
+    not be compared after the join, which spares a shuffle.
+    """
     keys = [on] if isinstance(on, str) else list(on)
     names = [f"_k{i}" for i in range(len(keys))] + ["_part"]
 
@@ -82,10 +88,11 @@ def merge(target: DataFrame, source: DataFrame, on: str | Sequence[str], clauses
         spread = F.when(no_key, F.pmod(F.xxhash64(*plain), F.lit(_SPREAD))).otherwise(0)
         return df.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], spread.alias("_part"), F.struct(*df.columns).alias(name))
 
-    # Target rows may share a key, so they are numbered within it; this needs no
-    # exchange beyond the join's own.
-    number = F.row_number().over(Window.partitionBy(*names).orderBy("_part"))
-    pairs = side(target, "t").withColumn("_row", number).join(side(source, "s"), names, "full")
+    rows = side(target, "t")
+    if source_repeats:
+        # Target rows may share a key too, so they are numbered within it.
+        rows = rows.withColumn("_row", F.row_number().over(Window.partitionBy(*names).orderBy("_part")))
+    pairs = rows.join(side(source, "s"), names, "full")
 
     t, s = F.col("t").isNotNull(), F.col("s").isNotNull()
     fires = [
@@ -93,20 +100,28 @@ def merge(target: DataFrame, source: DataFrame, on: str | Sequence[str], clauses
         for i, c in enumerate(clauses)
     ]
     pairs = pairs.withColumn("_clause", F.coalesce(*fires, F.lit(None).cast("int")))
-    own = Window.partitionBy(*names, "_row")
-    pairs = pairs.withColumn("_fired", F.count("_clause").over(own)).withColumn(
-        "_place", F.row_number().over(own.orderBy(F.col("_clause").asc_nulls_last()))
-    )
-    text = F.concat_ws(", ", *[F.col(n).cast("string") for n in names[:-1]])
-    clause = F.when(t & (F.col("_fired") > 1), F.raise_error(F.concat(F.lit("merge: several change rows for key "), text)).cast("int"))
-    pairs = pairs.withColumn("_clause", clause.otherwise(F.col("_clause")))
+    if source_repeats:
+        pairs = _one_change_each(pairs, names)
 
     deletes = [i for i, c in enumerate(clauses) if c.action == "delete"]
-    stays = t & (F.col("_place") == 1) & ~F.coalesce(F.col("_clause").isin(deletes), F.lit(False))
+    stays = t & ~F.coalesce(F.col("_clause").isin(deletes), F.lit(False))
     kept = pairs.where(stays | (~t & F.col("_clause").isNotNull()))
     return kept.select(*[_value(name, target, source, clauses) for name in target.columns])
 
 
+def _one_change_each(pairs: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Of a target row's pairs with source rows, the one that fires a clause; an error if several do."""
+    own = Window.partitionBy(*names, "_row").orderBy(F.col("_clause").asc_nulls_last())
+    whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pairs = pairs.select("*", F.count("_clause").over(whole).alias("_fired"), F.row_number().over(own).alias("_place"))
+    matched = F.col("t").isNotNull()
+    text = F.concat_ws(", ", *[F.col(n).cast("string") for n in names[:-1]])
+    error = F.raise_error(F.concat(F.lit("merge: several change rows for key "), text)).cast("int")
+    return pairs.where(~matched | (F.col("_place") == 1)).withColumn(
+        "_clause", F.when(matched & (F.col("_fired") > 1), error).otherwise(F.col("_clause"))
+    )
+
+
 def _value(name: str, target: DataFrame, source: DataFrame, clauses: Sequence[Clause]) -> Column:
     """A target column after the merge."""
     out = F.when(F.lit(False), F.col(f"t.`{name}`"))
@@ -169,13 +184,15 @@ class KeyedTable:
     def merge(self, source: DataFrame, clauses: Sequence[Clause]) -> list[int]:
         """Merge ``source`` and return the partitions that were rewritten."""
         part = F.pmod(F.hash(self.key), F.lit(self.partitions)).alias("part")
-        touched = sorted(r.part for r in source.select(part).distinct().collect())
+        per_key = source.groupBy(self.key).count().groupBy(part).agg(F.max(F.when(F.col(self.key).isNotNull(), F.col("count"))).alias("most"))
+        found = dict(per_key.collect())
+        touched, repeats = sorted(found), any(n is not None and n > 1 for n in found.values())
         if not touched:
             return []
         current = self._parts().where(F.col("part").isin(touched) & F.col("no_row").isNull()).select(*self.columns.names)
-        rows = merge(current, source, self.key, clauses).select("*", F.lit(None).cast("boolean").alias("no_row"), part)
+        rows = merge(current, source, self.key, clauses, repeats).select("*", F.lit(None).cast("boolean").alias("no_row"), part)
         # A partition without rows would be left as it was, so each gets a mark as well.
-        marks = self.spark.createDataFrame([(p, True) for p in touched], "part int, no_row boolean")
+        marks = self.spark.range(1).select(F.explode(F.array(*map(F.lit, touched))).alias("part"), F.lit(True).alias("no_row"))
         every = rows.unionByName(marks, allowMissingColumns=True).repartition("part")
         every.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(self.path)
         return touched

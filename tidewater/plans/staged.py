@@ -8,9 +8,15 @@ skipped, whatever it holds.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import maybe_broadcast
+from ..operators.merge import Clause, KeyedTable, insert_unmatched, update_matched
+from ..operators.runs import RunTable
 from ..session import run_folder
 from ..sources import csv, stage
 from ..sources.load import Ledger, after_header, load, loaded_rows, parse_lines
@@ -237,6 +243,78 @@ def race_results_load(spark: SparkSession, root: str) -> DataFrame:
     return _lenient_load(spark, root, "race_results", "results/", RESULT_FIELDS)
 
 
+NEWER_LINE = ["modified", "file_path", "file_row_number"]
+
+
+def newer_line_wins() -> list[Clause]:
+    """An upsert by order of arrival: a line that arrived earlier changes nothing.
+
+    Merging the same lines again, or files out of order, therefore gives the same table.
+    """
+    order = lambda side: F.struct(*[f"{side}.{c}" for c in NEWER_LINE])
+    return [update_matched(order("s") > order("t")), insert_unmatched()]
+
+
+class ProductUpsert:
+    """A product table kept current from staged product files.
+
+    New files are loaded into a line table first. Each load is then merged into the
+    products once; a merge that died is repeated.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, out: str, clauses: Sequence[Clause] | None = None):
+        self.spark, self.root, self.out = spark, root, out.rstrip("/")
+        self.clauses = newer_line_wins() if clauses is None else clauses
+        self.ledger = Ledger(spark, f"{self.out}/ledger")
+        self.merged = RunTable(spark, f"{self.out}/merged", "load string")
+        schema = ", ".join([f"{f.name} {f.type}" for f in PRODUCT_FIELDS] + ["file_path string", "file_row_number bigint", "modified timestamp_ntz"])
+        self.products = KeyedTable(spark, f"{self.out}/products", "product_id", schema)
+
+    def run(self) -> None:
+        """Load new product files and merge every load that was not merged yet.
+
+        Files of one load are merged together: of each product only the newest line counts.
+        """
+        lines = f"{self.out}/lines"
+        load(self.spark, self.root, PRODUCT_FIELDS, prefix="products/", target=lines, rejects_path=f"{self.out}/rejects", ledger=self.ledger)
+        files = self.ledger.entries().select("file_path", "modified", F.col("load_id").alias("load"))
+        merged = self.merged.entries().select("load")
+        for (load_id,) in files.select("load").distinct().join(merged, "load", "left_anti").collect():
+            rows = self.spark.read.parquet(f"{lines}/load={load_id}").where("product_id is not null")
+            rows = rows.join(maybe_broadcast(files.where(F.col("load") == load_id).drop("load")), "file_path")
+            row = F.struct(*self.products.columns.names)
+            newest = rows.groupBy("product_id").agg(F.max_by(row, F.struct(*NEWER_LINE)).alias("r")).select("r.*")
+            self.products.merge(newest, self.clauses)
+            self.merged.add(load=load_id)
+
+    def table(self) -> DataFrame:
+        """Every product with the line that its values come from."""
+        return self.products.table().drop("modified")
+
+
+def product_files_upsert(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Products after applying every staged product file in order of arrival."""
+    job = ProductUpsert(spark, root, state or run_folder(spark, "product_upsert"))
+    job.run()
+    return job.table()
+
+
+def load_stage_formats(spark: SparkSession, root: str, formats: Mapping[str, stage.FileFormat | None]) -> DataFrame:
+    """Product files of several folders in one table, each read in its own format.
+
+    ``formats`` maps a folder to the format of its load; None takes the stage's own.
+    """
+    out = run_folder(spark, "stage_formats")
+    ledger = Ledger(spark, f"{out}/ledger")
+    for folder, own in formats.items():
+        load(
+            spark, root, PRODUCT_FIELDS, prefix=f"{folder}/", width=len(PRODUCT_FIELDS), target=f"{out}/products", ledger=ledger,
+            keep=("file_path",), **(asdict(own) if own else {}),
+        )
+    rows = loaded_rows(spark, f"{out}/products", ledger)
+    return rows.select(stage.folder_of(F.col("file_path")).alias("folder"), *[f.name for f in PRODUCT_FIELDS])
+
+
 def ingest_status(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per stage folder: files loaded, files pending, newest file loaded.
 

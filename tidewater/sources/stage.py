@@ -177,8 +177,8 @@ def scan_folder(spark: SparkSession, root: str, prefix: str | None = None) -> Da
     return text_scan(spark, path)
 
 
-def scan_files(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
-    """Text scan of the listed ``files``.
+def scan_files(spark: SparkSession, root: str, files: DataFrame, whole_text: bool = False) -> DataFrame:
+    """Text scan of the listed ``files``, by line or as whole texts.
 
     Their addresses stay in Spark: files older than the oldest listed one are left out
     when the scan is planned, and other files by a join.
@@ -186,7 +186,7 @@ def scan_files(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
     oldest = files.agg(F.min("modified")).first()[0]
     if oldest is None:
         return spark.createDataFrame([], "line string, uri string, block_start bigint")
-    lines = spark.read.option("recursiveFileLookup", "true").text(root)
+    lines = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=whole_text)
     recent = lines.where(zone_free(F.col("_metadata.file_modification_time")) >= ntz(oldest))
     return scan_columns(recent).join(maybe_broadcast(files.select("uri")), "uri", "left_semi").select("line", "uri", "block_start")
 
