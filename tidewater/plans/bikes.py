@@ -18,6 +18,7 @@ from ..operators import consume as C
 from ..operators import dml
 from ..operators import history as H
 from ..operators.runs import RunTable
+from ..operators.stored_history import StoredHistory
 from ..session import read_table, run_folder, write_table
 
 KEY = "bike_id"
@@ -172,17 +173,17 @@ def bike_history_versions(spark: SparkSession, folder: str) -> DataFrame:
 def history_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Fold history older than one day before the newest commit.
 
-    The folded history replaces the stored one: it is written as the new
-    version of the history table and read back from there.
+    The folded history replaces the stored one, which can then not be read
+    before its horizon.
     """
     hist = history(spark, folder)
     now = hist.agg(F.max("committed_at")).first()[0]
     horizon = H.retention_horizon(now, dt.timedelta(days=1))
     base = H.version_at(hist, horizon) or 1
-    out = run_folder(spark, "history_retention")
-    stored = write_table(hist.select(KEY, "version", "op", *PAYLOAD), f"{out}/history/v0")
-    folded = H.fold_history(stored, base, KEY, PAYLOAD)
-    return write_table(folded, f"{out}/history/v1")
+    stored = StoredHistory(spark, run_folder(spark, "history_retention"), KEY, PAYLOAD)
+    stored.write(hist)
+    stored.fold(base)
+    return stored.rows()
 
 
 def change_offset_staleness(spark: SparkSession, folder: str) -> DataFrame:

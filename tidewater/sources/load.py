@@ -158,10 +158,11 @@ def _dry_run(rows: DataFrame, root: str, skip_header: int) -> tuple[DataFrame, D
         ).alias("bad"),
     ).withColumn("bad", F.array_sort(F.filter("bad", lambda b: b["file_row_number"] > 0)))
     errors = error_rows(placed.select("file_path", F.inline("bad")))
+    first = F.get("bad", F.lit(0))
     counts = placed.groupBy("file_path").agg(
         F.greatest(F.sum("n") - skip_header, F.lit(0)).alias("rows_parsed"),
         F.sum(F.size("bad")).alias("errors_seen"),
-        F.min_by(F.col("bad")[0]["errors"][0]["error"], F.col("bad")[0]["file_row_number"]).alias("first_error"),
+        F.min_by(first["errors"][0]["error"], first["file_row_number"]).alias("first_error"),
     )
     return errors, counts
 
