@@ -41,7 +41,8 @@ SKETCHES = 32
 PIECE_WORDS = 40_000
 LEAST_WORDS = 400
 WORD_BINS = 256
-MOST_REMEMBERED = 1_000_000
+# Words whose hashes a worker remembers; hashing one anew costs little more than looking it up.
+MOST_REMEMBERED = 100_000
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 

@@ -32,9 +32,13 @@ from tidewater.session import read_table, run_folder
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
 END_ID = 1
-STOP = re.compile(r"(?<=[A-Za-z])([.,]) ")
+# A letter and the stop after it, at the end of a piece.
+STOP = re.compile(r"[A-Za-z][.,]$")
 # Distinct pieces a worker remembers before it starts anew.
-MOST_REMEMBERED = 400_000
+MOST_REMEMBERED = 800_000
+# Characters that are split into pieces at a time, and new pieces encoded as one text.
+SLICE_CHARS = 4_000_000
+JOINED_PIECES = 1000
 
 CHUNKS = "shard int, chunk int, start_in_shard long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
@@ -59,12 +63,25 @@ def unpack(planes: list[bytes]) -> np.ndarray:
     return np.concatenate(blocks) if blocks else np.zeros(0, "<u4")
 
 
+def _slices(texts: list[str]) -> Iterator[list[str]]:
+    """Runs of neighbouring texts of about ``SLICE_CHARS`` characters, or one longer text."""
+    part, size = [], 0
+    for text in texts:
+        if part and size + len(text) > SLICE_CHARS:
+            yield part
+            part, size = [], 0
+        part.append(text)
+        size += len(text)
+    if part:
+        yield part
+
+
 class PieceEncoder:
     """Encodes texts by their space-separated pieces, each distinct piece once.
 
     For tokenizers that drop white space and never join letters with other
     characters, this gives the same ids as encoding the whole text, many times
-    faster. A comma or full stop between a letter and a space is a piece of its own.
+    faster. A comma or full stop after a letter is encoded apart from the word.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -72,38 +89,65 @@ class PieceEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # Which ids end a word, in vocabularies that mark this.
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
-        self.starts = [0]
-
-    def learn(self, new: list[str]) -> None:
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            flat = np.fromiter((x for ids in encoded for x in ids), np.uint32)
-            end = self.starts[-1]
-            if end + len(flat) > len(self.ids):
-                self.ids = np.concatenate([self.ids[:end], np.zeros(end + 2 * len(flat), np.uint32)])
-            self.ids[end : end + len(flat)] = flat
-            for piece, ids in zip(part, encoded):
-                self.known[piece] = len(self.starts) - 1
-                self.starts.append(self.starts[-1] + len(ids))
+        self.starts = np.zeros(1, np.int64)
+
+    def _remember(self, pieces: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        end, n = int(self.starts[-1]), len(self.starts) - 1
+        if end + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids[:end], np.zeros(end + 2 * len(ids), np.uint32)])
+        self.ids[end : end + len(ids)] = ids
+        self.starts = np.concatenate([self.starts, end + np.cumsum(lengths)])
+        self.known.update(zip(pieces, range(n, n + len(pieces))))
+
+    def _encoded(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of ``pieces`` one after the other, and how many each has."""
+        # Words of letters end with an id that says so, and one text of many words takes
+        # half the time of many texts.
+        if pieces[0].isalpha():
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(self.ends_word[ids])
+            if len(ends) == len(pieces) and ends[-1] == len(ids) - 1:
+                return ids, np.diff(ends, prepend=-1)
+        each = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return np.array([x for ids in each for x in ids], np.uint32), np.array([len(ids) for ids in each], np.int64)
+
+    def learn(self, new: set[str]) -> None:
+        stopped = [p for p in new if STOP.search(p)]
+        plain = new.difference(stopped).union([p[:-1] for p in stopped], ".,") - self.known.keys()
+        words = sorted(p for p in plain if p.isalpha())
+        for pieces in (words, sorted(plain.difference(words))):
+            for i in range(0, len(pieces), JOINED_PIECES):
+                part = pieces[i : i + JOINED_PIECES]
+                self._remember(part, *self._encoded(part))
+        if stopped:
+            ids, lengths = self._ids([w for p in stopped for w in (p[:-1], p[-1])])
+            self._remember(stopped, ids, lengths[::2] + lengths[1::2])
+
+    def _ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of known pieces one after the other, and how many each has."""
+        at = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        first, count = self.starts[at], self.starts[at + 1] - self.starts[at]
+        skip = np.repeat(first - (np.cumsum(count) - count), count)
+        return self.ids[skip + np.arange(len(skip))], count
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        split = [STOP.sub(r" \1 ", t.replace("\n", " ")).split(" ") for t in texts]
-        if len(self.known) > MOST_REMEMBERED:
-            self.forget()
-        new = set().union(*split) - self.known.keys()
-        self.learn(sorted(new))
-        starts = np.array(self.starts)
-        for words in split:
-            at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-            first, count = starts[at], starts[at + 1] - starts[at]
-            skip = np.repeat(first - (np.cumsum(count) - count), count)
-            yield self.ids[skip + np.arange(len(skip))]
+        for part in _slices(texts):
+            split = [t.replace("\n", " ").split(" ") for t in part]
+            if len(self.known) > MOST_REMEMBERED:
+                self.forget()
+            self.learn(set().union(*split) - self.known.keys())
+            for pieces in split:
+                yield self._ids(pieces)[0]
 
 
 _encoders: dict[int, PieceEncoder] = {}
