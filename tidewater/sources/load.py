@@ -136,35 +136,39 @@ def load_report(rows: DataFrame, files: DataFrame, policy: str = "continue") ->
     return file_report(_counts(rows), files, policy)
 
 
-def _dry_run(rows: DataFrame, root: str, skip_header: int) -> tuple[DataFrame, DataFrame]:
-    """Errors and counts per file of parsed lines, from one scan and without storing them.
+def _placed(rows: DataFrame, root: str, skip_header: int, chosen: Column, columns: Sequence[str]) -> DataFrame:
+    """The ``chosen`` parsed lines with their numbers, from one scan and without storing any.
 
-    Groups of neighbouring lines are counted and keep only their bad rows; running
-    totals over a file's groups then give the rows their numbers.
+    Groups of neighbouring lines are counted and keep only the chosen ones; running
+    totals over a file's groups then give these their numbers. Returns one row per
+    group: file_path, ``n`` lines and ``lines``.
     """
-    row_id = F.col("_id")
-    bad = F.when(F.size("errors") > 0, F.struct("_id", "record", "errors"))
     groups = (
         rows.withColumn("_id", F.monotonically_increasing_id())
-        .groupBy("uri", "block_start", F.shiftright(row_id, _GROUP_BITS).alias("_group"))
-        .agg(F.count(F.lit(1)).alias("n"), F.min("_id").alias("first"), F.collect_list(bad).alias("bad"))
+        .groupBy("uri", "block_start", F.shiftright("_id", _GROUP_BITS).alias("_group"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("_id").alias("first"), F.collect_list(F.when(chosen, F.struct("_id", *columns))).alias("lines"))
     )
     earlier = Window.partitionBy("uri").orderBy("block_start", "first").rowsBetween(Window.unboundedPreceding, -1)
-    placed = groups.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).select(
+    offset = F.col("before") - F.col("first") + 1 - skip_header
+    numbered = F.transform("lines", lambda x: F.struct((offset + x["_id"]).alias("file_row_number"), *[x[c].alias(c) for c in columns]))
+    return groups.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).select(
         stage.relative_path(F.col("uri"), root).alias("file_path"), "n",
-        F.transform(
-            "bad",
-            lambda b: F.struct((F.col("before") + b["_id"] - F.col("first") + 1 - skip_header).alias("file_row_number"), b["record"].alias("record"), b["errors"].alias("errors")),
-        ).alias("bad"),
-    ).withColumn("bad", F.array_sort(F.filter("bad", lambda b: b["file_row_number"] > 0)))
-    errors = error_rows(placed.select("file_path", F.inline("bad")))
-    first = F.get("bad", F.lit(0))
-    counts = placed.groupBy("file_path").agg(
+        F.array_sort(F.filter(numbered, lambda x: x["file_row_number"] > 0)).alias("lines"),
+    )
+
+
+def _dry_run(rows: DataFrame, root: str, skip_header: int, columns: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows that a load would accept, errors, and counts per file; each reads the text once, when asked for."""
+    good = F.size("errors") == 0
+    accepted = _placed(rows, root, skip_header, good, columns).select("file_path", F.inline("lines"))
+    bad = _placed(rows, root, skip_header, ~good, ["record", "errors"])
+    first = F.get("lines", F.lit(0))
+    counts = bad.groupBy("file_path").agg(
         F.greatest(F.sum("n") - skip_header, F.lit(0)).alias("rows_parsed"),
-        F.sum(F.size("bad")).alias("errors_seen"),
+        F.sum(F.size("lines")).alias("errors_seen"),
         F.min_by(first["errors"][0]["error"], first["file_row_number"]).alias("first_error"),
     )
-    return errors, counts
+    return accepted, error_rows(bad.select("file_path", F.inline("lines"))), counts
 
 
 def load(
@@ -209,9 +213,9 @@ def load(
     texts = [F.try_element_at("fields", F.lit(i + 1)).alias(f"_f{i}") for i in range(max(c.position for c in columns) if distinct else 0)]
     if policy == "validate":
         lines = parse_lines(stage.scan_files(spark, root, files), columns, width, sep)
-        errors, counts = _dry_run(lines, root, skip_header)
-        accepted = spark.createDataFrame([], ", ".join(f"{c.name} {c.type}" for c in columns))
-        return LoadOutcome(files, accepted, errors, file_report(counts, files, policy))
+        names = [c.name for c in columns]
+        accepted, errors, counts = _dry_run(lines, root, skip_header, names)
+        return LoadOutcome(files, accepted.select(*keep, *names), errors, file_report(counts, files, policy))
 
     files = write_table(files, f"{scratch}/files")
     lines = parse_lines(stage.scan_files(spark, root, files), columns, width, sep, texts)
