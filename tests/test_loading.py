@@ -94,6 +94,17 @@ def test_row_numbers_survive_split_files(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_first_lines_are_dropped_from_split_files(spark, tmp_path):
+    for name, n in (("a", 5000), ("b", 1), ("c", 0), ("d", 3000)):
+        (tmp_path / f"{name}.csv").write_text("".join(f"{name}{i}\n" for i in range(n)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        rows = stage.without_first_line(stage.text_scan(spark, str(tmp_path))).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(r.line for r in rows) == sorted([f"a{i}" for i in range(1, 5000)] + [f"d{i}" for i in range(1, 3000)])
+
+
 def test_field_splitting(spark):
     # Made-up lines covering quoting, doubled quotes, blanks and a carriage return.
     cases = [
