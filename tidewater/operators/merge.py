@@ -31,7 +31,7 @@ one new key both land.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -177,22 +177,48 @@ class KeyedTable:
             return self.spark.createDataFrame([], self._stored)
         return self.spark.read.schema(self._stored).parquet(self.path)
 
+    def is_stored(self) -> bool:
+        """Whether the table was written before."""
+        return exists(self.spark, self.path)
+
     def table(self) -> DataFrame:
         """The rows as of the last merge."""
         return self._parts().where("no_row is null").select(*self.columns.names)
 
+    def _part(self) -> Column:
+        return F.pmod(F.hash(self.key), F.lit(self.partitions)).alias("part")
+
+    def _rows_in(self, parts: Sequence[int]) -> DataFrame:
+        return self._parts().where(F.col("part").isin(list(parts)) & F.col("no_row").isNull()).select(*self.columns.names)
+
+    def _replace(self, parts: Sequence[int], rows: DataFrame) -> None:
+        """Make ``rows`` the content of ``parts``."""
+        rows = rows.select("*", F.lit(None).cast("boolean").alias("no_row"), self._part())
+        # A partition without rows would be left as it was, so each gets a mark as well.
+        marks = self.spark.range(1).select(F.explode(F.array(*map(F.lit, parts))).alias("part"), F.lit(True).alias("no_row"))
+        # Unlike a plain repartition, a rebalance may split a large partition over several tasks.
+        every = rows.unionByName(marks, allowMissingColumns=True).hint("rebalance", "part")
+        every.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(self.path)
+
+    def fill(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table; keys may repeat."""
+        self._replace(range(self.partitions), rows.select(*self.columns.names))
+
+    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> list[int]:
+        """Replace the partitions that hold ``keys`` by ``change`` of their rows; returns those partitions.
+
+        ``change`` may only add rows with one of the ``keys``.
+        """
+        parts = sorted(r.part for r in keys.select(self._part()).distinct().collect())  # at most ``partitions`` rows
+        if parts:
+            self._replace(parts, change(self._rows_in(parts)))
+        return parts
+
     def merge(self, source: DataFrame, clauses: Sequence[Clause]) -> list[int]:
         """Merge ``source`` and return the partitions that were rewritten."""
-        part = F.pmod(F.hash(self.key), F.lit(self.partitions)).alias("part")
-        per_key = source.groupBy(self.key).count().groupBy(part).agg(F.max(F.when(F.col(self.key).isNotNull(), F.col("count"))).alias("most"))
+        per_key = source.groupBy(self.key).count().groupBy(self._part()).agg(F.max(F.when(F.col(self.key).isNotNull(), F.col("count"))).alias("most"))
         found = dict(per_key.collect())
         touched, repeats = sorted(found), any(n is not None and n > 1 for n in found.values())
-        if not touched:
-            return []
-        current = self._parts().where(F.col("part").isin(touched) & F.col("no_row").isNull()).select(*self.columns.names)
-        rows = merge(current, source, self.key, clauses, repeats).select("*", F.lit(None).cast("boolean").alias("no_row"), part)
-        # A partition without rows would be left as it was, so each gets a mark as well.
-        marks = self.spark.range(1).select(F.explode(F.array(*map(F.lit, touched))).alias("part"), F.lit(True).alias("no_row"))
-        every = rows.unionByName(marks, allowMissingColumns=True).repartition("part")
-        every.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(self.path)
+        if touched:
+            self._replace(touched, merge(self._rows_in(touched), source, self.key, clauses, repeats))
         return touched

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from ..operators.joins import maybe_broadcast
 from ..operators.merge import Clause, KeyedTable, insert_unmatched, update_matched
 from ..operators.runs import RunTable
+from ..operators.tables import insert_into
 from ..session import run_folder
 from ..sources import csv, stage
 from ..sources.load import Ledger, after_header, load, loaded_rows, parse_lines
+from ..sources.records import named_fields
 
 ORDER_FIELDS = csv.fields_for(
     [("order_id", "bigint"), ("order_date", "date"), ("product_id", "bigint"), ("quantity", "decimal(38,0)"), ("shop_id", "bigint")]
@@ -315,6 +317,21 @@ def load_stage_formats(spark: SparkSession, root: str, formats: Mapping[str, sta
     return rows.select(stage.folder_of(F.col("file_path")).alias("folder"), *[f.name for f in PRODUCT_FIELDS])
 
 
+def product_exports_load(spark: SparkSession, root: str, prefix: str, former: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Product exports in Parquet, of whatever layout, appended to one product table.
+
+    ``layout`` is the folder of a file. ``former`` lists the names that columns had in
+    older exports; fields that a layout lacks are NULL. A value that does not fit its
+    column fails the load.
+    """
+    columns = [(f.name, f.type) for f in PRODUCT_FIELDS]
+    rows = named_fields(spark, root, prefix, [name for name, _ in columns], former)
+    rows = rows.withColumn("layout", F.element_at(F.split("file_path", "/"), -2))
+    target = f"{run_folder(spark, 'product_exports')}/products"
+    insert_into(rows, target, [("layout", "string"), *columns], by_position=False)
+    return spark.read.parquet(target)
+
+
 def ingest_status(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per stage folder: files loaded, files pending, newest file loaded.
 

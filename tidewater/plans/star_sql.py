@@ -166,3 +166,12 @@ SELECT cum.run_at, CAST(cum.n + seed.n AS BIGINT) AS fact_rows,
             AS DECIMAL(38,0)) AS total_units
 FROM cum, seed
 """
+
+FACT_DIFFERENCES_SQL = f"""
+WITH f AS ({FCT_ORDERS_REFRESHED_SQL}),
+w AS (SELECT DISTINCT order_id, order_date, product_id, quantity, shop_id
+      FROM (SELECT *, max(loaded_at) OVER (PARTITION BY order_id) AS top FROM shop_orders) WHERE loaded_at = top)
+SELECT order_id, order_date, product_id, quantity, shop_id, CAST(sum(n) AS BIGINT) AS fact_copies, CAST(sum(m) AS BIGINT) AS wanted_copies
+FROM (SELECT *, 1 AS n, 0 AS m FROM f UNION ALL SELECT *, 0, 1 FROM w)
+GROUP BY ALL HAVING sum(n) <> sum(m)
+"""
