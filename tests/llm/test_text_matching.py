@@ -194,6 +194,36 @@ def test_classes_predict_held_out_texts_better_than_single_words(spark):
         assert got[d].base_score == pytest.approx(base) and got[d].train_tokens == total
 
 
+def test_invented_words_score_worse_than_real_text(spark):
+    # Texts made up for the test; document 2000 repeats a training text, 2001 holds words that occur nowhere else.
+    rnd = random.Random(3)
+    words = ["".join(rnd.choice("aeiklmnorst") for _ in range(rnd.randrange(2, 8))) for _ in range(300)]
+    rows = [(i, " ".join(rnd.choice(words) for _ in range(60)), 0, "") for i in range(300)]
+    held = [d for d in range(2000, 2100) if language_model.is_held_out(d)][:3]
+    invented = ["".join(rnd.choice("aeiklmnorst") for _ in range(9)) for _ in range(60)]
+    rows += [(held[0], rows[1][1], 0, ""), (held[1], " ".join(invented), 0, ""), (held[2], " ".join("é#~" + w for w in invented), 0, "")]
+    got = {r.doc_id: r for r in language_model.score_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    real, plain, strange = (got[d].score / got[d].n_tokens for d in held)
+    assert got[held[1]].n_known == 1 and real > plain + 1 > strange + 2
+    assert real == pytest.approx(got[1].score / got[1].n_tokens)
+
+
+def test_word_probabilities_sum_to_at_most_one():
+    bigrams = np.zeros((language_model.CLASSES,) * 2)
+    bigrams[0, 1], bigrams[1, 1], bigrams[1, 0] = 3, 7, 3
+    counts, classes = np.array([3, 6, 4, 0]), np.array([0, 1, 1, language_model.NO_CLASS])
+    sizes, types = np.bincount([0, 1], [3, 10], language_model.CLASSES), np.bincount([0, 1], [1, 2], language_model.CLASSES)
+    letters = 1000 * np.bincount(language_model.byte_pairs([b"ab", b"b"]), minlength=1 << 16).reshape(256, 256)
+    model = language_model.fit_tables(bigrams, sizes, types, letters)
+    known = sum(10 ** language_model.score_tokens(model, np.array([w]), counts, classes, np.zeros(4))[1][0] for w in range(3))
+    any_unknown = 10 ** language_model.score_tokens(model, np.array([3]), counts, classes, np.zeros(4))[1][0]
+    assert known + any_unknown <= 1
+    short = [bytes([a]) for a in range(256) if a != 32] + [bytes([a, b]) for a in range(256) for b in range(256) if 32 not in (a, b)]
+    assert 0.3 < (10 ** language_model.spelled(short, model.letters)).sum() <= 1
+    by_hand = model.letters[32, 97] + model.letters[97, 98] + model.letters[98, 32]
+    assert language_model.spelled([b"b", b"ab"], model.letters)[1] == pytest.approx(by_hand)
+
+
 def test_warc_records_refer_to_their_response(spark):
     # Made-up responses: a plain page, a compressed one and an empty one.
     page = "<title>T &amp; t</title><p>Hé</p><a href='/x?a=1&amp;b'>go</a>"

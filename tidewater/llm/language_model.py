@@ -6,7 +6,9 @@ transitions and of word emissions within the class:
     P(word | previous) = P(class | previous class) * P(word | class)
 
 Classes come from exchange clustering: a word moves to the class that most raises
-the likelihood of the class bigrams. The ``SEEDS`` most frequent words are
+the likelihood of the class bigrams. A word unknown in training shares the room that
+its class leaves for such words, by its spelling: the product of its bytes' transitions
+in training words. So each unknown word is less likely than all of them together. The ``SEEDS`` most frequent words are
 clustered first, one exchange at a time; then all words of the corpus are exchanged
 in parallel rounds from counts of their neighbours' classes.
 
@@ -47,7 +49,9 @@ BLOCK_CHARS = 10_000_000
 # The end token has class 0 to itself; words unknown in training have no class.
 END_CLASS, NO_CLASS = 0, -1
 
-BLOCKS = "block long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, keys array<long>, counts array<long>, tokens array<binary>"
+BLOCKS = "block long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, keys array<long>, counts array<long>, tokens array<binary>, letters array<binary>, new_at array<int>, new_words binary"
+# What only the letter model and the scores need.
+SPELLING = ["letters", "new_at", "new_words"]
 
 
 class _Vocabulary(dict):
@@ -61,6 +65,18 @@ def is_held_out(doc_id: int | None) -> bool:
     return zlib.crc32(name.encode()) % FOLDS == HELD_OUT
 
 
+def byte_pairs(words: list[bytes]) -> np.ndarray:
+    """Pairs of neighbouring bytes of ``words``, as first * 256 + second; a space stands before and after each word."""
+    text = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8).astype(np.int64)
+    return text[:-1] * 256 + text[1:]
+
+
+def spelled(words: list[bytes], letters: np.ndarray) -> np.ndarray:
+    """log10 probability of each word's bytes, given the ``letters`` table of log10 P(byte | byte before)."""
+    pairs = byte_pairs(words)
+    return np.add.reduceat(letters.reshape(-1)[pairs], np.flatnonzero(pairs >> 8 == ord(" "))) if words else np.zeros(0)
+
+
 def pack_texts(docs: DataFrame) -> DataFrame:
     """Blocks of whole documents as numbers into the block's own vocabulary; number 0 is the end."""
 
@@ -76,7 +92,10 @@ def pack_texts(docs: DataFrame) -> DataFrame:
             learned = np.repeat(~np.array(held), lengths)
             counts = np.bincount(tokens[learned], minlength=len(words))
             keys = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
-            row = (part << 32 | made, ids, held, lengths, keys, counts, pack(tokens))
+            names = np.array(list(words), object)
+            letters = np.bincount(byte_pairs(names[1:][counts[1:] > 0].tolist()), minlength=1 << 16)
+            new = np.flatnonzero(counts[1:] == 0) + 1
+            row = (part << 32 | made, ids, held, lengths, keys, counts, pack(tokens), pack(letters), new, b" ".join(names[new]))
             return pd.DataFrame([row], columns=[c.split()[0] for c in BLOCKS.split(", ")])
 
         words, ids, held, texts = start()
@@ -261,7 +280,7 @@ def _with_words(blocks: DataFrame, words: DataFrame) -> DataFrame:
     )
     stored = write_table(known, run_folder(blocks.sparkSession, "lm-known"))
     # Passes that need no keys then don't shuffle them.
-    return blocks.withColumn("n_keys", F.size("keys")).join(stored, F.col("block") == F.col("in"), "left").drop("in", "counts")
+    return blocks.withColumn("n_keys", F.size("keys")).join(stored, F.col("block") == F.col("in"), "left").drop("in", "counts", "letters")
 
 
 def _known(b) -> tuple[np.ndarray, np.ndarray]:
@@ -279,21 +298,29 @@ class Model(NamedTuple):
     types: int
     transitions: np.ndarray  # log10 P(class | previous class)
     sizes: np.ndarray  # training tokens per class
-    unseen: np.ndarray  # log10 P(a word unknown in training | class)
+    unseen: np.ndarray  # log10 P(any word unknown in training | class)
     unseen_class: np.ndarray  # the likeliest class of an unknown word after each class
+    letters: np.ndarray  # log10 P(byte | byte before) in words, with a space around each word
 
 
-def fit_tables(bigrams: np.ndarray, sizes: np.ndarray, types: np.ndarray) -> Model:
-    """Smoothed class tables from class bigrams, and tokens and distinct words per class."""
+def fit_tables(bigrams: np.ndarray, sizes: np.ndarray, types: np.ndarray, letters: np.ndarray) -> Model:
+    """Smoothed tables from class bigrams, tokens and distinct words per class, and pairs of bytes in words."""
     transitions = np.log10((bigrams + 1) / (bigrams.sum(axis=1, keepdims=True) + CLASSES))
     mass = np.where(sizes > 0, DISCOUNT * types / np.maximum(sizes, 1), 1.0)
-    mass[END_CLASS] = 1e-12
-    unseen = np.log10(mass)
-    return Model(int(sizes.sum()), int(types.sum()), transitions, sizes, unseen, (transitions + unseen).argmax(axis=1))
+    mass[END_CLASS] = 0
+    with np.errstate(divide="ignore"):
+        unseen = np.log10(mass)
+    letters = np.log10((letters + 1) / (letters.sum(axis=1, keepdims=True) + 256))
+    return Model(int(sizes.sum()), int(types.sum()), transitions, sizes, unseen, (transitions + unseen).argmax(axis=1), letters)
 
 
-def score_tokens(model: Model, tokens: np.ndarray, counts: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """log10 probability of every token by single words and by the class model."""
+def score_tokens(
+    model: Model, tokens: np.ndarray, counts: np.ndarray, classes: np.ndarray, spelling: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """log10 probability of every token by single words and by the class model.
+
+    ``spelling`` is that of the spelling of each word unknown in training.
+    """
     n, c = counts[tokens], classes[tokens]
     single = np.log10((n + 1) / (model.tokens + model.types + 1))
     # An unknown word is taken to be of the likeliest class after the last known one.
@@ -302,7 +329,7 @@ def score_tokens(model: Model, tokens: np.ndarray, counts: np.ndarray, classes:
     c = np.where(c != NO_CLASS, c, model.unseen_class[last])
     before = np.concatenate([[END_CLASS], c[:-1]])
     discount = np.where(c == END_CLASS, 0, DISCOUNT)
-    emission = np.where(n > 0, np.log10(np.maximum(n - discount, 1e-9) / np.maximum(model.sizes[c], 1)), model.unseen[c])
+    emission = np.where(n > 0, np.log10(np.maximum(n - discount, 1e-9) / np.maximum(model.sizes[c], 1)), model.unseen[c] + spelling[tokens])
     return single, model.transitions[before, c] + emission
 
 
@@ -324,13 +351,32 @@ def _class_bigrams(blocks: DataFrame) -> np.ndarray:
     return out.reshape(CLASSES, CLASSES)
 
 
+def _letter_pairs(blocks: DataFrame) -> np.ndarray:
+    """How often each byte follows each other one in the training words of the blocks' vocabularies."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            for planes in batch["letters"]:
+                total += unpack(list(planes))
+        some = np.flatnonzero(total)
+        yield pd.DataFrame({"pair": some, "n": total[some]})
+
+    out = np.zeros(1 << 16)
+    for pair, n in blocks.select("letters").mapInPandas(run, "pair int, n long").groupBy("pair").agg(F.sum("n")).collect():  # at most 65,536 rows
+        out[pair] = n
+    return out.reshape(256, 256)
+
+
 def _scores(blocks: DataFrame, model: Model) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for b in batch.rename(columns={"class": "class_"}).itertuples(index=False):
                 counts, classes = _known(b)
                 tokens = unpack(list(b.tokens))
-                single, scored = score_tokens(model, tokens, counts, classes)
+                spelling = np.zeros(b.n_keys)
+                spelling[b.new_at] = spelled(b.new_words.split(b" ") if len(b.new_at) else [], model.letters)
+                single, scored = score_tokens(model, tokens, counts, classes, spelling)
                 starts = np.cumsum(b.lengths) - b.lengths
                 yield pd.DataFrame(
                     {
@@ -372,12 +418,12 @@ def score_documents(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
     seeded = spark.createDataFrame(pd.DataFrame({"of": seeds, "seed": classes}))
     words = words.join(F.broadcast(seeded), F.col("key") == F.col("of"), "left").select("key", "n", F.coalesce("seed", "class").cast("int").alias("class"))
-    neighbours = _neighbours(blocks, partial(_seed_classes, known=known, values=values))
+    neighbours = _neighbours(blocks.drop(*SPELLING), partial(_seed_classes, known=known, values=values))
     for turn in range(rounds):
         words = write_table(_exchange(words, neighbours, bigrams, end_key), run_folder(spark, "lm-words"))
         placed = _with_words(blocks, words)
         if turn + 1 < rounds:
-            neighbours = _neighbours(placed.withColumnRenamed("class", "class_"), _block_classes)
+            neighbours = _neighbours(placed.drop(*SPELLING).withColumnRenamed("class", "class_"), _block_classes)
             neighbours = write_table(neighbours, run_folder(spark, "lm-neighbours"))
             bigrams = _summed_bigrams(words, neighbours)
     bigrams = _class_bigrams(placed)
@@ -385,7 +431,7 @@ def score_documents(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     sizes, types = np.zeros(CLASSES), np.zeros(CLASSES)
     for c, n, v in words.groupBy("class").agg(F.sum("n"), F.count("*")).collect():  # one row per class
         sizes[c], types[c] = n, v
-    return _scores(placed, fit_tables(bigrams, sizes, types))
+    return _scores(placed, fit_tables(bigrams, sizes, types, _letter_pairs(blocks)))
 
 
 def _seed_classes(b, known: np.ndarray, values: np.ndarray) -> np.ndarray:
