@@ -57,7 +57,10 @@ def removed_by_hand(rows, length=50):
     return sorted(out, key=repr)
 
 
-def test_repeated_passages_match_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("surroundings", [0, 5, repeated_passages.MOST_SURROUNDINGS])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, surroundings):
+    monkeypatch.setattr(repeated_passages, "MOST_SURROUNDINGS", surroundings)
+    monkeypatch.setattr(repeated_passages, "GROUP_BYTES", 5000)
     monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 3000)
     rnd = random.Random(2)
     base = [" ".join(rnd.choice(["alpha", "beta", "é", "ß", "gamma"]) for _ in range(150)) for _ in range(4)]

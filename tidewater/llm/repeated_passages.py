@@ -12,7 +12,9 @@ are brought together first:
    a document falls into *stretches* of some 14 strings.
 2. Stretches meet by key. Whole copies of a stretch are reduced to the one in the
    smallest document; only stretches whose key occurs in other surroundings
-   too go on, with their text.
+   too go on, with their text. A key found in very many surroundings, such as that of
+   a common line's end, is split: its strings go on one by one, each once per block,
+   and meet by a hash of their own.
 3. Each group of them is sorted by a two-stage suffix array: suffixes smaller
    than their successor are sorted directly, the others are placed by scanning the
    buckets of first bytes. Adjacent common prefixes of ``LENGTH`` bytes show the
@@ -40,7 +42,9 @@ from tidewater.session import read_table, run_folder, write_table
 LENGTH = 50
 PART = 24  # bytes of the substrings that are hashed
 BLOCK_BYTES = 4_000_000
-GROUP_BYTES = 32_000_000
+GROUP_BYTES = 8_000_000
+# Stretches with one key, copies apart, above which their strings meet one by one.
+MOST_SURROUNDINGS = 2000
 SLICE_BYTES = 100_000
 LAST = np.iinfo(np.int64).max
 
@@ -268,12 +272,7 @@ class _Block:
         group = (found.key % np.uint64(groups)).astype(np.int64)
         order = np.argsort(group, kind="stable")
         self.stretches = Stretches(*[x[order] for x in found])
-        self.bounds = np.searchsorted(group[order], np.arange(groups + 1))
-
-    def parts(self) -> Iterator[tuple[int, slice]]:
-        for g, (a, b) in enumerate(zip(self.bounds, self.bounds[1:])):
-            if a < b:
-                yield g, slice(a, b)
+        self.group = group[order]
 
     def gather(self, masks) -> np.ndarray:
         """The answers of all groups in the order of the stretches."""
@@ -281,11 +280,67 @@ class _Block:
         return np.concatenate(parts) if parts else np.zeros(0, np.uint8)
 
 
-UNIQUE, COMPARE, COPY = 0, 1, 2
+def _parts(group: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each group that occurs in the sorted ``group``, with its place."""
+    cuts = np.flatnonzero(np.diff(group, prepend=-1))
+    for a, b in zip(cuts, [*cuts[1:], len(group)]):
+        yield int(group[a]), slice(a, b)
+
+
+def _each_start(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """All string starts of runs from ``first`` to ``last``, one run after the other."""
+    counts = last - first + 1
+    return np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+
+
+UNIQUE, COMPARE, COPY, SPLIT = 0, 1, 2, 3
 
 
-def judge_stretches(key: np.ndarray, content: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Per stretch: alone with its key, to be compared, or a copy of one in a smaller document."""
+class _Asked:
+    """The runs of strings that a block sends to groups, in the order in which it sends them.
+
+    A run is a whole stretch, or a single string of a split one: of equal strings only
+    that of the smallest document is sent, as the others repeat it anyway.
+    """
+
+    def __init__(self, block: _Block, judged: np.ndarray, groups: int):
+        s = block.stretches
+        whole, split = judged == COMPARE, judged == SPLIT
+        self.starts = _each_start(s.first[split], s.last[split])
+        docs = np.repeat(block.docs[s.doc[split]], s.last[split] - s.first[split] + 1)
+        padded = np.zeros((len(self.starts), -(-LENGTH // 8) * 8), np.uint8)
+        for i in range(LENGTH):
+            padded[:, i] = block.text[self.starts + i]
+        _, at, self.number = np.unique(padded.view(f"V{padded.shape[1]}").ravel(), return_index=True, return_inverse=True)
+        least = np.full(len(at), LAST)
+        np.minimum.at(least, self.number, docs)
+        self.later = docs > least[self.number]
+        own = np.zeros(len(at), np.uint64)
+        for part in padded[at].view("<u8").T:
+            own = _mixed(own * _B + part + _C)
+        group = (np.concatenate([s.key[whole], own]) % np.uint64(groups)).astype(np.int64)
+        order = np.argsort(group, kind="stable")
+        self.group = group[order]
+        self.first = np.concatenate([s.first[whole], self.starts[at]])[order]
+        self.last = np.concatenate([s.last[whole], self.starts[at]])[order]
+        self.doc = np.concatenate([block.docs[s.doc[whole]], least])[order]
+        self.string = np.concatenate([np.full(whole.sum(), -1), np.arange(len(at))])[order]
+
+    def repeated(self, answers: np.ndarray) -> np.ndarray:
+        """Starts of the strings that a smaller document holds, from the groups' answers."""
+        answers = answers.astype(bool)
+        string = np.repeat(self.string, self.last - self.first + 1)
+        single = string >= 0
+        found = np.zeros(single.sum(), bool)
+        found[string[single]] = answers[single]
+        return np.concatenate([_each_start(self.first, self.last)[answers & ~single], self.starts[self.later | found[self.number]]])
+
+
+def judge_stretches(key: np.ndarray, content: np.ndarray, doc: np.ndarray, most: int) -> np.ndarray:
+    """Per stretch: alone with its key, to be compared (whole or split), or a copy of one in a smaller document.
+
+    Stretches are split if more than ``most`` with the same key are left without the copies.
+    """
     order = np.lexsort((doc, content, key))
     k, c, d = key[order], content[order], doc[order]
     new_key = np.concatenate([[True], k[1:] != k[:-1]])
@@ -295,8 +350,9 @@ def judge_stretches(key: np.ndarray, content: np.ndarray, doc: np.ndarray) -> np
     of = np.cumsum(new_key) - 1
     # First documents of the key's different contents: if they differ, strings may be shared.
     low, high = np.minimum.reduceat(first, starts)[of], np.maximum.reduceat(first, starts)[of]
+    crowded = np.add.reduceat(first >= d, starts, dtype=np.int64)[of] > most
     out = np.empty(len(key), np.uint8)
-    out[order] = np.where(first < d, COPY, np.where(low < high, COMPARE, UNIQUE))
+    out[order] = np.where(first < d, COPY, np.where(low == high, UNIQUE, np.where(crowded, SPLIT, COMPARE)))
     return out
 
 
@@ -320,7 +376,7 @@ def find_repeats(blocks: DataFrame) -> tuple[DataFrame, int]:
                 columns = (s.key >> np.uint64(32)).astype("<u4"), s.content.astype("<u4"), (s.content >> np.uint64(32)).astype("<u2")
                 rows = [
                     (g, row.block, b"".join(c[p].tobytes() for c in columns), squeeze(np.diff(block.docs[s.doc[p]], prepend=0)))
-                    for g, p in block.parts()
+                    for g, p in _parts(block.group)
                 ]
                 yield pd.DataFrame(rows, columns=["group", "block", "keys", "docs"])
 
@@ -330,7 +386,7 @@ def find_repeats(blocks: DataFrame) -> tuple[DataFrame, int]:
         key = np.concatenate([np.frombuffer(k, "<u4", n) for k, n in zip(rows["keys"], sizes)])
         low = np.concatenate([np.frombuffer(k, "<u4", n, 4 * n) for k, n in zip(rows["keys"], sizes)])
         high = np.concatenate([np.frombuffer(k, "<u2", n, 8 * n) for k, n in zip(rows["keys"], sizes)])
-        found = judge_stretches(key, low | high.astype(np.uint64) << np.uint64(32), np.concatenate(docs))
+        found = judge_stretches(key, low | high.astype(np.uint64) << np.uint64(32), np.concatenate(docs), MOST_SURROUNDINGS)
         masks = [squeeze(m) for m in np.split(found, np.cumsum(sizes)[:-1])]
         return pd.DataFrame({"block": rows["block"], "group": rows["group"], "mask": masks})
 
@@ -338,14 +394,11 @@ def find_repeats(blocks: DataFrame) -> tuple[DataFrame, int]:
         for batch in batches:
             for row in batch.itertuples(index=False):
                 block = _Block(row, groups)
-                asked = block.gather(row.judged) == COMPARE
-                s, rows = block.stretches, []
-                for g, p in block.parts():
-                    use = np.flatnonzero(asked[p]) + p.start
-                    if len(use):
-                        first, sizes = s.first[use], s.last[use] + LENGTH - s.first[use]
-                        at = np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-                        rows.append((g, row.block, squeeze(block.text[at]), squeeze(sizes.astype("<u4")), squeeze(block.docs[s.doc[use]])))
+                asked, rows = _Asked(block, block.gather(row.judged), groups), []
+                for g, p in _parts(asked.group):
+                    sizes = asked.last[p] + LENGTH - asked.first[p]
+                    text = block.text[_each_start(asked.first[p], asked.last[p] + LENGTH - 1)]
+                    rows.append((g, row.block, squeeze(text), squeeze(sizes.astype("<u4")), squeeze(asked.doc[p])))
                 yield pd.DataFrame(rows, columns=["group", "block", "text", "sizes", "docs"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -380,10 +433,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 copies = judged == COPY
                 np.add.at(change, s.first[copies], 1)
                 np.add.at(change, s.last[copies] + LENGTH, -1)
-                asked = judged == COMPARE
-                counts = s.last[asked] - s.first[asked] + 1
-                starts = np.repeat(s.first[asked] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-                starts = starts[block.gather(row.compared).astype(bool)]
+                starts = _Asked(block, judged, groups).repeated(block.gather(row.compared))
                 np.add.at(change, starts, 1)
                 np.add.at(change, starts + LENGTH, -1)
                 removed = np.cumsum(change[:-1]) > 0
