@@ -117,6 +117,15 @@ def test_secrets_match_python_expressions(spark):
     assert got == {i: secret_spans(t) for i, t in enumerate(texts)}
 
 
+def test_secrets_are_counted_by_kind(spark, tmp_path):
+    # All credentials here are made up for the test.
+    access, digits = "AKIA" + "ABCD1234" * 2, "0123456789abcdef" * 2
+    texts = [f"{access} {access} {digits}", "token=abcdefgh secret=abcdefgh password=abcdefgh", f"{digits} api_key: abcdefgh", None]
+    docs_of(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in secrets.document_secrets(spark, str(tmp_path)).collect()}
+    assert got == {0: (0, 2, 1), 1: (3, 0, 0), 2: (1, 0, 1), 3: (0, 0, 0)}
+
+
 def test_site_lines_above_the_ratio_go(spark):
     rows = [(i, "x.org", f"menu\nstory {i}\n" + ("rare" if i < 2 else "") + "\nmenu", "k") for i in range(10)]
     rows += [(90, "y.org", "menu\nonly", "k"), (91, None, "menu", "k"), (92, "x.org", None, "k")]

@@ -187,12 +187,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def listed(s: Column) -> Column:
         return F.array_join(F.transform(s, lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"], x["end"])), ",")
 
+    def count(kind: int) -> Column:
+        # A second parameter of the lambda, even one with a default, would be the position in the array.
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
+
     return found.select(
         "doc_id",
-        *[
-            F.size(F.filter("spans", lambda x, i=i: x["kind"] == i)).cast("long").alias(f"n_{RULES[i].kind}")
-            for i in base
-        ],
+        *[count(i).alias(f"n_{RULES[i].kind}") for i in base],
         F.sha2(listed(F.filter("spans", lambda x: x["kind"].isin(base))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
