@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from tidewater.plans import star
+from tidewater.sources import unload
 from tidewater.sources.unload import read_unloaded, unload_csv
 
 from .conftest import assert_same, data_dir, rows_of
@@ -31,3 +32,11 @@ def test_odd_values_round_trip(spark, tmp_path):
 
 def test_orders_round_trip(spark, duck):
     assert_same(star.unload_orders_csv(spark, data_dir()), duck, "SELECT * FROM shop_orders")
+
+
+def test_a_large_task_writes_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(unload, "ROWS_PER_FILE", 3)
+    df = spark.range(0, 10, 1, 1)
+    unload_csv(df, str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 4
+    assert rows_of(read_unloaded(spark, str(tmp_path / "out"), df.schema)) == [(i,) for i in range(10)]
