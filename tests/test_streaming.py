@@ -101,3 +101,15 @@ def test_dedup_and_units_across_batches(spark, tmp_path):
         key=repr,
     )
     assert rows_of(job.units()) == sorted([(101, Decimal(5), 2), (None, None, 1)], key=repr)
+
+
+def test_dedup_state_is_kept_on_disk(spark, tmp_path):
+    orders = spark.createDataFrame([(1, None, 5, Decimal(2), 101, dt.datetime(2025, 1, 1), "f1")] * 2, ORDERS)
+    orders.write.parquet(str(tmp_path / "log"))
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    job = OrderDedupStream(spark, str(tmp_path / "out"))
+    job.run(spark.readStream.schema(orders.schema).parquet(str(tmp_path / "log")), str(tmp_path / "ckpt")).awaitTermination()
+    assert job.orders().count() == 1
+    assert "RocksDBStateStoreProvider" in (tmp_path / "ckpt" / "offsets" / "0").read_text()
+    assert spark.conf.get(setting) == before
