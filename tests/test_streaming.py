@@ -113,3 +113,12 @@ def test_dedup_state_is_kept_on_disk(spark, tmp_path):
     assert job.orders().count() == 1
     assert "RocksDBStateStoreProvider" in (tmp_path / "ckpt" / "offsets" / "0").read_text()
     assert spark.conf.get(setting) == before
+
+
+def test_many_small_files_make_one_batch(spark, tmp_path):
+    (tmp_path / "stage" / "in").mkdir(parents=True)
+    for i in range(1001):
+        (tmp_path / "stage" / "in" / f"{i}.csv").write_text(f"id,qty\n{i},2\n")
+    ingest = CsvIngest(spark, str(tmp_path / "stage"), "in/", FIELDS, 2, str(tmp_path / "out"))
+    ingest.run(str(tmp_path / "ckpt")).awaitTermination()
+    assert ingest.table().agg(F.count("id"), F.countDistinct("batch")).first()[:] == (1001, 1)
