@@ -67,6 +67,12 @@ def test_daily_sales_equal_a_rebuild_after_every_run(spark, tmp_path, monkeypatc
         assert not again.run(orders, day(n))
 
 
+def test_first_run_of_daily_sales_copies_no_orders(spark, tmp_path):
+    orders = spark.createDataFrame([(1, None, 5, Decimal(2), 7, day(1))], ORDERS)
+    assert sales.DailySales(spark, str(tmp_path)).run(orders, day(2))
+    assert [p.name for p in tmp_path.glob("changes/*/*")] == ["cells"]
+
+
 def test_daily_sales_of_the_raw_orders(spark, duck):
     assert_same(sales.shop_daily_sales(spark, data_dir(), days=1), duck, sales_sql.DAILY_SALES_SQL)
 
