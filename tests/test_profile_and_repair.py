@@ -24,6 +24,12 @@ def test_profile_of_odd_values(spark):
     ]
 
 
+def test_repeated_values_of_a_column_make_one_row(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), (None, 1), (None, 2)], "t string, n int")
+    counts = profile.column_values(rows, "made").select("column_name", "text", "is_null", "n")
+    assert rows_of(counts) == sorted([("n", None, False, 3), ("n", None, False, 1), ("t", "a", False, 2), ("t", None, True, 2)], key=repr)
+
+
 def test_repair_matches_sql_and_is_final(spark, duck, tmp_path):
     state = str(tmp_path / "facts")
     assert_same(repair.fct_orders_repair(spark, data_dir(), state), duck, star_sql.FACT_DIFFERENCES_SQL)

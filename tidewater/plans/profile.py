@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,29 +14,35 @@ from .star import RAW_TABLES
 
 
 def column_values(table: DataFrame, name: str) -> DataFrame:
-    """One row per value of each column, as text, and whether the column holds text."""
-    cells = [
-        F.struct(F.lit(f.name).alias("column_name"), F.lit(isinstance(f.dataType, T.StringType)).alias("is_text"), F.col(f"`{f.name}`").cast("string").alias("value"))
-        for f in table.schema
-    ]
-    return table.select(F.lit(name).alias("table_name"), F.explode(F.array(*cells)).alias("c")).select("table_name", "c.*")
+    """The different values of each column, each with its number of rows ``n``.
 
+    A column is read and counted by itself, in its own type, so only that column is
+    decoded and equal values are counted before they are shuffled. ``text`` holds
+    the value of a text column.
+    """
+    parts = []
+    for f in table.schema:
+        is_text, value = isinstance(f.dataType, T.StringType), F.col("value")
+        counted = table.groupBy(F.col(f"`{f.name}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(
+            counted.select(
+                F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), F.lit(is_text).alias("is_text"),
+                value.isNull().alias("is_null"), (value if is_text else F.lit(None).cast("string")).alias("text"), "n",
+            )
+        )
+    return reduce(DataFrame.unionAll, parts)
 
-def profile_columns(values: DataFrame) -> DataFrame:
-    """Missing, distinct and padded values and the longest text of every column of :func:`column_values`.
 
-    Equal values are counted where they are read, so a frequent one is shuffled once per
-    task. Distinct values are exact, and a column of them is spread over all tasks.
-    """
-    counted = values.groupBy("table_name", "column_name", "is_text", "value").agg(F.count(F.lit(1)).alias("n"))
-    value, text = F.col("value"), F.col("is_text")
-    padded = text & (value.startswith(" ") | value.endswith(" "))
-    return counted.groupBy("table_name", "column_name").agg(
+def profile_columns(values: DataFrame) -> DataFrame:
+    """Missing, distinct and padded values and the longest text of every column of :func:`column_values`."""
+    text, is_text = F.col("text"), F.col("is_text")
+    padded = text.startswith(" ") | text.endswith(" ")
+    return values.groupBy("table_name", "column_name").agg(
         F.sum("n").alias("row_count"),
-        F.sum(F.when(value.isNull(), F.col("n")).otherwise(0)).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        F.sum(F.when(padded, F.col("n")).when(text, 0)).alias("padded_count"),
-        F.max(F.when(text, F.length(value))).cast("bigint").alias("max_length"),
+        F.sum(F.when(F.col("is_null"), F.col("n")).otherwise(0)).alias("null_count"),
+        F.count(F.when(~F.col("is_null"), 1)).alias("distinct_count"),
+        F.sum(F.when(padded, F.col("n")).when(is_text, 0)).alias("padded_count"),
+        F.max(F.length(text)).cast("bigint").alias("max_length"),
     )
 
 
