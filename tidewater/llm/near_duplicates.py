@@ -13,7 +13,8 @@ are the connected components of such links.
 - Candidates are verified by an alignment limited to the band that the
   allowed edits can reach.
 - Texts built from very common passages share their sketches with many others.
-  Such crowds are cut into pieces, and each two pieces are compared in a task.
+  In such crowds only texts that also share one of their rarest words are compared.
+  All similar texts do, so none is missed.
 
 NULL and empty texts have no words and form one class of copies. Texts under
 five words have copies only. Keys may repeat or be NULL: rows are classed by text,
@@ -37,10 +38,12 @@ SIMILARITY = 0.8
 SHINGLE = 5
 PER_SKETCH = 2
 SKETCHES = 32
-# Texts of a bucket are compared in pieces of about so many words; short texts count as ``LEAST_WORDS``.
+# Buckets of more words than this are crowds; short texts count as ``LEAST_WORDS``.
 PIECE_WORDS = 40_000
 LEAST_WORDS = 400
 WORD_BINS = 256
+# Words of crowds are counted in a table of 2 ** ``SLOT_BITS`` slots, to tell rare ones from common ones.
+SLOT_BITS = 20
 # Words whose hashes a worker remembers; hashing one anew costs little more than looking it up.
 MOST_REMEMBERED = 100_000
 
@@ -207,14 +210,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
 
 
 def links_within(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
-    """Links that join all classes with similar texts in a group of :func:`_compared`.
+    """Links that join all classes with similar texts in a bucket.
 
     Each two texts are compared unless a class holds both by then, or they also share
-    a bucket with a smaller number and are compared there. Two texts of one piece are
-    compared in the bucket's groups that start with piece 0.
+    a bucket with a smaller number and are compared there.
     """
-    nodes, pieces, bucket = group["node"].to_numpy(), group["piece"].to_numpy(), group["bucket"].iloc[0]
-    inside = group["first"].iloc[0] == 0
+    nodes, bucket = group["node"].to_numpy(), group["bucket"].iloc[0]
     texts = [np.frombuffer(w, "<u4") for w in group["words"]]
     buckets = [set(b.tolist()) for b in group["buckets"]]
     _, classes = np.unique(group["root"], return_inverse=True)
@@ -222,10 +223,7 @@ def links_within(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
     bins = np.stack([np.bincount(t % WORD_BINS, minlength=WORD_BINS) for t in texts]).astype(np.int32)
     links = []
     for i in range(len(texts) - 1):
-        use = classes[i + 1 :] != classes[i]
-        if not inside:
-            use &= pieces[i + 1 :] != pieces[i]
-        others = np.flatnonzero(use) + i + 1
+        others = np.flatnonzero(classes[i + 1 :] != classes[i]) + i + 1
         # An edit changes at most two counts by one, or one count and the length.
         least = (np.abs(bins[others] - bins[i]).sum(axis=1) + np.abs(lengths[others] - lengths[i])) // 2
         for j in others[least <= np.maximum(lengths[others], lengths[i]) * (1 - similarity) + 1e-9]:
@@ -236,32 +234,89 @@ def links_within(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
 
 
 def _compared(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between the classes of each bucket, with all its texts compared.
-
-    ``members`` have ``bucket``, ``node`` and ``root``, whether they are of the bucket's
-    ``main`` class, and into how many pieces its ``main_pieces`` and ``rest_pieces`` are
-    cut. Each two pieces meet in one group, except for two of the main class.
-    """
-    number = F.xxhash64("node", "bucket")
-    piece = F.when(F.col("main"), F.pmod(number, "main_pieces")).otherwise(F.col("main_pieces") + F.pmod(number, "rest_pieces"))
-    cut = members.withColumn("piece", piece.cast("int"))
-    others = F.expr("filter(sequence(0, int(main_pieces + rest_pieces - 1)), x -> x <> piece and greatest(x, piece) >= main_pieces)")
-    cut = cut.select("bucket", "node", "root", "piece", F.explode(others).alias("other"))
-    cut = cut.select("bucket", "node", "root", "piece", F.least("piece", "other").alias("first"), F.greatest("piece", "other").alias("second"))
+    """Links (a, b) between the classes of each bucket of ``members`` (bucket, node, root), with all its texts compared."""
     shared = members.groupBy(F.col("node").alias("of")).agg(F.collect_list("bucket").alias("buckets"))
     shared = shared.join(texts.select("node", "words"), F.col("node") == F.col("of")).select("of", "buckets", "words")
-    held = cut.join(shared, F.col("node") == F.col("of")).drop("of")
-    return held.groupBy("bucket", "first", "second").applyInPandas(lambda group: links_within(group, similarity), "a long, b long")
+    held = members.select("bucket", "node", "root").join(shared, F.col("node") == F.col("of")).drop("of")
+    return held.groupBy("bucket").applyInPandas(lambda group: links_within(group, similarity), "a long, b long")
+
+
+def _labelled_words(words: bytes) -> np.ndarray:
+    return labelled(np.frombuffer(words, "<u4").astype(np.uint64))
+
+
+def _word_counts(texts: DataFrame) -> np.ndarray:
+    """How often the words of each slot occur in ``texts``."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            slots = np.concatenate([_labelled_words(w) for w in batch["words"]]) >> np.uint64(64 - SLOT_BITS)
+            total += np.bincount(slots.astype(np.int64), minlength=len(total))
+        some = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": some, "n": total[some]})
+
+    out = np.zeros(1 << SLOT_BITS, np.int64)
+    found = texts.select("words").mapInPandas(run, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    out[found["slot"]] = found["n"]
+    return out
+
+
+def rarest_words(words: bytes, counts: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest words of a text, of which it shares one with every similar text, and a bitmap of all its words.
+
+    Two similar texts differ in at most ``1 - similarity`` of the longer one's words.
+    With all words in one order, one more than that from its start must hold a common
+    one. Words that no other text has are left out.
+    """
+    found = _labelled_words(words)
+    n = counts[found >> np.uint64(64 - SLOT_BITS)]
+    first = np.lexsort((found, n))[: int(len(found) * (1 - similarity) + 1e-9) + 1]
+    bits = np.zeros(WORD_BINS, bool)
+    bits[found % np.uint64(WORD_BINS)] = True
+    return found[first[n[first] > 1]].view(np.int64), np.packbits(bits).view(np.int64)
+
+
+def _sharing_rare_words(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of ``texts`` (node, root, words) that hold all similar ones of different classes."""
+    spark = texts.sparkSession
+    counts = spark.sparkContext.broadcast(_word_counts(texts))  # a table of fixed size
+    bitmap = [f"bits{i}" for i in range(WORD_BINS // 64)]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rare, bits = zip(*[rarest_words(w, counts.value, similarity) for w in batch["words"]])
+            each = pd.DataFrame(np.stack(bits), columns=bitmap)
+            each.insert(0, "node", batch["node"].to_numpy())
+            each.insert(1, "root", batch["root"].to_numpy())
+            each.insert(2, "size", batch["words"].map(len).to_numpy() // 4)
+            out = each.loc[np.repeat(np.arange(len(each)), [len(r) for r in rare])]
+            out.insert(0, "word", np.concatenate(rare))
+            yield out
+
+    schema = "word long, node long, root long, size int, " + ", ".join(f"{b} long" for b in bitmap)
+    places = write_table(texts.select("node", "root", "words").mapInPandas(run, schema), run_folder(spark, "near-rare"))
+    # Texts of a word's largest class are compared with the others only.
+    roots = places.groupBy(F.col("word").alias("of"), "root").count().groupBy("of")
+    roots = roots.agg(F.max(F.struct("count", "root")).alias("most"), F.count("*").alias("roots")).where("roots > 1")
+    places = places.join(roots.select("of", F.col("most.root").alias("main")), F.col("word") == F.col("of")).drop("of")
+    places = write_table(places, run_folder(spark, "near-rare"))
+    a, b = places.where("root <> main").alias("a"), places.alias("b")
+    # An edit changes at most two words, or one word and the length.
+    differing = " + ".join(f"bit_count(a.{c} ^ b.{c})" for c in bitmap)
+    near = F.expr(f"({differing} + abs(a.size - b.size)) div 2 <= greatest(a.size, b.size) * {1 - similarity} + 1e-9")
+    once = F.expr("a.root <> b.root and (b.root = b.main or a.node < b.node)")
+    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & once & near)
+    return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``class_id`` (smallest doc_id of its class) and ``class_key``.
 
     In each bucket of equal sketches every text is compared with one leader, which
-    joins most near duplicates. Where a bucket still holds several classes, all texts
-    of different classes are compared with each other, so every two candidates are
-    compared or already in the same class. In a bucket of many classes that work
-    grows with the square of the texts outside the largest one.
+    joins most near duplicates. Where a bucket still holds several classes, texts of
+    different classes are compared with each other: all in small buckets, and those
+    that share a rare word in crowds. So every two similar candidates end in one class.
     """
     spark = docs.sparkSession
 
@@ -288,18 +343,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     placed = members.select("bucket", "node").join(classes.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left")
     placed = placed.select("bucket", "node", F.coalesce("root", "node").alias("root"))
     placed = stored(placed.join(texts.select(F.col("node").alias("of"), "size"), F.col("node") == F.col("of")).drop("of"), "placed")
-    parts = placed.groupBy(F.col("bucket").alias("of"), "root").agg(F.sum("size").alias("size"))
-    mixed = parts.groupBy("of").agg(F.max(F.struct("size", "root")).alias("most"), F.sum("size").alias("size")).where("size > most.size")
-    main, rest = F.col("most.size"), F.col("size") - F.col("most.size")
-    mixed = mixed.select(
-        "of",
-        F.col("most.root").alias("main_root"),
-        F.ceil(main / PIECE_WORDS).alias("main_pieces"),
-        F.ceil(rest / PIECE_WORDS).alias("rest_pieces"),
-    )
-    mixed = stored(mixed, "mixed")
-    members = placed.join(mixed, F.col("bucket") == F.col("of")).withColumn("main", F.col("root") == F.col("main_root"))
-    links = links.unionAll(stored(_compared(members, texts, similarity), "links"))
+    mixed = placed.groupBy(F.col("bucket").alias("of")).agg(F.min("root").alias("first"), F.max("root").alias("last"), F.sum("size").alias("words"))
+    mixed = stored(mixed.where("first < last").select("of", (F.col("words") > PIECE_WORDS).alias("crowded")), "mixed")
+    members = placed.join(mixed, F.col("bucket") == F.col("of")).drop("of")
+    crowd = members.where("crowded").select(F.col("node").alias("of"), "root").distinct()
+    crowd = stored(crowd.join(texts, F.col("node") == F.col("of")).select("node", "root", "words"), "crowd")
+    links = links.unionAll(stored(_compared(members.where("not crowded"), texts, similarity), "links"))
+    links = links.unionAll(stored(_verified(_sharing_rare_words(crowd, similarity), crowd, similarity), "links"))
     classes = stored(connected_components(links), "classes")
 
     rooted = sketched.select("doc_id", "node").join(classes.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left")
