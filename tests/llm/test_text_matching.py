@@ -171,6 +171,18 @@ def test_token_files_round_trip(spark, monkeypatch):
         at += len(ids)
 
 
+def test_a_word_is_encoded_once_in_any_case_and_before_any_stop():
+    tokenizers = pytest.importorskip("tokenizers")
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole = tokenizers.Tokenizer.from_file(file)
+    with open(file, encoding="utf-8") as f:
+        encoder = token_files.PieceEncoder(f.read())
+    texts = ["House house, HOUSE. été, été.", "", "house\nhouse.. J\u030c j\u030c <|ENDOFTEXT|> <|endoftext|>, \u0130X."]
+    assert [ids.tolist() for ids in encoder.encode(texts)] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    known = encoder.known.to_pylist()
+    assert sorted(w for w in known if w.lower().startswith(("house", "été"))) == ["house", "house..", "été"]
+
+
 def test_planes_round_trip():
     ids = np.random.default_rng(1).integers(0, 1 << 32, 200_001, np.uint32)
     assert (token_files.unpack(token_files.pack(ids)) == ids).all()

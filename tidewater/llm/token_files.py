@@ -17,11 +17,13 @@ ties are ordered by their text's hash. Repeated rows are written each.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,12 +35,12 @@ BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
 END_ID = 1
 # A letter and the stop after it, at the end of a piece.
-STOP = re.compile(r"[A-Za-z][.,]$")
+STOP = r"\pL[.,]$"
 # Distinct pieces a worker remembers before it starts anew.
-MOST_REMEMBERED = 800_000
+MOST_REMEMBERED = 1_500_000
 # Characters that are split into pieces at a time, and new pieces encoded as one text.
 SLICE_CHARS = 4_000_000
-JOINED_PIECES = 1000
+JOINED_PIECES = 5000
 
 CHUNKS = "shard int, chunk int, start_in_shard long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
@@ -76,12 +78,19 @@ def _slices(texts: list[str]) -> Iterator[list[str]]:
         yield part
 
 
+def _gathered(ids: np.ndarray, starts: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``ids`` with these ``numbers`` one after the other, and their lengths; run i begins at ``starts[i]``."""
+    first, count = starts[numbers], starts[numbers + 1] - starts[numbers]
+    return ids[np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())], count
+
+
 class PieceEncoder:
     """Encodes texts by their space-separated pieces, each distinct piece once.
 
     For tokenizers that drop white space and never join letters with other
     characters, this gives the same ids as encoding the whole text, many times
-    faster. A comma or full stop after a letter is encoded apart from the word.
+    faster. A comma or full stop after a letter has one id, apart from the word. Where
+    the tokenizer ignores case, words of ASCII letters are known in lower case.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -94,26 +103,21 @@ class PieceEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        upper, lower = (self.tokenizer.encode(f"{x} {' '.join(x)}").ids for x in (ascii_uppercase, ascii_lowercase))
+        self.ignores_case = upper == lower
+        self.stops = np.array([self.tokenizer.encode(x, add_special_tokens=False).ids for x in ".,"], np.uint32)[:, 0]
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(1 << 16, np.uint32)
+        self.known = pa.array([], pa.large_string())
+        self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
-    def _remember(self, pieces: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
-        end, n = int(self.starts[-1]), len(self.starts) - 1
-        if end + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids[:end], np.zeros(end + 2 * len(ids), np.uint32)])
-        self.ids[end : end + len(ids)] = ids
-        self.starts = np.concatenate([self.starts, end + np.cumsum(lengths)])
-        self.known.update(zip(pieces, range(n, n + len(pieces))))
-
-    def _encoded(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encoded(self, pieces: list[str], letters: bool) -> tuple[np.ndarray, np.ndarray]:
         """Ids of ``pieces`` one after the other, and how many each has."""
         # Words of letters end with an id that says so, and one text of many words takes
         # half the time of many texts.
-        if pieces[0].isalpha():
+        if letters:
             ids = np.array(self.tokenizer.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, np.uint32)
             ends = np.flatnonzero(self.ends_word[ids])
             if len(ends) == len(pieces) and ends[-1] == len(ids) - 1:
@@ -121,33 +125,58 @@ class PieceEncoder:
         each = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         return np.array([x for ids in each for x in ids], np.uint32), np.array([len(ids) for ids in each], np.int64)
 
-    def learn(self, new: set[str]) -> None:
-        stopped = [p for p in new if STOP.search(p)]
-        plain = new.difference(stopped).union([p[:-1] for p in stopped], ".,") - self.known.keys()
-        words = sorted(p for p in plain if p.isalpha())
-        for pieces in (words, sorted(plain.difference(words))):
-            for i in range(0, len(pieces), JOINED_PIECES):
-                part = pieces[i : i + JOINED_PIECES]
-                self._remember(part, *self._encoded(part))
-        if stopped:
-            ids, lengths = self._ids([w for p in stopped for w in (p[:-1], p[-1])])
-            self._remember(stopped, ids, lengths[::2] + lengths[1::2])
-
-    def _ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of known pieces one after the other, and how many each has."""
-        at = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-        first, count = self.starts[at], self.starts[at + 1] - self.starts[at]
-        skip = np.repeat(first - (np.cumsum(count) - count), count)
-        return self.ids[skip + np.arange(len(skip))], count
+    def _learn(self, new: pa.Array) -> pa.Array:
+        """Remember the distinct pieces ``new``; returns them in the order of their numbers."""
+        of_letters = pc.utf8_is_alpha(new)
+        parts = [(new.filter(of_letters), True), (new.filter(pc.invert(of_letters)), False)]
+        found = [
+            self._encoded(part.slice(i, JOINED_PIECES).to_pylist(), letters)
+            for part, letters in parts
+            for i in range(0, len(part), JOINED_PIECES)
+        ]
+        self.ids = np.concatenate([self.ids, *[ids for ids, _ in found]])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate([n for _, n in found]))])
+        new = pa.concat_arrays([part for part, _ in parts])
+        self.known = pa.concat_arrays([self.known, new])
+        return new
+
+    def _numbers(self, pieces: pa.Array) -> np.ndarray:
+        """The places of ``pieces`` among the known ones, which they join if they are new."""
+        before = len(self.known)
+        found = pc.index_in(pieces, self.known)
+        numbers = found.fill_null(0).to_numpy().astype(np.int64)
+        if found.null_count:
+            new = pieces.filter(found.is_null())
+            missing = found.is_null().to_numpy(zero_copy_only=False)
+            numbers[missing] = pc.index_in(new, self._learn(new.unique())).to_numpy() + before
+        return numbers
+
+    def _distinct_ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of ``pieces`` one after the other, and how many each has."""
+        stopped = pc.match_substring_regex(pieces, STOP)
+        pieces, last = pc.if_else(stopped, pc.utf8_slice_codeunits(pieces, 0, -1), pieces), pieces.filter(stopped)
+        if self.ignores_case:
+            pieces = pc.if_else(pc.ascii_is_alpha(pieces), pc.ascii_lower(pieces), pieces)
+        numbers = self._numbers(pieces)
+        ids, count = _gathered(self.ids, self.starts, numbers)
+        if len(last) == 0:
+            return ids, count
+        comma = pc.ends_with(last, ",").to_numpy(zero_copy_only=False)
+        stopped = stopped.to_numpy(zero_copy_only=False)
+        return np.insert(ids, np.cumsum(count)[stopped], self.stops[comma.astype(int)]), count + stopped
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         for part in _slices(texts):
-            split = [t.replace("\n", " ").split(" ") for t in part]
             if len(self.known) > MOST_REMEMBERED:
                 self.forget()
-            self.learn(set().union(*split) - self.known.keys())
-            for pieces in split:
-                yield self._ids(pieces)[0]
+            # Arrow finds the distinct pieces; Python sees only those that are new.
+            split = pc.split_pattern(pc.replace_substring(pa.array(part, pa.large_string()), "\n", " "), " ")
+            pieces = split.flatten().dictionary_encode()
+            ids, count = self._distinct_ids(pieces.dictionary)
+            ids, count = _gathered(ids, np.concatenate([[0], np.cumsum(count)]), pieces.indices.to_numpy())
+            ends = np.concatenate([[0], np.cumsum(count)])[split.offsets.to_numpy()]
+            for start, end in zip(ends[:-1], ends[1:]):
+                yield ids[start:end]
 
 
 _encoders: dict[int, PieceEncoder] = {}
