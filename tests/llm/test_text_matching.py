@@ -189,6 +189,24 @@ def test_planes_round_trip():
     assert len(token_files.unpack(token_files.pack(ids[:0]))) == 0
 
 
+def test_words_are_numbered_by_text_and_closed_by_an_end():
+    tokens, lengths, names = language_model.numbered_words(["", " \t", "A b\n a\x0b", "\x0cÉ\xa0 b "])
+    assert lengths.tolist() == [1, 1, 4, 3]
+    assert [names[i].decode() for i in tokens] == ["", "", "a", "b", "a", "", "É\xa0", "b", ""]
+    assert names[0] == b"" and len(names) == 4
+
+
+def test_words_with_equal_neighbours_are_tried_once(monkeypatch):
+    n, best, tried = language_model.CLASSES, language_model.best_classes, []
+    rows = np.random.default_rng(4).integers(0, 3, (5, 2 * n + 1))
+    bigrams = np.random.default_rng(5).integers(50, 90, (n, n))
+    each = best(rows[:, n + 1 :], rows[:, 1 : n + 1], rows[:, 0], bigrams)
+    monkeypatch.setattr(language_model, "best_classes", lambda following, *rest: tried.append(len(following)) or best(following, *rest))
+    again = np.arange(300) % 5
+    assert (language_model.best_classes_of_rows(rows[again], bigrams) == each[again]).all()
+    assert tried == [5]
+
+
 def test_classes_predict_held_out_texts_better_than_single_words(spark):
     rnd = random.Random(7)
     sides = [[f"a{i}" for i in range(60)], [f"b{i}" for i in range(60)]]

@@ -32,6 +32,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -54,12 +56,6 @@ BLOCKS = "block long, doc_ids array<long>, held_out array<boolean>, lengths arra
 SPELLING = ["letters", "new_at", "new_words"]
 
 
-class _Vocabulary(dict):
-    def __missing__(self, word: bytes) -> int:
-        number = self[word] = len(self)
-        return number
-
-
 def is_held_out(doc_id: int | None) -> bool:
     name = "" if doc_id is None else str(doc_id)
     return zlib.crc32(name.encode()) % FOLDS == HELD_OUT
@@ -77,43 +73,52 @@ def spelled(words: list[bytes], letters: np.ndarray) -> np.ndarray:
     return np.add.reduceat(letters.reshape(-1)[pairs], np.flatnonzero(pairs >> 8 == ord(" "))) if words else np.zeros(0)
 
 
+def numbered_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words of ``texts`` as numbers, the number of words in each text, and the distinct words.
+
+    Each text closes with the end token, an empty word with number 0.
+    """
+    # An empty text in front gives the end token its number.
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(pa.array(["", *texts], pa.large_string())))
+    nothing, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
+    # Splitting leaves an empty word after the last space, and in an empty text.
+    texts = pc.if_else(pc.equal(texts, nothing), texts, pc.binary_join_element_wise(texts, nothing, space))
+    texts = pc.ascii_split_whitespace(texts)
+    words, lengths = texts.flatten().dictionary_encode(), np.diff(texts.offsets.to_numpy())
+    names = np.array(words.dictionary.cast(pa.large_binary()).to_pylist(), object)
+    tokens = words.indices.to_numpy()[1:].astype(np.uint32)
+    del texts, words
+    pa.default_memory_pool().release_unused()  # the worker stays for later tasks
+    return tokens, lengths[1:], names
+
+
 def pack_texts(docs: DataFrame) -> DataFrame:
     """Blocks of whole documents as numbers into the block's own vocabulary; number 0 is the end."""
 
+    def packed(block: int, ids: list[int | None], texts: list[str]) -> pd.DataFrame:
+        tokens, lengths, names = numbered_words(texts)
+        held = [is_held_out(i) for i in ids]
+        learned = np.repeat(~np.array(held), lengths)
+        counts = np.bincount(tokens[learned], minlength=len(names))
+        keys = np.fromiter(map(xxhash.xxh3_64_intdigest, names), np.uint64, len(names)).view(np.int64)
+        letters = np.bincount(byte_pairs(names[1:][counts[1:] > 0].tolist()), minlength=1 << 16)
+        new = np.flatnonzero(counts[1:] == 0) + 1
+        row = (block, ids, held, lengths, keys, counts, pack(tokens), pack(letters), new, b" ".join(names[new]))
+        return pd.DataFrame([row], columns=[c.split()[0] for c in BLOCKS.split(", ")])
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, made = TaskContext.get().partitionId(), 0
-
-        def start() -> tuple:
-            return _Vocabulary({b"": 0}), [], [], []
-
-        def close() -> pd.DataFrame:
-            tokens = np.concatenate(texts)
-            lengths = np.array([len(t) for t in texts])
-            learned = np.repeat(~np.array(held), lengths)
-            counts = np.bincount(tokens[learned], minlength=len(words))
-            keys = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
-            names = np.array(list(words), object)
-            letters = np.bincount(byte_pairs(names[1:][counts[1:] > 0].tolist()), minlength=1 << 16)
-            new = np.flatnonzero(counts[1:] == 0) + 1
-            row = (part << 32 | made, ids, held, lengths, keys, counts, pack(tokens), pack(letters), new, b" ".join(names[new]))
-            return pd.DataFrame([row], columns=[c.split()[0] for c in BLOCKS.split(", ")])
-
-        words, ids, held, texts = start()
-        size = 0
+        block = TaskContext.get().partitionId() << 32
+        ids, texts, size = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                found = (text or "").encode().lower().split()
-                found.append(b"")
-                texts.append(np.fromiter(map(words.__getitem__, found), np.uint32, len(found)))
                 ids.append(None if pd.isna(doc_id) else int(doc_id))
-                held.append(is_held_out(ids[-1]))
-                size += len(text or "")
+                texts.append(text or "")
+                size += len(texts[-1])
                 if size >= BLOCK_CHARS:
-                    yield close()
-                    made, size = made + 1, 0
-                    words, ids, held, texts = start()
+                    yield packed(block, ids, texts)
+                    block, ids, texts, size = block + 1, [], [], 0
         if texts:
-            yield close()
+            yield packed(block, ids, texts)
 
     return docs.select(docs["doc_id"], docs["text"]).mapInPandas(run, BLOCKS)
 
@@ -144,6 +149,21 @@ def best_classes(following: np.ndarray, preceding: np.ndarray, now: np.ndarray,
     return gain.argmax(axis=1)
 
 
+def best_classes_of_rows(rows: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
+    """The class that fits each row best: its class now, then how often each class precedes and follows it.
+
+    Most words are rare, and many have the same class and neighbours. Equal rows are tried once.
+    """
+    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, np.ascontiguousarray(rows)), np.uint64, len(rows))
+    _, first, same = np.unique(codes, return_index=True, return_inverse=True)
+    found = []
+    for at in range(0, len(first), 2048):
+        part = rows[first[at : at + 2048]]
+        counts = part[:, 1:].astype(float)
+        found.append(best_classes(counts[:, CLASSES:], counts[:, :CLASSES], part[:, 0], bigrams))
+    return np.concatenate(found)[same] if found else np.zeros(0, np.int64)
+
+
 def cluster_seeds(pairs: np.ndarray, sweeps: int = 8) -> np.ndarray:
     """Classes of the seed words by sequential exchange; seed 0 is the end token."""
     n = len(pairs)
@@ -249,12 +269,9 @@ def _exchange(words: DataFrame, neighbours: DataFrame, bigrams: np.ndarray, end_
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 2048):
-                part = batch.iloc[at : at + 2048]
-                counts = part.iloc[:, 3:].to_numpy(float)
-                new = best_classes(counts[:, CLASSES:], counts[:, :CLASSES], part["class"].to_numpy(), bigrams)
-                new[part["key"].to_numpy() == end_key] = END_CLASS
-                yield pd.DataFrame({"key": part["key"], "n": part["n"], "class": new})
+            new = best_classes_of_rows(batch.iloc[:, 2:].to_numpy(np.int64), bigrams)
+            new[batch["key"].to_numpy() == end_key] = END_CLASS
+            yield pd.DataFrame({"key": batch["key"], "n": batch["n"], "class": new})
 
     counts = [F.coalesce(c, F.lit(0)).alias(c) for c in neighbours.columns if c != "key"]
     joined = words.join(neighbours.withColumnRenamed("key", "of"), F.col("key") == F.col("of"), "left")
