@@ -1,11 +1,13 @@
 """Column profiles, repaired facts, sales with unknown members, rider records and changing exports."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tidewater.plans import profile, profile_sql, repair, riders, sales, sales_sql, staged, star_sql
+from tidewater.plans import profile, profile_sql, repair, riders, sales, sales_sql, staged, star, star_sql
 from tidewater.sources.records import staged_records
 
 from .conftest import assert_same, data_dir, rows_of
@@ -54,6 +56,26 @@ def test_repair_sets_copies_and_leaves_other_partitions(spark, tmp_path):
         assert rows_of(job.facts.table()) == rows_of(wanted)
 
 
+def test_repair_shuffles_facts_by_order_only(spark, tmp_path, capsys):
+    at = dt.datetime(2025, 1, 1)
+    row = lambda i, q: (i, None, None, Decimal(q), 7)
+    facts = repair.FactRepair(spark, str(tmp_path / "facts")).facts
+    facts.fill(spark.createDataFrame([row(1, 5), row(1, 5), row(2, 1), row(None, 3)], repair.FACTS))
+    raw = spark.createDataFrame([(*row(1, 5), at), (*row(2, 1), at), (*row(2, 9), at + dt.timedelta(1)), (*row(None, 3), at)], f"{repair.FACTS}, loaded_at timestamp_ntz")
+    held = facts.by_key()
+    found = repair.row_differences(held, star.latest_rows(raw, "order_id").select(*facts.columns.names))
+    differing = found.collect()
+    found.explain()
+    final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", final_plan)
+    assert shuffles and all(re.fullmatch(r"order_id#\d+L?", keys) for keys in shuffles)
+    want = [(1, 5, 2, 1), (2, 1, 1, 0), (2, 9, 0, 1), (None, 3, 1, 0)]
+    assert rows_of(found.select("order_id", F.col("quantity").cast("int"), "fact_copies", "wanted_copies")) == sorted(want, key=repr)
+    repair.apply_differences(facts, spark.createDataFrame(differing, found.schema), held)
+    held.unpersist()
+    assert rows_of(facts.table()) == sorted([row(1, 5), row(2, 9)], key=repr)
+
+
 def test_unknown_members_take_orders_without_a_dimension_row(spark, duck, tmp_path):
     for _ in range(2):  # a second run inserts no member twice
         assert_same(sales.sales_with_unknown_members(spark, data_dir(), str(tmp_path)), duck, sales_sql.SALES_WITH_UNKNOWN_SQL)

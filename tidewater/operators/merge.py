@@ -34,10 +34,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import settings
 from ..sources.stage import exists
 
 # Parts that rows without a key are spread over; they match nothing anyway.
@@ -191,27 +193,44 @@ class KeyedTable:
     def _rows_in(self, parts: Sequence[int]) -> DataFrame:
         return self._parts().where(F.col("part").isin(list(parts)) & F.col("no_row").isNull()).select(*self.columns.names)
 
-    def _replace(self, parts: Sequence[int], rows: DataFrame) -> None:
-        """Make ``rows`` the content of ``parts``."""
+    def _replace(self, parts: Sequence[int], rows: DataFrame, gather: bool = True) -> None:
+        """Make ``rows`` the content of ``parts``.
+
+        They are gathered by partition first, which gives few files. Otherwise each task
+        writes a file per partition of its rows, and no row moves.
+        """
         rows = rows.select("*", F.lit(None).cast("boolean").alias("no_row"), self._part())
         # A partition without rows would be left as it was, so each gets a mark as well.
         marks = self.spark.range(1).select(F.explode(F.array(*map(F.lit, parts))).alias("part"), F.lit(True).alias("no_row"))
-        # Unlike a plain repartition, a rebalance may split a large partition over several tasks.
-        every = rows.unionByName(marks, allowMissingColumns=True).hint("rebalance", "part")
-        every.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(self.path)
+        every = rows.unionByName(marks, allowMissingColumns=True)
+        if gather:
+            # Unlike a plain repartition, a rebalance may split a large partition over several tasks.
+            every = every.hint("rebalance", "part")
+        with settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(self.partitions)}):  # else tasks sort their rows
+            every.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(self.path, compression="zstd")
 
     def fill(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table; keys may repeat."""
-        self._replace(range(self.partitions), rows.select(*self.columns.names))
+        self._replace(range(self.partitions), rows.select(*self.columns.names), gather=False)
+
+    def shuffled(self, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt over tasks by key, as any other shuffle by key deals them, so that none is repeated."""
+        return rows.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.key)
+
+    def by_key(self) -> DataFrame:
+        """The rows as of the last merge, shuffled by key once and kept on the executors' disks until unpersisted."""
+        return self.shuffled(self.table()).persist(StorageLevel.DISK_ONLY)
 
-    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> list[int]:
+    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], rows: DataFrame | None = None) -> list[int]:
         """Replace the partitions that hold ``keys`` by ``change`` of their rows; returns those partitions.
 
-        ``change`` may only add rows with one of the ``keys``.
+        ``change`` may only add rows with one of the ``keys``. ``rows`` may be what
+        ``by_key`` returned, if the table is as it was then.
         """
         parts = sorted(r.part for r in keys.select(self._part()).distinct().collect())  # at most ``partitions`` rows
         if parts:
-            self._replace(parts, change(self._rows_in(parts)))
+            held = self._rows_in(parts) if rows is None else rows.where(self._part().isin(parts))
+            self._replace(parts, change(held), gather=rows is None)
         return parts
 
     def merge(self, source: DataFrame, clauses: Sequence[Clause]) -> list[int]:

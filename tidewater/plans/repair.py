@@ -27,11 +27,14 @@ def row_differences(facts: DataFrame, wanted: DataFrame) -> DataFrame:
     return copies.where("fact_copies <> wanted_copies")
 
 
-def apply_differences(facts: KeyedTable, differences: DataFrame) -> list[int]:
+def apply_differences(facts: KeyedTable, differences: DataFrame, held: DataFrame | None = None) -> list[int]:
     """Give every differing row its wanted number of copies; returns the partitions rewritten.
 
     Copies are set, not added, so a repair that died halfway can be applied again.
+    ``held`` may be the facts by key, which are then not shuffled again.
     """
+    if held is not None:
+        differences = facts.shuffled(differences)
     columns = facts.columns.names
 
     def repaired(rows: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def apply_differences(facts: KeyedTable, differences: DataFrame) -> list[int]:
         copies = both.groupBy(*columns).agg(F.coalesce(F.max("wanted"), F.count(F.lit(1))).alias("n"))
         return copies.where("n > 0").select(*columns, F.explode(F.sequence(F.lit(1), "n"))).select(*columns)
 
-    return facts.rewrite(differences.select(facts.key), repaired)
+    return facts.rewrite(differences.select(facts.key), repaired, held)
 
 
 class FactRepair:
@@ -52,8 +55,13 @@ class FactRepair:
     def run(self, orders: DataFrame) -> DataFrame:
         """Write the differences, apply them and return them."""
         wanted = latest_rows(orders.select(*ORDERS.columns, "loaded_at"), ORDERS.key).select(*ORDERS.columns)
-        found = write_table(row_differences(self.facts.table(), wanted), run_folder(self.spark, "fact_differences"))
-        apply_differences(self.facts, found)
+        facts = self.facts.by_key()
+        try:
+            # Both sides lie by order, so comparing whole rows moves none of them again.
+            found = write_table(row_differences(facts, wanted), run_folder(self.spark, "fact_differences"))
+            apply_differences(self.facts, found, facts)
+        finally:
+            facts.unpersist()
         return found
 
 
